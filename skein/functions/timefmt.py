@@ -17,7 +17,7 @@ def parse_utc(text: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Colum
 
 def utc_wall(ts: Column | str) -> Column:
     """The UTC wall-clock time of an instant as TIMESTAMP_NTZ (formatting it needs no zone)."""
-    return F.convert_timezone(F.lit("UTC"), _col(ts))
+    return F.convert_timezone(None, F.lit("UTC"), _col(ts))
 
 
 def utc_label(ts: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
