@@ -42,7 +42,7 @@ def distinct_word_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_estimate(words(_lines(spark, data_dir)), "word")
 
 
-_STOP_LIST_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in NLTK_ENGLISH_STOP_WORDS)
+STOP_WORDS_SQL_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in NLTK_ENGLISH_STOP_WORDS)
 
 # Whitespace-token counts of the corpus, as DuckDB SQL.
 CORPUS_WORD_COUNTS_SQL = r"""
@@ -61,7 +61,7 @@ FROM ({CORPUS_WORD_COUNTS_SQL}) ORDER BY count DESC, word LIMIT 5
 CORPUS_CLEAN_WORD_COUNTS_SQL = rf"""
 SELECT word, count(*)::BIGINT AS count
 FROM (SELECT lower(unnest(regexp_extract_all(text, '[\p{{L}}\p{{N}}_]+'))) AS word FROM corpus_lines)
-WHERE word NOT IN ({_STOP_LIST_SQL})
+WHERE word NOT IN ({STOP_WORDS_SQL_LIST})
 GROUP BY word
 """
 
