@@ -17,20 +17,6 @@ from skein.functions.text import REPORT_KEYWORDS, TRACKED_TERMS, is_hashtag, lin
 CLEAN_COLUMNS = ["msg_id", "received_at", "created_at", "author_id", "lang", "text"]
 
 
-def first_arrivals(raw: DataFrame) -> DataFrame:
-    """One row per ``msg_id`` at its earliest ``received_at``; the other columns agree across copies.
-
-    The aggregate is partial (map-side), so a message copied a million times leaves each task as
-    one row.
-    """
-    return raw.groupBy("msg_id").agg(
-        F.min("received_at").alias("received_at"),
-        F.first("created_at", ignorenulls=True).alias("created_at"),
-        F.first("author_id", ignorenulls=True).alias("author_id"),
-        F.first("payload", ignorenulls=True).alias("payload"),
-    )
-
-
 def decode(rows: DataFrame) -> DataFrame:
     """Add ``text``, ``lang`` and ``reason`` (null when valid) from ``payload``; one JSON parse per row."""
     parsed = rows.select("*", P.parse_json("payload").alias("_doc"))
@@ -44,18 +30,19 @@ def decode(rows: DataFrame) -> DataFrame:
 def clean_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(clean, quarantine)`` of raw feed rows.
 
-    clean: one row per msg_id with a valid payload (CLEAN_COLUMNS). quarantine: ``msg_id,
-    received_at, reason`` per invalid message.
-    """
-    decoded = decode(first_arrivals(raw))
-    clean = decoded.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-    quarantine = decoded.where(F.col("reason").isNotNull()).select("msg_id", "received_at", "reason")
-    return clean, quarantine
-
+    clean: one row per msg_id that has a valid row, taken whole from its earliest valid arrival
+    (CLEAN_COLUMNS). Rows equal in msg_id and received_at are exact copies, so the choice is
+    deterministic even when redelivered copies disagree. The ``min_by`` aggregate is partial, so
+    a message copied a million times leaves each task as one row.
 
-def valid_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows whose payload is valid, decoded; copies are still present."""
-    return decode(raw).where(F.col("reason").isNull()).drop("reason", "payload")
+    quarantine: ``msg_id, received_at, reason`` for every distinct invalid arrival.
+    """
+    decoded = decode(raw)
+    valid = decoded.where(F.col("reason").isNull())
+    row = F.struct(*[c for c in CLEAN_COLUMNS if c != "msg_id"])
+    clean = valid.groupBy("msg_id").agg(F.min_by(row, "received_at").alias("m")).select("msg_id", "m.*")
+    invalid = decoded.where(F.col("reason").isNotNull()).select("msg_id", "received_at", "reason")
+    return clean, invalid.dropDuplicates(["msg_id", "received_at"])
 
 
 def tracked(clean: DataFrame, terms: Sequence[str] = TRACKED_TERMS, languages: Sequence[str] = ("en",)) -> DataFrame:

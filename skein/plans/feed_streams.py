@@ -27,13 +27,20 @@ def _raw(spark: SparkSession, data_dir: str, source: str | None, max_files: int
     return read_table_stream(spark, source or f"{data_dir.rstrip('/')}/messages.parquet", max_files)
 
 
+def _landed(spark: SparkSession, data_dir: str, out: str, source: str | None, max_files: int | None) -> DataFrame:
+    """Run the landing stream into ``<out>/landing`` and return the landed messages as a stream."""
+    run_stream(S.ingest_writer(_raw(spark, data_dir, source, max_files), f"{out}/landing"),
+               f"{out}/_checkpoints/landing")
+    return S.landed_stream(spark, f"{out}/landing")
+
+
 def message_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Land the raw feed as clean messages (one per msg_id, earliest arrival) and quarantine invalid
     payloads with a reason; returns the landed clean table."""
     out = out_dir or run_dir(spark, "message_ingest")
     raw = _raw(spark, data_dir, source, max_files_per_trigger)
-    run_stream(S.ingest_writer(raw, out), f"{out}/_checkpoints/ingest")
+    run_stream(S.ingest_writer(raw, out), f"{out}/_checkpoints/landing")
     return spark.read.parquet(f"{out}/clean").select(*MSG.CLEAN_COLUMNS)
 
 
@@ -42,7 +49,7 @@ def running_hashtag_counts(spark: SparkSession, data_dir: str, out_dir: str | No
     """Running hashtag totals in checkpointed state; each micro-batch overwrites a JSON snapshot,
     which is loaded into a table after the stop. Ordered by count descending, hashtag ascending."""
     out = out_dir or run_dir(spark, "running_hashtag_counts")
-    totals = S.hashtag_totals(S.unique_valid(_raw(spark, data_dir, source, max_files_per_trigger)))
+    totals = S.hashtag_totals(_landed(spark, data_dir, out, source, max_files_per_trigger))
     run_stream(snapshot_sink(totals, f"{out}/staged/hashtags"), f"{out}/_checkpoints/hashtags")
     loaded = load_json_table(spark, f"{out}/staged/hashtags", f"{out}/tables/hashtag_totals", HASHTAG_SCHEMA)
     return loaded.orderBy(F.desc("count"), F.asc("hashtag"))
@@ -59,7 +66,7 @@ def windowed_keyword_counts(spark: SparkSession, data_dir: str, out_dir: str | N
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-minute keyword counts by event time, late rows counted in full (update-mode state)."""
     out = out_dir or run_dir(spark, "windowed_keyword_counts")
-    counts = S.keyword_windows(S.unique_valid(_raw(spark, data_dir, source, max_files_per_trigger)))
+    counts = S.keyword_windows(_landed(spark, data_dir, out, source, max_files_per_trigger))
     return _windowed(spark, counts, out, ["word", "time"])
 
 
@@ -67,7 +74,7 @@ def sliding_keyword_counts(spark: SparkSession, data_dir: str, out_dir: str | No
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keyword counts over 10-minute event-time windows starting every minute."""
     out = out_dir or run_dir(spark, "sliding_keyword_counts")
-    counts = S.keyword_windows(S.unique_valid(_raw(spark, data_dir, source, max_files_per_trigger)),
+    counts = S.keyword_windows(_landed(spark, data_dir, out, source, max_files_per_trigger),
                                "10 minutes", "1 minute")
     return _windowed(spark, counts, out, ["word", "time"])
 
@@ -76,7 +83,7 @@ def windowed_hashtag_counts(spark: SparkSession, data_dir: str, out_dir: str | N
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Hashtag counts per one-minute event-time window, late rows counted in full."""
     out = out_dir or run_dir(spark, "windowed_hashtag_counts")
-    counts = S.hashtag_windows(S.unique_valid(_raw(spark, data_dir, source, max_files_per_trigger)))
+    counts = S.hashtag_windows(_landed(spark, data_dir, out, source, max_files_per_trigger))
     return _windowed(spark, counts, out, ["hashtag", "time"])
 
 
@@ -86,7 +93,7 @@ def windowed_keyword_counts_append(spark: SparkSession, data_dir: str, out_dir:
     """Per-minute keyword counts appended once per closed window as JSON lines; a watermark of
     ``delay`` behind the latest event time drops rows that arrive later than that."""
     out = out_dir or run_dir(spark, "windowed_keyword_counts_append")
-    counts = S.keyword_windows_closed(S.unique_valid(_raw(spark, data_dir, source, max_files_per_trigger)), delay)
+    counts = S.keyword_windows_closed(_landed(spark, data_dir, out, source, max_files_per_trigger), delay)
     run_stream(append_sink(counts, f"{out}/staged/windows"), f"{out}/_checkpoints/windows")
     return spark.read.schema(WINDOW_SCHEMA).json(f"{out}/staged/windows")
 
@@ -95,7 +102,7 @@ def stream_batch_preview(spark: SparkSession, data_dir: str, out_dir: str | None
                          max_files_per_trigger: int | None = None, rows: int = 10) -> DataFrame:
     """The first ``rows`` message texts of every micro-batch: ``batch_id, msg_id, received_at, text``."""
     out = out_dir or run_dir(spark, "stream_batch_preview")
-    texts = MSG.valid_rows(_raw(spark, data_dir, source, max_files_per_trigger)).select("msg_id", "received_at", "text")
+    texts = MSG.decode(_raw(spark, data_dir, source, max_files_per_trigger)).select("msg_id", "received_at", "text")
     run_stream(preview_sink(texts, rows, f"{out}/preview"), f"{out}/_checkpoints/preview")
     return spark.read.parquet(f"{out}/preview").select("batch_id", "msg_id", "received_at", "text")
 
@@ -107,11 +114,9 @@ def message_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     (JSON lines appended per micro-batch), then load both into tables. Staged files are deleted
     only when ``delete_staged`` is set and both loads succeeded. Returns the keyword table."""
     out = out_dir or run_dir(spark, "message_stream_job")
-    run_stream(S.ingest_writer(_raw(spark, data_dir, source, max_files_per_trigger), f"{out}/landing"),
-               f"{out}/_checkpoints/landing")
-    kept = MSG.tracked(S.unique_valid(_raw(spark, data_dir, source, max_files_per_trigger)))
+    kept = MSG.tracked(_landed(spark, data_dir, out, source, max_files_per_trigger))
     run_stream(snapshot_sink(S.hashtag_totals(kept), f"{out}/staged/hashtags"), f"{out}/_checkpoints/hashtags")
-    kept = MSG.tracked(S.unique_valid(_raw(spark, data_dir, source, max_files_per_trigger)))
+    kept = MSG.tracked(S.landed_stream(spark, f"{out}/landing"))
     run_stream(update_log_sink(S.keyword_windows(kept), f"{out}/staged/keywords", fmt="json"),
                f"{out}/_checkpoints/keywords")
     load_json_table(spark, f"{out}/staged/hashtags", f"{out}/tables/hashtag_totals", HASHTAG_SCHEMA)

@@ -1,27 +1,34 @@
-"""Stream jobs of the message feed.
-
-Every job reads the raw feed as a stream, keeps one valid message per ``msg_id`` and keeps its
-running results in checkpointed state, so a stopped job resumes without losing or repeating
-input. Results that must include late rows use update or complete output, never a watermark
-that would drop them.
+"""Stream jobs of the message feed, in two layers.
+
+The landing stream turns raw feed rows into clean messages, one per ``msg_id`` (its earliest
+valid arrival), and quarantines invalid rows. Counting streams read the landed clean table as
+their own stream, so they need no deduplication state and see exactly the messages the batch
+jobs see. Every query is checkpointed: a stopped job resumes without losing or repeating input.
+Results that must include late rows use update or complete output, never a watermark that
+would drop them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skein.operators import messages as MSG
 from skein.streaming.sinks import earlier_batches, write_batch
+from skein.streaming.sources import read_table_stream
+
+_KEYS = {"clean": ["msg_id"], "quarantine": ["msg_id", "received_at"]}
 
 
 def ingest_writer(raw: DataFrame, out: str) -> DataStreamWriter:
-    """Land clean messages under ``<out>/clean`` and invalid ones under ``<out>/quarantine``.
+    """Land clean messages under ``<out>/clean`` and invalid rows under ``<out>/quarantine``.
 
-    Each micro-batch keeps the earliest copy of each message in the batch and drops messages
-    landed by earlier batches (the feed arrives in ``received_at`` order, so an earlier batch
-    always holds the earlier copy). Output folders are per batch id and overwritten on replay.
+    Within a micro-batch the earliest valid copy of a message wins; messages landed by earlier
+    batches are dropped (the feed arrives in ``received_at`` order, so an earlier batch holds
+    the earlier copy). That check reads earlier batches only within the batch's ``msg_id`` range:
+    ids are time-ordered and every batch is written sorted by id, so Parquet statistics skip
+    the files of other periods. Output folders are per batch id and replaced on replay.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -29,21 +36,23 @@ def ingest_writer(raw: DataFrame, out: str) -> DataStreamWriter:
         batch = batch.persist()
         try:
             clean, quarantine = MSG.clean_messages(batch)
+            bounds = batch.agg(F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi")).first()
             for name, rows in (("clean", clean), ("quarantine", quarantine)):
                 root = f"{out}/{name}"
                 before = earlier_batches(spark, root, batch_id)
-                if before is not None:
-                    rows = rows.join(before.select("msg_id"), "msg_id", "left_anti")
-                write_batch(rows, root, batch_id)
+                if before is not None and bounds["lo"] is not None:
+                    seen = before.where(F.col("msg_id").between(bounds["lo"], bounds["hi"])).select(*_KEYS[name])
+                    rows = rows.join(seen, _KEYS[name], "left_anti")
+                write_batch(rows.sortWithinPartitions("msg_id"), root, batch_id)
         finally:
             batch.unpersist()
 
     return raw.writeStream.foreachBatch(land)
 
 
-def unique_valid(raw: DataFrame) -> DataFrame:
-    """Valid, decoded messages, one per ``msg_id`` (streaming deduplication state)."""
-    return MSG.valid_rows(raw).dropDuplicates(["msg_id"])
+def landed_stream(spark: SparkSession, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The clean messages landed under ``<out>/clean``, read as a stream."""
+    return read_table_stream(spark, f"{out}/clean", max_files_per_trigger).select(*MSG.CLEAN_COLUMNS)
 
 
 def hashtag_totals(messages: DataFrame) -> DataFrame:
@@ -63,8 +72,8 @@ def hashtag_windows(messages: DataFrame, length: str = "60 seconds") -> DataFram
 
 
 def keyword_windows_closed(messages: DataFrame, delay: str = "10 minutes", length: str = "60 seconds") -> DataFrame:
-    """Keyword counts per window, emitted once when the watermark (event time minus ``delay``)
-    passes the window end; rows older than the watermark are dropped."""
+    """Keyword counts per window, emitted once when the watermark (latest event time minus
+    ``delay``) passes the window end; rows older than the watermark are dropped."""
     timed = messages.where(F.col("created_at").isNotNull()).withWatermark("created_at", delay)
     tokens = MSG.keyword_tokens(timed, "created_at")
     counts = tokens.groupBy(F.window("ts", length).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
