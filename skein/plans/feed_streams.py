@@ -31,7 +31,7 @@ def _landed(spark: SparkSession, data_dir: str, out: str, source: str | None, ma
     """Run the landing stream into ``<out>/landing`` and return the landed messages as a stream."""
     run_stream(S.ingest_writer(_raw(spark, data_dir, source, max_files), f"{out}/landing"),
                f"{out}/_checkpoints/landing")
-    return S.landed_stream(spark, f"{out}/landing")
+    return S.landed_stream(spark, f"{out}/landing", max_files)
 
 
 def message_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
