@@ -93,45 +93,59 @@ def assign_clusters(points: DataFrame, centroids: Sequence[tuple[int, Sequence[f
     return points.mapInPandas(run, schema)
 
 
-def _round(points: DataFrame, centroids: list[tuple[int, list[float]]], norm: int, dims: int):
-    """One pass: the cost under ``centroids`` and the mean of every non-empty cluster.
-
-    Every Arrow batch is reduced to partial cells per cluster (count, cost and coordinate sums,
-    one ``(cluster, dim, value)`` row each) before Spark's grouped sum merges them, so a cluster
-    holding most points costs no more than any other.
+def _round(points: DataFrame, runs: dict[str, tuple[list[tuple[int, list[float]]], int]], dims: int):
+    """One pass over the points for several independent runs at once.
+
+    ``runs`` maps a run name to its current centroids and norm. Returns, per run, the cost under
+    those centroids and the mean of every non-empty cluster. Every Arrow batch is reduced to
+    partial cells per run and cluster (count, cost and coordinate sums, one ``(run, cluster, dim,
+    value)`` row each) before Spark's grouped sum merges them, so a cluster holding most points
+    costs no more than any other.
     """
-    ids, m = _matrix(centroids)
-    nearest, features = _nearest_fn(m, norm), _features_fn(dims)
+    names = sorted(runs)
+    kernels = []
+    for name in names:
+        centroids, norm = runs[name]
+        ids, m = _matrix(centroids)
+        kernels.append((ids, _nearest_fn(m, norm)))
+    features = _features_fn(dims)
 
     def partials(batches):
         import numpy as np
         import pandas as pd
 
+        cols = np.arange(-2, dims)
         for pdf in batches:
             x = features(pdf)
             if len(x) == 0:
                 continue
-            best, dist = nearest(x)
-            counts = np.bincount(best, minlength=len(ids)).astype(np.float64)
-            costs = np.bincount(best, weights=dist, minlength=len(ids))
-            onehot = np.zeros((len(x), len(ids)))
-            onehot[np.arange(len(x)), best] = 1.0
-            # Long layout: column -2 holds the count, -1 the cost, 0..d-1 the coordinate sums.
-            table = np.concatenate([counts[:, None], costs[:, None], onehot.T @ x], axis=1)
-            used = np.flatnonzero(counts > 0)
-            cols = np.arange(-2, dims)
-            yield pd.DataFrame({
-                "cluster": np.repeat(ids[used], len(cols)), "dim": np.tile(cols, len(used)).astype(np.int32),
-                "value": table[used].ravel(),
-            })
-
-    parts = points.select("features").mapInPandas(partials, "cluster INT, dim INT, value DOUBLE")
-    merged = parts.groupBy("cluster", "dim").agg(F.sum("value").alias("value"))
-    cells = {(int(r["cluster"]), int(r["dim"])): r["value"] for r in merged.collect()}  # k x (d + 2) cells
-    clusters = sorted({c for c, _ in cells})
-    cost = float(sum(cells[(c, -1)] for c in clusters))
-    moved = [(c, [cells[(c, i)] / cells[(c, -2)] for i in range(dims)]) for c in clusters]
-    return cost, moved
+            for r, (ids, nearest) in enumerate(kernels):
+                best, dist = nearest(x)
+                counts = np.bincount(best, minlength=len(ids)).astype(np.float64)
+                costs = np.bincount(best, weights=dist, minlength=len(ids))
+                onehot = np.zeros((len(x), len(ids)))
+                onehot[np.arange(len(x)), best] = 1.0
+                # Long layout: column -2 holds the count, -1 the cost, 0..d-1 the coordinate sums.
+                table = np.concatenate([counts[:, None], costs[:, None], onehot.T @ x], axis=1)
+                used = np.flatnonzero(counts > 0)
+                yield pd.DataFrame({
+                    "run": np.full(len(used) * len(cols), r, dtype=np.int32),
+                    "cluster": np.repeat(ids[used], len(cols)), "dim": np.tile(cols, len(used)).astype(np.int32),
+                    "value": table[used].ravel(),
+                })
+
+    parts = points.select("features").mapInPandas(partials, "run INT, cluster INT, dim INT, value DOUBLE")
+    merged = parts.groupBy("run", "cluster", "dim").agg(F.sum("value").alias("value"))
+    cells = {}
+    for row in merged.collect():  # runs x k x (d + 2) cells
+        cells.setdefault(names[row["run"]], {})[(int(row["cluster"]), int(row["dim"]))] = row["value"]
+    out = {}
+    for name in names:
+        c = cells.get(name, {})
+        clusters = sorted({k for k, _ in c})
+        cost = float(sum(c[(k, -1)] for k in clusters))
+        out[name] = (cost, [(k, [c[(k, i)] / c[(k, -2)] for i in range(dims)]) for k in clusters])
+    return out
 
 
 @dataclass
@@ -141,18 +155,27 @@ class KMeansResult:
     norm: int
 
 
+def kmeans_runs(points: DataFrame, runs: dict[str, tuple[Sequence[tuple[int, Sequence[float]]], int]],
+                iterations: int = 20) -> dict[str, KMeansResult]:
+    """Several independent Lloyd runs (name -> (seeds, norm)) sharing one pass over the points
+    per round. Each run makes exactly ``iterations`` updates; ``costs[i]`` is the cost after
+    update i (``costs[0]`` the cost of the seeds), ``iterations + 1`` values in all."""
+    state = {name: sorted((int(c), [float(x) for x in v]) for c, v in seeds) for name, (seeds, _) in runs.items()}
+    norms = {name: norm for name, (_, norm) in runs.items()}
+    dims = len(next(iter(state.values()))[0][1])
+    costs = {name: [] for name in runs}
+    for it in range(iterations + 1):
+        step = _round(points, {name: (state[name], norms[name]) for name in runs}, dims)
+        for name, (cost, moved) in step.items():
+            costs[name].append(cost)
+            if it < iterations:
+                state[name] = moved
+    return {name: KMeansResult(state[name], costs[name], norms[name]) for name in runs}
+
+
 def kmeans(points: DataFrame, seeds: Sequence[tuple[int, Sequence[float]]], norm: int = 2, iterations: int = 20) -> KMeansResult:
-    """Run exactly ``iterations`` Lloyd updates; ``costs[i]`` is the cost before update i+1 and
-    ``costs[iterations]`` the cost of the final centroids (iterations + 1 values)."""
-    centroids = sorted((int(c), [float(x) for x in v]) for c, v in seeds)
-    dims = len(centroids[0][1])
-    costs = []
-    for _ in range(iterations):
-        cost, centroids = _round(points, centroids, norm, dims)
-        costs.append(cost)
-    final_cost, _ = _round(points, centroids, norm, dims)
-    costs.append(final_cost)
-    return KMeansResult(centroids, costs, norm)
+    """One Lloyd run of exactly ``iterations`` updates; see :func:`kmeans_runs`."""
+    return kmeans_runs(points, {"run": (seeds, norm)}, iterations)["run"]
 
 
 def collect_seeds(seeds: DataFrame) -> list[tuple[int, list[float]]]:

@@ -83,7 +83,8 @@ def kmeans_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_seeding_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole clustering job: quarantine bad point lines, run both seed sets under both norms and
-    report the cost at every iteration; final centroids and assignments of each run are written."""
+    report the cost at every iteration; final centroids and assignments of each run are written.
+    The four runs share one pass over the points per round."""
     out = out_dir or run_dir(spark, "kmeans_seeding_comparison")
     valid, quarantine = _parsed(spark, data_dir)
     write_table(quarantine, f"{out}/quarantine")
@@ -91,15 +92,15 @@ def kmeans_seeding_comparison(spark: SparkSession, data_dir: str, out_dir: str |
     points = spark.read.parquet(f"{out}/points").persist(StorageLevel.MEMORY_AND_DISK)
     costs = []
     try:
-        for centroid_set in ("c1", "c2"):
-            seeds = _seeds(spark, data_dir, centroid_set)
-            for norm in (1, 2):
-                result = K.kmeans(points, seeds, norm=norm, iterations=20)
-                costs.extend((centroid_set, norm, i, c) for i, c in enumerate(result.costs))
-                run = f"{out}/runs/{centroid_set}_l{norm}"
-                write_table(K.centroid_table(spark, result, points), f"{run}/centroids")
-                write_table(K.assign_clusters(points, result.centroids, norm).select("point_id", "cluster", "distance"),
-                            f"{run}/assignments")
+        runs = {(cs, norm): (_seeds(spark, data_dir, cs), norm) for cs in ("c1", "c2") for norm in (1, 2)}
+        results = K.kmeans_runs(points, {f"{cs}_l{norm}": run for (cs, norm), run in runs.items()}, iterations=20)
+        for (centroid_set, norm) in runs:
+            result = results[f"{centroid_set}_l{norm}"]
+            costs.extend((centroid_set, norm, i, c) for i, c in enumerate(result.costs))
+            run = f"{out}/runs/{centroid_set}_l{norm}"
+            write_table(K.centroid_table(spark, result, points), f"{run}/centroids")
+            write_table(K.assign_clusters(points, result.centroids, norm).select("point_id", "cluster", "distance"),
+                        f"{run}/assignments")
     finally:
         points.unpersist()
     cost_df = spark.createDataFrame(costs, "centroid_set STRING, norm INT, iteration INT, cost DOUBLE")
