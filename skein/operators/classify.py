@@ -37,9 +37,8 @@ def encoder(numeric: Sequence[str], categorical: Sequence[str], label: str) -> P
     indexed = [f"{c}__idx" for c in categorical]
     blocks = [f"{c}__vec" for c in categorical]
     return Pipeline(stages=[
-        StringIndexer(inputCols=list(categorical), outputCols=indexed, stringOrderType="frequencyDesc",
+        StringIndexer(inputCols=[*categorical, label], outputCols=[*indexed, "label"], stringOrderType="frequencyDesc",
                       handleInvalid="error"),
-        StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc", handleInvalid="error"),
         OneHotEncoder(inputCols=indexed, outputCols=blocks, dropLast=True),
         VectorAssembler(inputCols=[*numeric, *blocks], outputCol="features"),
     ])
