@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.session import cut_lineage, shuffle_partitions
+from skein.session import BucketedRounds, cut_lineage
 
 
 def friend_edges(lists: DataFrame, user: str = "user_id", friends: str = "friends") -> DataFrame:
@@ -69,11 +69,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     return labelled.select("id", F.coalesce("root", "id").alias("component"))
 
 
-def _weighted_edges(edges: DataFrame) -> DataFrame:
-    """Edges with weight 1/outdeg(src), hash-partitioned by ``src`` and checkpointed."""
+def _weighted_edges(edges: DataFrame, tables: BucketedRounds) -> DataFrame:
+    """Edges with weight 1/outdeg(src), stored bucketed by ``src``."""
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     w = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-    return cut_lineage(w.repartition(shuffle_partitions(edges.sparkSession), "src"))
+    return tables.write(w, "edges", "src")
 
 
 def _scale_to_vertex_count(ranks: DataFrame, column: str) -> DataFrame:
@@ -86,20 +86,21 @@ def pagerank_fixed(vertices: DataFrame, edges: DataFrame, reset: float = 0.1, it
     """PageRank for exactly ``iterations`` synchronous rounds from rank 1, scaled to sum to |V|.
 
     r(v) = reset + (1 - reset) * sum over u -> v of r(u) / outdeg(u); sink mass is not
-    redistributed. Edges stay partitioned by source so each round shuffles only the
-    per-destination partial sums.
+    redistributed. Edges (bucketed by source) and ranks (bucketed by id) are co-partitioned
+    tables, so a round shuffles only the per-destination partial sums, and each round's ranks
+    are written, which also cuts lineage.
     """
-    parts = shuffle_partitions(vertices.sparkSession)
-    w = _weighted_edges(edges)
-    verts = cut_lineage(vertices.select("id").repartition(parts, "id"))
-    ranks = verts.select("id", F.lit(1.0).alias("r"))
+    tables = BucketedRounds(vertices.sparkSession, "pagerank_fixed")
+    w = _weighted_edges(edges, tables)
+    verts = tables.write(vertices.select("id"), "vertices", "id")
+    ranks = tables.write(verts.select("id", F.lit(1.0).alias("r")), "ranks", "id")
     for _ in range(iterations):
         sent = w.join(ranks.withColumnRenamed("id", "src"), "src").select("dst", (F.col("r") * F.col("w")).alias("c"))
         got = sent.groupBy("dst").agg(F.sum("c").alias("s")).withColumnRenamed("dst", "id")
-        ranks = verts.join(got, "id", "left").select(
+        nxt = verts.join(got, "id", "left").select(
             "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")
         )
-        ranks = cut_lineage(ranks)
+        ranks = tables.write(nxt, "ranks", "id")
     return _scale_to_vertex_count(ranks, "r")
 
 
@@ -107,15 +108,16 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
                        max_rounds: int = 10_000) -> DataFrame:
     """Delta PageRank: start at r = delta = reset; each round vertices whose delta exceeds ``tol``
     send delta / outdeg along their out-edges, the new delta is (1 - reset) times what arrives and
-    is added to r. Stops when no vertex sends; ranks are scaled to sum to |V|.
+    is added to r. Stops when no vertex sends; ranks are scaled to sum to |V|. Only sending
+    vertices meet the (bucketed, unmoved) edges; the state is rewritten bucketed by id per round.
     """
-    parts = shuffle_partitions(vertices.sparkSession)
-    w = _weighted_edges(edges)
+    tables = BucketedRounds(vertices.sparkSession, "pagerank_converged")
+    w = _weighted_edges(edges, tables)
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")).withColumnRenamed("src", "id")
     state = vertices.select("id").join(outdeg, "id", "left").select(
         "id", (F.coalesce("outdeg", F.lit(0)) > 0).alias("sends"), F.lit(reset).alias("r"), F.lit(reset).alias("delta")
     )
-    state = cut_lineage(state.repartition(parts, "id"))
+    state = tables.write(state, "state", "id")
     for _ in range(max_rounds):
         active = state.where(F.col("sends") & (F.col("delta") > F.lit(tol)))
         if active.isEmpty():
@@ -123,10 +125,10 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
         sent = w.join(active.select(F.col("id").alias("src"), "delta"), "src")
         got = sent.groupBy("dst").agg(F.sum(F.col("delta") * F.col("w")).alias("s")).withColumnRenamed("dst", "id")
         new_delta = F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))
-        state = state.join(got, "id", "left").select(
+        nxt = state.join(got, "id", "left").select(
             "id", "sends", (F.col("r") + new_delta).alias("r"), new_delta.alias("delta")
         )
-        state = cut_lineage(state)
+        state = tables.write(nxt, "state", "id")
     else:
         raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     return _scale_to_vertex_count(state, "r")
