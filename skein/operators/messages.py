@@ -38,9 +38,12 @@ def clean_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine: ``msg_id, received_at, reason`` for every distinct invalid arrival.
     """
     decoded = decode(raw)
-    valid = decoded.where(F.col("reason").isNull())
     row = F.struct(*[c for c in CLEAN_COLUMNS if c != "msg_id"])
-    clean = valid.groupBy("msg_id").agg(F.min_by(row, "received_at").alias("m")).select("msg_id", "m.*")
+    # Invalid rows get no ordering key, so min_by skips them; filtering after the aggregate (not
+    # before it) keeps the optimizer from re-parsing the payload inside a pushed-down filter.
+    valid_at = F.when(F.col("reason").isNull(), F.col("received_at"))
+    earliest = decoded.groupBy("msg_id").agg(F.min_by(row, valid_at).alias("m"))
+    clean = earliest.where(F.col("m").isNotNull()).select("msg_id", "m.*")
     invalid = decoded.where(F.col("reason").isNotNull()).select("msg_id", "received_at", "reason")
     return clean, invalid.dropDuplicates(["msg_id", "received_at"])
 
