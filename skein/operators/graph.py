@@ -6,10 +6,11 @@ checkpoint every round, so plan size and recomputation stay flat however many ro
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.session import BucketedRounds, cut_lineage
+from skein.session import cached_partitioning_kept, cut_lineage, shuffle_partitions
 
 
 def friend_edges(lists: DataFrame, user: str = "user_id", friends: str = "friends") -> DataFrame:
@@ -69,11 +70,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     return labelled.select("id", F.coalesce("root", "id").alias("component"))
 
 
-def _weighted_edges(edges: DataFrame, tables: BucketedRounds) -> DataFrame:
-    """Edges with weight 1/outdeg(src), stored bucketed by ``src``."""
+def _weighted_edges(edges: DataFrame, parts: int) -> DataFrame:
+    """Edges with weight 1/outdeg(src), cached hash-partitioned by ``src``.
+
+    The edges do not change between rounds; cached with their partitioning (see
+    :func:`skein.session.cached_partitioning_kept`), they are never shuffled again, and a lost
+    cache block is recomputed from the short scan lineage.
+    """
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     w = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-    return tables.write(w, "edges", "src")
+    return w.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _scale_to_vertex_count(ranks: DataFrame, column: str) -> DataFrame:
@@ -86,52 +92,62 @@ def pagerank_fixed(vertices: DataFrame, edges: DataFrame, reset: float = 0.1, it
     """PageRank for exactly ``iterations`` synchronous rounds from rank 1, scaled to sum to |V|.
 
     r(v) = reset + (1 - reset) * sum over u -> v of r(u) / outdeg(u); sink mass is not
-    redistributed. Edges (bucketed by source) and ranks (bucketed by id) are co-partitioned
-    tables, so a round shuffles only the per-destination partial sums, and each round's ranks
-    are written, which also cuts lineage.
+    redistributed. Edges and vertices stay cached in their hash partitioning, so a round moves
+    only the ranks (one row per vertex) to the edges and the per-destination partial sums back;
+    each round's ranks are checkpointed, which keeps the plan one round long.
     """
-    tables = BucketedRounds(vertices.sparkSession, "pagerank_fixed")
-    w = _weighted_edges(edges, tables)
-    verts = tables.write(vertices.select("id"), "vertices", "id")
-    ranks = tables.write(verts.select("id", F.lit(1.0).alias("r")), "ranks", "id")
-    for _ in range(iterations):
-        sent = w.join(ranks.withColumnRenamed("id", "src"), "src").select("dst", (F.col("r") * F.col("w")).alias("c"))
-        got = sent.groupBy("dst").agg(F.sum("c").alias("s")).withColumnRenamed("dst", "id")
-        nxt = verts.join(got, "id", "left").select(
-            "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")
-        )
-        ranks = tables.write(nxt, "ranks", "id")
-    return _scale_to_vertex_count(ranks, "r")
+    spark = vertices.sparkSession
+    parts = shuffle_partitions(spark)
+    with cached_partitioning_kept(spark):
+        w = _weighted_edges(edges, parts)
+        verts = vertices.select("id").repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ranks = verts.select("id", F.lit(1.0).alias("r"))
+            for _ in range(iterations):
+                sent = w.join(ranks.withColumnRenamed("id", "src"), "src").select("dst", (F.col("r") * F.col("w")).alias("c"))
+                got = sent.groupBy("dst").agg(F.sum("c").alias("s")).withColumnRenamed("dst", "id")
+                ranks = cut_lineage(verts.join(got, "id", "left").select(
+                    "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")
+                ))
+            return _scale_to_vertex_count(ranks, "r")
+        finally:
+            w.unpersist()
+            verts.unpersist()
 
 
 def pagerank_converged(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.01,
                        max_rounds: int = 10_000) -> DataFrame:
     """Delta PageRank: start at r = delta = reset; each round vertices whose delta exceeds ``tol``
     send delta / outdeg along their out-edges, the new delta is (1 - reset) times what arrives and
-    is added to r. Stops when no vertex sends; ranks are scaled to sum to |V|. Only sending
-    vertices meet the (bucketed, unmoved) edges; the state is rewritten bucketed by id per round.
+    is added to r. Stops when no vertex sends; ranks are scaled to sum to |V|. Only the sending
+    vertices move to the (cached, unmoved) edges; the state is checkpointed every round.
     """
-    tables = BucketedRounds(vertices.sparkSession, "pagerank_converged")
-    w = _weighted_edges(edges, tables)
-    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")).withColumnRenamed("src", "id")
-    state = vertices.select("id").join(outdeg, "id", "left").select(
-        "id", (F.coalesce("outdeg", F.lit(0)) > 0).alias("sends"), F.lit(reset).alias("r"), F.lit(reset).alias("delta")
-    )
-    state = tables.write(state, "state", "id")
-    for _ in range(max_rounds):
-        active = state.where(F.col("sends") & (F.col("delta") > F.lit(tol)))
-        if active.isEmpty():
-            break
-        sent = w.join(active.select(F.col("id").alias("src"), "delta"), "src")
-        got = sent.groupBy("dst").agg(F.sum(F.col("delta") * F.col("w")).alias("s")).withColumnRenamed("dst", "id")
-        new_delta = F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))
-        nxt = state.join(got, "id", "left").select(
-            "id", "sends", (F.col("r") + new_delta).alias("r"), new_delta.alias("delta")
-        )
-        state = tables.write(nxt, "state", "id")
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-    return _scale_to_vertex_count(state, "r")
+    spark = vertices.sparkSession
+    parts = shuffle_partitions(spark)
+    with cached_partitioning_kept(spark):
+        w = _weighted_edges(edges, parts)
+        try:
+            outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")).withColumnRenamed("src", "id")
+            state = vertices.select("id").join(outdeg, "id", "left").select(
+                "id", (F.coalesce("outdeg", F.lit(0)) > 0).alias("sends"), F.lit(reset).alias("r"),
+                F.lit(reset).alias("delta"),
+            )
+            state = cut_lineage(state)
+            for _ in range(max_rounds):
+                active = state.where(F.col("sends") & (F.col("delta") > F.lit(tol)))
+                if active.isEmpty():
+                    break
+                sent = w.join(active.select(F.col("id").alias("src"), "delta"), "src")
+                got = sent.groupBy("dst").agg(F.sum(F.col("delta") * F.col("w")).alias("s")).withColumnRenamed("dst", "id")
+                new_delta = F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))
+                state = cut_lineage(state.join(got, "id", "left").select(
+                    "id", "sends", (F.col("r") + new_delta).alias("r"), new_delta.alias("delta")
+                ))
+            else:
+                raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+            return _scale_to_vertex_count(state, "r")
+        finally:
+            w.unpersist()
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,39 +65,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-class BucketedRounds:
-    """Tables of an iterative job, bucketed on one key, written to the shared checkpoint folder.
 
-    Writing a round's result cuts its lineage like a reliable checkpoint, and because every table
-    is bucketed the same way, joins between them on the bucket key need no shuffle. Folders of
-    rounds that no plan reads any more are removed as the job goes; they were made by this run.
-    """
+@contextmanager
+def cached_partitioning_kept(spark: SparkSession):
+    """Within the block, cached plans keep the partitioning they were cached with.
 
-    def __init__(self, spark: SparkSession, job: str, buckets: int | None = None):
-        self.spark = spark
-        self.buckets = buckets or shuffle_partitions(spark)
-        self.root = f"{checkpoint_root(spark)}/skein-rounds/{job}-{uuid.uuid4().hex[:12]}"
-        self.prefix = f"skein_{job}_{uuid.uuid4().hex[:8]}"
-        self._history: list[tuple[str, str]] = []
-        self._written = 0
-
-    def write(self, df: DataFrame, name: str, key: str, keep: int = 2) -> DataFrame:
-        """Store ``df`` bucketed and sorted on ``key``; tables older than the last ``keep`` writes
-        under the same ``name`` prefix are dropped."""
-        table_name = f"{self.prefix}_{name}_{self._written}"
-        self._written += 1
-        path = f"{self.root}/{table_name}"
-        (df.write.mode("overwrite").bucketBy(self.buckets, key).sortBy(key)
-         .option("path", path).saveAsTable(table_name))
-        self._history.append((name, table_name))
-        same = [t for n, t in self._history if n == name]
-        for old in same[:-keep]:
-            self._drop(old)
-        return self.spark.table(table_name)
-
-    def _drop(self, table_name: str) -> None:
-        from skein.sources.writers import delete_own_folder
-
-        self.spark.sql(f"DROP TABLE IF EXISTS {table_name}")
-        delete_own_folder(self.spark, f"{self.root}/{table_name}")
-        self._history = [(n, t) for n, t in self._history if t != table_name]
+    Adaptive execution may otherwise re-plan a cached plan and forget its hash partitioning, and
+    every join with it would shuffle the cached data again. The previous setting is restored.
+    """
+    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
