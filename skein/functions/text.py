@@ -62,6 +62,12 @@ def is_stop_word(word: Column | str, stop_words: Iterable[str] | None = None) ->
     return _col(word).isin(words)
 
 
+def remove_stop_words(tokens: Column, stop_words: Iterable[str] | None = None) -> Column:
+    """The token array without stop words; repeats of other tokens are kept (unlike array_except)."""
+    words = list(NLTK_ENGLISH_STOP_WORDS if stop_words is None else stop_words)
+    return F.filter(tokens, lambda t: ~t.isin(words))
+
+
 def is_hashtag(token: Column | str, min_length: int = 3) -> Column:
     """A token that starts with ``#`` and has at least ``min_length`` characters."""
     t = _col(token)

@@ -69,15 +69,16 @@ def _matrix(centroids: Sequence[tuple[int, Sequence[float]]]) -> tuple[np.ndarra
     return np.array([c for c, _ in ordered], dtype=np.int32), np.array([v for _, v in ordered], dtype=np.float64)
 
 
-def assign_clusters(points: DataFrame, centroids: Sequence[tuple[int, Sequence[float]]], norm: int = 2) -> DataFrame:
-    """Points (``point_id``-like key columns plus ``features``) with nearest ``cluster`` and ``distance``.
+def assign_clusters(points: DataFrame, centroids: Sequence[tuple[int, Sequence[float]]], norm: int = 2,
+                    keep_features: bool = False) -> DataFrame:
+    """Points (key columns plus ``features``) with their nearest ``cluster`` and ``distance``.
 
     Distances are computed per Arrow batch with NumPy; the centroid matrix (k x d) ships with the
-    function.
+    function. ``features`` is passed through only when asked for, since it is the bulk of a row.
     """
     ids, m = _matrix(centroids)
-    keys = [c for c in points.columns if c != "features"]
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in points.schema.fields if f.name != "features")
+    keys = [c for c in points.columns if keep_features or c != "features"]
+    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in points.schema.fields if f.name in keys)
     schema = (key_schema + ", " if key_schema else "") + "cluster INT, distance DOUBLE"
 
     nearest, features = _nearest_fn(m, norm), _features_fn(m.shape[1])
@@ -178,6 +179,20 @@ def kmeans(points: DataFrame, seeds: Sequence[tuple[int, Sequence[float]]], norm
     return kmeans_runs(points, {"run": (seeds, norm)}, iterations)["run"]
 
 
+def clustering_cost(points: DataFrame, centroids: Sequence[tuple[int, Sequence[float]]], norm: int = 2) -> DataFrame:
+    """One row, ``cost``: the sum over points of the distance to the nearest centroid."""
+    return assign_clusters(points.select("features"), centroids, norm).agg(F.sum("distance").alias("cost"))
+
+
+def update_centroids(assigned: DataFrame, dims: int) -> DataFrame:
+    """``cluster, centroid``: the coordinate-wise mean of the points of every non-empty cluster.
+
+    ``assigned`` holds ``features`` and ``cluster`` (see ``assign_clusters(..., keep_features=True)``).
+    """
+    means = assigned.groupBy("cluster").agg(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dims)])
+    return means.select("cluster", F.array(*[F.col(f"m{i}") for i in range(dims)]).alias("centroid"))
+
+
 def collect_seeds(seeds: DataFrame) -> list[tuple[int, list[float]]]:
     """Seed rows ``position, features`` to the driver; seeds are a handful of centroids."""
     return sorted((int(r["position"]), list(r["features"])) for r in seeds.select("position", "features").collect())

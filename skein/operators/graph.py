@@ -7,7 +7,7 @@ checkpoint every round, so plan size and recomputation stay flat however many ro
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.session import cached_partitioning_kept, cut_lineage, shuffle_partitions
@@ -151,9 +151,47 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
+    """``component, size`` of every component."""
     return labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
 
+def component_count(labels: DataFrame) -> DataFrame:
+    """One row: exact number of components and of vertices."""
+    return labels.agg(F.count_distinct("component").alias("components"), F.count(F.lit(1)).alias("vertices"))
+
+
+def top_components(labels: DataFrame, k: int = 10) -> DataFrame:
+    """The k largest components (ties by smallest label) with a running total of their sizes."""
+    order = [F.desc("size"), F.asc("component")]
+    top = component_sizes(labels).orderBy(*order).limit(k)
+    w = Window.orderBy(*order)
+    return top.select(
+        F.row_number().over(w).cast("int").alias("rank"), "component", "size",
+        F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running_total"),
+    )
+
+
+def component_members(labels: DataFrame, size: int) -> DataFrame:
+    """``id`` of every vertex in a component of exactly ``size`` vertices (all such merged)."""
+    sizes = component_sizes(labels).where(F.col("size") == size)
+    return labels.join(sizes.select("component"), "component", "left_semi").select("id")
+
+
+def relabel_edges(edges: DataFrame, index: DataFrame) -> DataFrame:
+    """Replace both ends of ``src, dst`` edges by their positions from ``index`` (``id, idx``)
+    as ``source, target``; edges with an end outside the index are dropped."""
+    src = index.select(F.col("id").alias("src"), F.col("idx").alias("source"))
+    dst = index.select(F.col("id").alias("dst"), F.col("idx").alias("target"))
+    return edges.join(src, "src").join(dst, "dst").select("source", "target")
+
+
+def top_ranked(ranks: DataFrame, k: int = 10) -> DataFrame:
+    """``rank, id, pagerank`` of the k highest ranks (compared at six decimals, ties by id)."""
+    order = [F.desc(F.round("pagerank", 6)), F.asc("id")]
+    top = ranks.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "id", "pagerank")
+
+
 def induced_edges(edges: DataFrame, members: DataFrame) -> DataFrame:
     """Edges whose two ends are both in ``members`` (column ``id``)."""
     ids = members.select("id")

@@ -53,9 +53,11 @@ def keyword_totals(wide: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return _stack(sums, keywords, "word", "total")
 
 
-def period_breakdown(wide: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Wide rows back to ``time, word, count``, five rows per period, zeros included."""
-    return wide.unpivot(["time"], list(keywords), "word", "count")
+def period_breakdown(wide: DataFrame, keywords: Sequence[str], time=None) -> DataFrame:
+    """Wide rows back to ``time, word, count``, one row per keyword and period, zeros included;
+    with ``time``, only that exact period (a drill-down)."""
+    rows = wide if time is None else wide.where(F.col("time") == F.lit(time))
+    return rows.unpivot(["time"], list(keywords), "word", "count")
 
 
 def series_peaks(wide: DataFrame, keywords: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import graph as G
@@ -73,39 +73,20 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: number of components and of vertices."""
-    labels = connected_components(spark, data_dir)
-    return labels.agg(
-        F.count_distinct("component").alias("components"), F.count(F.lit(1)).alias("vertices")
-    )
+    return G.component_count(connected_components(spark, data_dir))
 
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.component_sizes(connected_components(spark, data_dir))
 
 
-def _top_components(labels: DataFrame, k: int) -> DataFrame:
-    sizes = G.component_sizes(labels)
-    order = [F.desc("size"), F.asc("component")]
-    top = sizes.orderBy(*order).limit(k)
-    w = Window.orderBy(*order)
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"), "component", "size",
-        F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running_total"),
-    )
-
-
 def top_components(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k largest components with a running total of their sizes."""
-    return _top_components(connected_components(spark, data_dir), k)
-
-
-def _members(labels: DataFrame, size: int) -> DataFrame:
-    sizes = G.component_sizes(labels).where(F.col("size") == size)
-    return labels.join(sizes.select("component"), "component", "left_semi").select("id")
+    return G.top_components(connected_components(spark, data_dir), k)
 
 
 def _component_nodes(labels: DataFrame, size: int) -> DataFrame:
-    return dense_index(_members(labels, size), "id").select(F.col("id").alias("node"), "idx")
+    return dense_index(G.component_members(labels, size), "id").select(F.col("id").alias("node"), "idx")
 
 
 def component_nodes(spark: SparkSession, data_dir: str, size: int = 25, out_dir: str | None = None) -> DataFrame:
@@ -123,11 +104,7 @@ def _export(vertices: DataFrame, edges: DataFrame, size: int) -> tuple[DataFrame
     labels = G.connected_components(vertices, edges)
     nodes = _component_nodes(labels, size)
     idx = nodes.select(F.col("node").alias("id"), "idx")
-    inner = G.induced_edges(edges, idx)
-    src = idx.select(F.col("id").alias("src"), F.col("idx").alias("source"))
-    dst = idx.select(F.col("id").alias("dst"), F.col("idx").alias("target"))
-    links = inner.join(src, "src").join(dst, "dst").select("source", "target")
-    return nodes, links
+    return nodes, G.relabel_edges(G.induced_edges(edges, idx), idx)
 
 
 def component_export(spark: SparkSession, data_dir: str, size: int = 25, out_dir: str | None = None) -> DataFrame:
@@ -162,11 +139,7 @@ def pagerank_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_ranked(ranks: DataFrame, mode: str, k: int) -> DataFrame:
-    order = [F.desc(F.round("pagerank", 6)), F.asc("id")]
-    top = ranks.orderBy(*order).limit(k)
-    return top.select(
-        F.lit(mode).alias("mode"), F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "id", "pagerank"
-    )
+    return G.top_ranked(ranks, k).select(F.lit(mode).alias("mode"), "rank", "id", "pagerank")
 
 
 def top_pagerank(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -186,7 +159,7 @@ def graph_summary_report(spark: SparkSession, data_dir: str, size: int = 25, k:
     count = labels.agg(F.count_distinct("component").cast("double").alias("value")).select(
         F.lit("components").alias("section"), F.lit(1).alias("position"), F.lit(None).cast("bigint").alias("id"), "value"
     )
-    top = _top_components(labels, k).select(
+    top = G.top_components(labels, k).select(
         F.lit("top_component").alias("section"), F.col("rank").alias("position"), F.col("component").alias("id"),
         F.col("size").cast("double").alias("value"),
     )

@@ -22,3 +22,12 @@ def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
+
+
+def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files landing in ``path`` as a stream of lines: ``text``. Unlike a socket, a file
+    source can be replayed from its checkpoint after a restart."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path).withColumnRenamed("value", "text")
