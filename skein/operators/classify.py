@@ -58,6 +58,20 @@ def keyed_split(df: DataFrame, key: str, salt: str = ":100", cut: str = "b333333
     return df.select(key, (F.substring(digest, 1, 8) < F.lit(cut)).alias("is_train"))
 
 
+def train_test_split(df: DataFrame, weights: tuple[float, float] = (7, 3), seed: int = 100,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(train, test)``. With ``key``, rows go to train when an md5 threshold of ``<key>:<seed>``
+    says so (the share set by ``weights``), which is independent of partitioning; without a key,
+    Spark's seeded ``randomSplit``, whose rows depend on how the input is partitioned."""
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
+    share = weights[0] / (weights[0] + weights[1])
+    cut = f"{min(int(share * 16**8), 16**8 - 1):08x}"
+    flagged = df.join(keyed_split(df, key, salt=f":{seed}", cut=cut), key)
+    return flagged.where("is_train").drop("is_train"), flagged.where("NOT is_train").drop("is_train")
+
+
 def fit_logistic(train: DataFrame, max_iter: int = 200, reg: float = 0.0, elastic_net: float = 0.0) -> LogisticRegressionModel:
     """Binary logistic regression with intercept; unregularised by default."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=elastic_net,

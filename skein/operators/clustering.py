@@ -206,3 +206,27 @@ def centroid_table(spark, result: KMeansResult, points: DataFrame) -> DataFrame:
     cents = spark.createDataFrame(result.centroids, "cluster INT, centroid ARRAY<DOUBLE>")
     joined = cents.join(sizes, "cluster", "left")
     return joined.select("cluster", "centroid", F.coalesce("n", F.lit(0)).cast("bigint").alias("size"))
+
+
+def project_2d(points: DataFrame) -> DataFrame:
+    """``<keys>, x, y``: coordinates on the first two principal axes of the points, centred on their
+    mean. The d x d covariance and its eigenvectors are computed by Spark ML and are model-sized;
+    an axis's sign is arbitrary."""
+    from pyspark.ml.feature import PCA
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    from skein.functions.vectors import dot
+
+    keys = [c for c in points.columns if c != "features"]
+    vectors = points.select(array_to_vector("features").alias("v"))
+    pc = PCA(k=2, inputCol="v", outputCol="pc").fit(vectors).pc.toArray()
+    mean = vectors.select(vector_to_array(Summarizer.mean(F.col("v"))).alias("m")).first()["m"]
+    axes = [[float(pc[i, j]) for i in range(pc.shape[0])] for j in range(2)]
+    offsets = [sum(m * a for m, a in zip(mean, axis)) for axis in axes]
+    feats = F.col("features")
+    return points.select(
+        *keys,
+        (dot(feats, F.array(*[F.lit(a) for a in axes[0]])) - F.lit(offsets[0])).alias("x"),
+        (dot(feats, F.array(*[F.lit(a) for a in axes[1]])) - F.lit(offsets[1])).alias("y"),
+    )

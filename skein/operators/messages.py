@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions import payload as P
+from skein.functions.timefmt import minute_label, utc_label
 from skein.functions.text import REPORT_KEYWORDS, TRACKED_TERMS, is_hashtag, line_tokens, mentions_tracked_term, whitespace_tokens
 
 CLEAN_COLUMNS = ["msg_id", "received_at", "created_at", "author_id", "lang", "text"]
@@ -54,6 +55,12 @@ def tracked(clean: DataFrame, terms: Sequence[str] = TRACKED_TERMS, languages: S
     return clean.where(F.col("lang").isin(list(languages)) & hit)
 
 
+def time_labels(df: DataFrame, time: str) -> DataFrame:
+    """Add ``time_label`` (UTC ``yyyy-MM-dd HH:mm:ss``, fractions cut) and ``minute_label``
+    (UTC ``HH:mm``) of the instant in ``time``."""
+    return df.select("*", utc_label(time).alias("time_label"), minute_label(time).alias("minute_label"))
+
+
 def line_token_rows(messages: DataFrame, time: str | None) -> DataFrame:
     """One row per lower-cased line token: ``token`` plus ``ts`` when a time column is given."""
     cols = [F.col(time).alias("ts")] if time else []

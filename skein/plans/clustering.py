@@ -5,13 +5,9 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.functions.vectors import dot
 from skein.operators import clustering as K
 from skein.session import run_dir, table
 from skein.sources.writers import write_table
@@ -114,18 +110,7 @@ def cluster_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "cluster_projection_2d")
     assigned = _assignments(spark, data_dir, f"{out}/assignments")
     valid, _ = _parsed(spark, data_dir)
-    vectors = valid.select("point_id", array_to_vector("features").alias("v"))
-    model = PCA(k=2, inputCol="v", outputCol="pc").fit(vectors)
-    pc = model.pc.toArray()
-    mean = vectors.select(Summarizer.mean(F.col("v")).alias("m")).select(vector_to_array("m").alias("m")).first()["m"]
-    axes = [[float(pc[i, j]) for i in range(pc.shape[0])] for j in range(2)]
-    offsets = [sum(m * a for m, a in zip(mean, axis)) for axis in axes]
-    feats = F.col("features")
-    proj = valid.select(
-        "point_id",
-        (dot(feats, F.array(*[F.lit(a) for a in axes[0]])) - F.lit(offsets[0])).alias("x"),
-        (dot(feats, F.array(*[F.lit(a) for a in axes[1]])) - F.lit(offsets[1])).alias("y"),
-    )
+    proj = K.project_2d(valid)
     result = proj.join(assigned.select("point_id", "cluster"), "point_id")
     write_table(result, f"{out}/projection")
     return spark.read.parquet(f"{out}/projection")

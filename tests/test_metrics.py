@@ -39,3 +39,12 @@ def test_category_index_orders_by_frequency_then_value(spark):
     df = spark.createDataFrame([(" b",), (" a",), (" b",), (" c",), (" a",), (" ?",)], "x STRING")
     got = rows(C.category_index(df, ["x"]).select("category", "idx", "frequency"))
     assert got == [(" ?", 2, 1), (" a", 0, 2), (" b", 1, 2), (" c", 3, 1)]
+
+
+def test_train_test_split_keyed_matches_split_rule(spark):
+    df = spark.range(2000).withColumnRenamed("id", "person_id")
+    train, test = C.train_test_split(df, key="person_id")
+    assert train.count() + test.count() == 2000
+    assert train.join(test, "person_id").count() == 0
+    flags = dict(rows(C.keyed_split(df, "person_id")))
+    assert all(flags[r["person_id"]] for r in train.collect())
