@@ -70,16 +70,43 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     return labelled.select("id", F.coalesce("root", "id").alias("component"))
 
 
-def _weighted_edges(edges: DataFrame, parts: int) -> DataFrame:
-    """Edges with weight 1/outdeg(src), cached hash-partitioned by ``src``.
-
-    The edges do not change between rounds; cached with their partitioning (see
-    :func:`skein.session.cached_partitioning_kept`), they are never shuffled again, and a lost
-    cache block is recomputed from the short scan lineage.
+def _weighted_edges(edges: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
+    """``(edges, hot)``: edges with weight 1/outdeg(src) and a ``salt``, cached hash-partitioned by
+    ``(src, salt)``, and the ids of hot sources.
+
+    A source with more edges than an average partition holds is hot: its edges are spread over
+    ``parts`` salts by destination, so one source with a third of all edges still fills every
+    task evenly; other sources keep salt 0. Ranks of hot sources are sent to each salt (see
+    :func:`_to_salts`). The edges do not change between rounds; cached with their partitioning
+    (see :func:`skein.session.cached_partitioning_kept`), they are never shuffled again, and a
+    lost cache block is recomputed from the short scan lineage.
     """
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    w = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-    return w.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    total = outdeg.agg(F.sum("outdeg")).first()[0] or 0
+    limit = max(1, -(-total // parts))
+    hot = outdeg.where(F.col("outdeg") > limit).select(F.col("src").alias("id"))
+    salt = F.when(F.col("outdeg") > limit, F.pmod(F.xxhash64("dst"), F.lit(parts)).cast("int")).otherwise(F.lit(0))
+    w = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"), salt.alias("salt"))
+    return _cached(w.repartition(parts, "src", "salt")), hot
+
+
+def _cached(df: DataFrame) -> DataFrame:
+    """Persist and materialise ``df``; a cached plan reports its partitioning once it is filled."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
+def _to_salts(values: DataFrame, parts: int) -> DataFrame:
+    """Rows keyed by ``src`` with a ``hot`` flag, copied to every salt for hot sources and to
+    salt 0 otherwise."""
+    salts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    return values.select("*", F.explode(salts).alias("salt")).drop("hot")
+
+
+def _with_hot(vertices: DataFrame, hot: DataFrame) -> DataFrame:
+    flagged = vertices.join(hot.select("id", F.lit(True).alias("h")), "id", "left")
+    return flagged.select(*vertices.columns, F.coalesce("h", F.lit(False)).alias("hot"))
 
 
 def _scale_to_vertex_count(ranks: DataFrame, column: str) -> DataFrame:
@@ -93,21 +120,23 @@ def pagerank_fixed(vertices: DataFrame, edges: DataFrame, reset: float = 0.1, it
 
     r(v) = reset + (1 - reset) * sum over u -> v of r(u) / outdeg(u); sink mass is not
     redistributed. Edges and vertices stay cached in their hash partitioning, so a round moves
-    only the ranks (one row per vertex) to the edges and the per-destination partial sums back;
-    each round's ranks are checkpointed, which keeps the plan one round long.
+    only the ranks (one row per vertex, a few copies for hot sources) to the edges and the
+    per-destination partial sums back; each round's ranks are checkpointed, which keeps the plan
+    one round long.
     """
     spark = vertices.sparkSession
     parts = shuffle_partitions(spark)
     with cached_partitioning_kept(spark):
-        w = _weighted_edges(edges, parts)
-        verts = vertices.select("id").repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+        w, hot = _weighted_edges(edges, parts)
+        verts = _cached(_with_hot(vertices.select("id"), hot).repartition(parts, "id"))
         try:
-            ranks = verts.select("id", F.lit(1.0).alias("r"))
+            ranks = verts.select("id", "hot", F.lit(1.0).alias("r"))
             for _ in range(iterations):
-                sent = w.join(ranks.withColumnRenamed("id", "src"), "src").select("dst", (F.col("r") * F.col("w")).alias("c"))
+                out = _to_salts(ranks.withColumnRenamed("id", "src"), parts)
+                sent = w.join(out, ["src", "salt"]).select("dst", (F.col("r") * F.col("w")).alias("c"))
                 got = sent.groupBy("dst").agg(F.sum("c").alias("s")).withColumnRenamed("dst", "id")
                 ranks = cut_lineage(verts.join(got, "id", "left").select(
-                    "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")
+                    "id", "hot", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")
                 ))
             return _scale_to_vertex_count(ranks, "r")
         finally:
@@ -125,11 +154,11 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
     spark = vertices.sparkSession
     parts = shuffle_partitions(spark)
     with cached_partitioning_kept(spark):
-        w = _weighted_edges(edges, parts)
+        w, hot = _weighted_edges(edges, parts)
         try:
             outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")).withColumnRenamed("src", "id")
-            state = vertices.select("id").join(outdeg, "id", "left").select(
-                "id", (F.coalesce("outdeg", F.lit(0)) > 0).alias("sends"), F.lit(reset).alias("r"),
+            state = _with_hot(vertices.select("id"), hot).join(outdeg, "id", "left").select(
+                "id", "hot", (F.coalesce("outdeg", F.lit(0)) > 0).alias("sends"), F.lit(reset).alias("r"),
                 F.lit(reset).alias("delta"),
             )
             state = cut_lineage(state)
@@ -137,11 +166,12 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
                 active = state.where(F.col("sends") & (F.col("delta") > F.lit(tol)))
                 if active.isEmpty():
                     break
-                sent = w.join(active.select(F.col("id").alias("src"), "delta"), "src")
+                out = _to_salts(active.select(F.col("id").alias("src"), "hot", "delta"), parts)
+                sent = w.join(out, ["src", "salt"])
                 got = sent.groupBy("dst").agg(F.sum(F.col("delta") * F.col("w")).alias("s")).withColumnRenamed("dst", "id")
                 new_delta = F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))
                 state = cut_lineage(state.join(got, "id", "left").select(
-                    "id", "sends", (F.col("r") + new_delta).alias("r"), new_delta.alias("delta")
+                    "id", "hot", "sends", (F.col("r") + new_delta).alias("r"), new_delta.alias("delta")
                 ))
             else:
                 raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")

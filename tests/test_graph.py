@@ -113,6 +113,48 @@ def test_components_match_union_find_on_table(spark, small_dir):
     assert dict(rows(G.connected_components(vertices, edges))) == want
 
 
+def _numpy_pagerank_fixed(vertices, edges):
+    ids = sorted(r["id"] for r in vertices.collect())
+    pos = {v: i for i, v in enumerate(ids)}
+    e = [(pos[r["src"]], pos[r["dst"]]) for r in edges.collect()]
+    out = np.bincount([s for s, _ in e], minlength=len(ids)).astype(float)
+    r = np.ones(len(ids))
+    for _ in range(20):
+        contrib = np.zeros(len(ids))
+        for s, d in e:
+            contrib[d] += r[s] / out[s]
+        r = 0.1 + 0.9 * contrib
+    return ids, r * len(ids) / r.sum()
+
+
+def test_pagerank_with_a_source_holding_most_edges(spark):
+    # One hub lists 300 users; a few users list each other and the hub.
+    data = [(0, ",".join(str(i) for i in range(1, 301)))] + [(i, f"{i + 1},0") for i in range(1, 20)]
+    lists = spark.createDataFrame(data, "user_id BIGINT, friends STRING")
+    vertices, edges = graph(lists)
+    ids, want = _numpy_pagerank_fixed(vertices, edges)
+    got = dict(rows(G.pagerank_fixed(vertices, edges, 0.1, 20)))
+    assert np.allclose([got[i] for i in ids], want, rtol=1e-9)
+    conv = dict(rows(G.pagerank_converged(vertices, edges, 0.15, 0.01)))
+    pos = {v: i for i, v in enumerate(ids)}
+    e = [(pos[r["src"]], pos[r["dst"]]) for r in edges.collect()]
+    out = np.bincount([s for s, _ in e], minlength=len(ids)).astype(float)
+    r = np.full(len(ids), 0.15)
+    delta = r.copy()
+    while True:
+        senders = (delta > 0.01) & (out > 0)
+        if not senders.any():
+            break
+        got = np.zeros(len(ids))
+        for s, d in e:
+            if senders[s]:
+                got[d] += delta[s] / out[s]
+        delta = 0.85 * got
+        r = r + delta
+    r = r * len(ids) / r.sum()
+    assert np.allclose([conv[i] for i in ids], r, rtol=1e-9)
+
+
 def test_pagerank_fixed_matches_numpy_on_table(spark, small_dir):
     lists = table(spark, small_dir, "friend_lists")
     vertices, edges = graph(lists)
