@@ -70,6 +70,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     return labelled.select("id", F.coalesce("root", "id").alias("component"))
 
 
+# Rounds between reliable checkpoints of the fixed-round PageRank: the plan never holds more than
+# this many rounds, and rounds in between run as stages of one job.
+CHECKPOINT_EVERY = 5
+
+
 def _weighted_edges(edges: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
     """``(edges, hot)``: edges with weight 1/outdeg(src) and a ``salt``, cached hash-partitioned by
     ``(src, salt)``, and the ids of hot sources.
@@ -121,8 +126,8 @@ def pagerank_fixed(vertices: DataFrame, edges: DataFrame, reset: float = 0.1, it
     r(v) = reset + (1 - reset) * sum over u -> v of r(u) / outdeg(u); sink mass is not
     redistributed. Edges and vertices stay cached in their hash partitioning, so a round moves
     only the ranks (one row per vertex, a few copies for hot sources) to the edges and the
-    per-destination partial sums back; each round's ranks are checkpointed, which keeps the plan
-    one round long.
+    per-destination partial sums back; ranks are checkpointed every ``CHECKPOINT_EVERY`` rounds,
+    which bounds the plan and the work an executor loss can cost.
     """
     spark = vertices.sparkSession
     parts = shuffle_partitions(spark)
@@ -131,13 +136,15 @@ def pagerank_fixed(vertices: DataFrame, edges: DataFrame, reset: float = 0.1, it
         verts = _cached(_with_hot(vertices.select("id"), hot).repartition(parts, "id"))
         try:
             ranks = verts.select("id", "hot", F.lit(1.0).alias("r"))
-            for _ in range(iterations):
+            for i in range(iterations):
                 out = _to_salts(ranks.withColumnRenamed("id", "src"), parts)
                 sent = w.join(out, ["src", "salt"]).select("dst", (F.col("r") * F.col("w")).alias("c"))
                 got = sent.groupBy("dst").agg(F.sum("c").alias("s")).withColumnRenamed("dst", "id")
-                ranks = cut_lineage(verts.join(got, "id", "left").select(
+                ranks = verts.join(got, "id", "left").select(
                     "id", "hot", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")
-                ))
+                )
+                if (i + 1) % CHECKPOINT_EVERY == 0 or i + 1 == iterations:
+                    ranks = cut_lineage(ranks)
             return _scale_to_vertex_count(ranks, "r")
         finally:
             w.unpersist()
