@@ -34,8 +34,10 @@ def write_json(df: DataFrame, path: str, mode: str = "append") -> bool:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV part files with a header line, replacing ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV part files with a header line, replacing ``path``; values are written exactly (Spark's
+    CSV writer would otherwise trim leading and trailing spaces)."""
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_table(df: DataFrame, path: str) -> None:
