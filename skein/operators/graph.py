@@ -47,22 +47,31 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.union(centre).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every edge joins a leaf to its component's root: no vertex is the larger end of
+    two edges, or the larger end of one edge and the smaller end of another. Then each component
+    is a star around its smallest vertex and the labels can be read off."""
+    ends = F.array(
+        F.struct(F.col("lo").alias("v"), F.lit(0).alias("upper")),
+        F.struct(F.col("hi").alias("v"), F.lit(1).alias("upper")),
+    )
+    roles = e.select(F.explode(ends).alias("x")).select("x.*")
+    per = roles.groupBy("v").agg(F.sum("upper").alias("upper"), F.count(F.lit(1)).alias("edges"))
+    return per.where((F.col("upper") > 1) | ((F.col("upper") == 1) & (F.col("edges") > 1))).isEmpty()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``id, component`` where component is the smallest id reachable ignoring edge direction.
 
-    Alternates large-star and small-star steps (Kiveris et al., SoCC 2014) until the edge set
-    stops changing; the result is a star per component around its smallest vertex, reached in
-    O(log^2 n) rounds. Vertices without edges are their own component.
+    Alternates large-star and small-star steps (Kiveris et al., SoCC 2014) until the edges form
+    one star per component around its smallest vertex, which takes O(log^2 n) rounds. Vertices
+    without edges are their own component.
     """
     e = cut_lineage(_undirected(edges))
-    size = e.count()
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        nxt_size = nxt.count()
-        unchanged = nxt_size == size and nxt.join(e, ["lo", "hi"], "left_anti").isEmpty()
-        e, size = nxt, nxt_size
-        if unchanged:
+        if _is_star_forest(e):
             break
+        e = cut_lineage(_small_star(_large_star(e)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     root = e.groupBy("hi").agg(F.min("lo").alias("root"))
