@@ -1,5 +1,7 @@
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from skein.operators import graph as G
 from skein.operators.ordering import dense_index, running_totals
@@ -190,3 +192,18 @@ def test_top_pagerank_and_report_shapes(spark, small_dir):
     report = friends.graph_summary_report(spark, small_dir)
     sections = {r["section"] for r in report.collect()}
     assert {"components", "top_component", "pagerank_converged", "pagerank_fixed"} <= sections
+
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 40)), max_size=60))
+def test_components_of_random_graphs_match_union_find(spark, pairs):
+    data = {}
+    for a, b in pairs:
+        data.setdefault(a, []).append(str(b))
+    lists = spark.createDataFrame([(k, ",".join(v)) for k, v in sorted(data.items())] or [(1, "")],
+                                  "user_id BIGINT, friends STRING")
+    vertices, edges = graph(lists)
+    ids = [r["id"] for r in vertices.collect()]
+    want = _union_find([(r["src"], r["dst"]) for r in edges.collect()], ids)
+    assert dict(rows(G.connected_components(vertices, edges))) == want
