@@ -1,10 +1,11 @@
 """Lloyd's k-means from given seeds under Manhattan (norm 1) or squared Euclidean (norm 2) distance.
 
-Each round is one distributed pass over the cached points: every Arrow batch finds the nearest
-centroid of its points with NumPy (ties to the lowest cluster id) and reduces itself to per-cluster
-counts, costs and coordinate sums; Spark merges those partials with a grouped sum. Only k x d
-centroid values travel to the driver and back out with the next round's function; the bound is
-the seed count, which the caller fixes.
+Each round is one distributed pass over the cached points: every task finds the nearest centroid
+of its points with NumPy, batch by batch (ties to the lowest cluster id), and folds them into
+per-cluster counts, costs and coordinate sums; Spark merges those partials with a grouped sum.
+Several runs (seed sets, norms) can share the pass. Only k x d centroid values per run travel to
+the driver and back out with the next round's function; the bound is the seed count, which the
+caller fixes.
 
 The update is the arithmetic mean under both norms (so norm 1 is not k-medians and its cost may
 rise). A cluster that receives no point disappears for all later rounds; cluster ids are the
@@ -94,14 +95,44 @@ def assign_clusters(points: DataFrame, centroids: Sequence[tuple[int, Sequence[f
     return points.mapInPandas(run, schema)
 
 
+def assign_runs(points: DataFrame, runs: dict[str, tuple[Sequence[tuple[int, Sequence[float]]], int]]) -> DataFrame:
+    """``<keys>, run, cluster, distance``: each point's nearest centroid under every named run
+    (name -> (centroids, norm)), all runs in one pass over the points."""
+    names = sorted(runs)
+    kernels = []
+    for name in names:
+        centroids, norm = runs[name]
+        ids, m = _matrix(centroids)
+        kernels.append((name, ids, _nearest_fn(m, norm)))
+    dims = len(next(iter(runs.values()))[0][0][1])
+    keys = [c for c in points.columns if c != "features"]
+    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in points.schema.fields if f.name in keys)
+    schema = (key_schema + ", " if key_schema else "") + "run STRING, cluster INT, distance DOUBLE"
+    features = _features_fn(dims)
+
+    def run(batches):
+        for pdf in batches:
+            x = features(pdf)
+            for name, ids, nearest in kernels:
+                best, dist = nearest(x) if len(x) else (np.zeros(0, dtype=int), np.zeros(0))
+                out = pdf[keys].copy()
+                out["run"] = name
+                out["cluster"] = ids[best] if len(x) else np.zeros(0, dtype=np.int32)
+                out["distance"] = dist
+                yield out
+
+    return points.mapInPandas(run, schema)
+
+
 def _round(points: DataFrame, runs: dict[str, tuple[list[tuple[int, list[float]]], int]], dims: int):
     """One pass over the points for several independent runs at once.
 
     ``runs`` maps a run name to its current centroids and norm. Returns, per run, the cost under
-    those centroids and the mean of every non-empty cluster. Every Arrow batch is reduced to
-    partial cells per run and cluster (count, cost and coordinate sums, one ``(run, cluster, dim,
-    value)`` row each) before Spark's grouped sum merges them, so a cluster holding most points
-    costs no more than any other.
+    those centroids and the mean of every non-empty cluster. Each task folds all its Arrow
+    batches into partial cells per run and cluster (count, cost and coordinate sums, one
+    ``(run, cluster, dim, value)`` row each) before Spark's grouped sum merges them, so the
+    shuffle grows with the number of tasks, not points, and a cluster holding most points costs
+    no more than any other.
     """
     names = sorted(runs)
     kernels = []
@@ -115,25 +146,27 @@ def _round(points: DataFrame, runs: dict[str, tuple[list[tuple[int, list[float]]
         import numpy as np
         import pandas as pd
 
-        cols = np.arange(-2, dims)
+        # One table per run: column 0 holds the count, 1 the cost, 2.. the coordinate sums.
+        tables = [np.zeros((len(ids), dims + 2)) for ids, _ in kernels]
         for pdf in batches:
             x = features(pdf)
             if len(x) == 0:
                 continue
-            for r, (ids, nearest) in enumerate(kernels):
+            for (ids, nearest), table in zip(kernels, tables):
                 best, dist = nearest(x)
-                counts = np.bincount(best, minlength=len(ids)).astype(np.float64)
-                costs = np.bincount(best, weights=dist, minlength=len(ids))
                 onehot = np.zeros((len(x), len(ids)))
                 onehot[np.arange(len(x)), best] = 1.0
-                # Long layout: column -2 holds the count, -1 the cost, 0..d-1 the coordinate sums.
-                table = np.concatenate([counts[:, None], costs[:, None], onehot.T @ x], axis=1)
-                used = np.flatnonzero(counts > 0)
-                yield pd.DataFrame({
-                    "run": np.full(len(used) * len(cols), r, dtype=np.int32),
-                    "cluster": np.repeat(ids[used], len(cols)), "dim": np.tile(cols, len(used)).astype(np.int32),
-                    "value": table[used].ravel(),
-                })
+                table[:, 0] += onehot.sum(axis=0)
+                table[:, 1] += onehot.T @ dist
+                table[:, 2:] += onehot.T @ x
+        cols = np.arange(-2, dims)
+        for r, ((ids, _), table) in enumerate(zip(kernels, tables)):
+            used = np.flatnonzero(table[:, 0] > 0)
+            yield pd.DataFrame({
+                "run": np.full(len(used) * len(cols), r, dtype=np.int32),
+                "cluster": np.repeat(ids[used], len(cols)), "dim": np.tile(cols, len(used)).astype(np.int32),
+                "value": table[used].ravel(),
+            })
 
     parts = points.select("features").mapInPandas(partials, "run INT, cluster INT, dim INT, value DOUBLE")
     merged = parts.groupBy("run", "cluster", "dim").agg(F.sum("value").alias("value"))

@@ -90,15 +90,20 @@ def kmeans_seeding_comparison(spark: SparkSession, data_dir: str, out_dir: str |
     try:
         runs = {(cs, norm): (_seeds(spark, data_dir, cs), norm) for cs in ("c1", "c2") for norm in (1, 2)}
         results = K.kmeans_runs(points, {f"{cs}_l{norm}": run for (cs, norm), run in runs.items()}, iterations=20)
+        finals = {}
         for (centroid_set, norm) in runs:
             result = results[f"{centroid_set}_l{norm}"]
             costs.extend((centroid_set, norm, i, c) for i, c in enumerate(result.costs))
-            run = f"{out}/runs/{centroid_set}_l{norm}"
-            write_table(K.centroid_table(spark, result, points), f"{run}/centroids")
-            write_table(K.assign_clusters(points, result.centroids, norm).select("point_id", "cluster", "distance"),
-                        f"{run}/assignments")
+            finals[f"{centroid_set}_l{norm}"] = (result.centroids, norm)
+        assigned = K.assign_runs(points, finals).select("run", "point_id", "cluster", "distance")
+        assigned.write.mode("overwrite").partitionBy("run").parquet(f"{out}/assignments")
     finally:
         points.unpersist()
+    sizes = spark.read.parquet(f"{out}/assignments").groupBy("run", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    cents = spark.createDataFrame([(name, c, v) for name, (cs, _) in finals.items() for c, v in cs],
+                                  "run STRING, cluster INT, centroid ARRAY<DOUBLE>")
+    write_table(cents.join(sizes, ["run", "cluster"], "left").select(
+        "run", "cluster", "centroid", F.coalesce("n", F.lit(0)).cast("bigint").alias("size")), f"{out}/centroids")
     cost_df = spark.createDataFrame(costs, "centroid_set STRING, norm INT, iteration INT, cost DOUBLE")
     write_table(cost_df, f"{out}/costs")
     return spark.read.parquet(f"{out}/costs")
