@@ -77,6 +77,7 @@ def component_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of vertices in each component of the friend graph."""
     return G.component_sizes(connected_components(spark, data_dir))
 
 
@@ -129,11 +130,13 @@ def node_link_records(spark: SparkSession, data_dir: str, size: int = 25) -> Dat
 
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank with reset 0.15, run until no vertex's change exceeds 0.01."""
     vertices, edges = _graph(spark, data_dir)
     return G.pagerank_converged(vertices, edges, reset=0.15, tol=0.01)
 
 
 def pagerank_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank with reset 0.1 for exactly 20 rounds."""
     vertices, edges = _graph(spark, data_dir)
     return G.pagerank_fixed(vertices, edges, reset=0.1, iterations=20)
 

@@ -31,6 +31,7 @@ def staged_counts_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def keyword_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked keyword's count per time, summed over stream runs; no zero rows."""
     return R.keyword_series(_loaded(spark, data_dir), KEYWORDS)
 
 
@@ -44,34 +45,42 @@ def keyword_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total count of the five keywords in every report period."""
     return R.period_totals(_wide(spark, data_dir), KEYWORDS)
 
 
 def keyword_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total count of each keyword over all report periods (0 when it never occurs)."""
     return R.keyword_totals(_wide(spark, data_dir), KEYWORDS)
 
 
 def period_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide report rows back to one row per period and keyword, zeros included."""
     return R.period_breakdown(_wide(spark, data_dir), KEYWORDS)
 
 
 def series_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest per-period value of the keyword total and of each keyword."""
     return R.series_peaks(_wide(spark, data_dir), KEYWORDS)
 
 
 def keyword_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword's share of all keyword occurrences over the whole report."""
     return R.keyword_shares(_wide(spark, data_dir), KEYWORDS)
 
 
 def keyword_shares_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword's share of its period's keyword total."""
     return R.keyword_shares_by_period(_wide(spark, data_dir), KEYWORDS)
 
 
 def first_periods(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
+    """The n earliest periods of the wide report, as the dashboard shows them."""
     return R.first_periods(_wide(spark, data_dir), n)
 
 
 def dashboard_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dashboard record per period: hour-minute label, keyword count map and JSON text."""
     return R.dashboard_records(_wide(spark, data_dir), KEYWORDS)
 
 
