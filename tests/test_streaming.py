@@ -112,3 +112,17 @@ def test_stream_job_loads_tables_and_deletes_staging_only_on_request(spark, smal
     assert result.count() > 0
     assert os.path.isdir(os.path.join(out, "tables", "hashtag_totals"))
     assert os.path.isdir(os.path.join(out, "staged")) is (not delete)
+
+
+def test_stream_job_resumes_without_double_counting(spark, small_dir, tmp_path):
+    batches = _split_by_arrival(spark, small_dir, 3)
+    src, out = str(tmp_path / "feed"), str(tmp_path / "job")
+    _write_batches(src, batches[:1])
+    feed_streams.message_stream_job(spark, "", out_dir=out, source=src)
+    _write_batches(src, batches)
+    os.utime(os.path.join(src, "part-000.parquet"), (1_700_000_000, 1_700_000_000))
+    resumed = feed_streams.message_stream_job(spark, "", out_dir=out, source=src)
+    once = feed_streams.message_stream_job(spark, small_dir)
+    assert rows(resumed) == rows(once)
+    hashtags = spark.read.parquet(os.path.join(out, "tables", "hashtag_totals"))
+    assert hashtags.count() == hashtags.select("hashtag").distinct().count() > 0
