@@ -51,10 +51,11 @@ def recommendations_for_authors(spark: SparkSession, data_dir: str, k: int = 10)
     """Recommendations only for users who posted in the message feed.
 
     The author filter is applied to the users side before the pair counts are ranked; mutual
-    counts still use every list.
+    counts still use every list. Author ids are de-duplicated map-side first, so an account that
+    posts a large share of the feed does not become one oversized join key.
     """
     lists = _lists(spark, data_dir)
-    authors = table(spark, data_dir, "messages", ["author_id"]).where(F.col("author_id").isNotNull())
+    authors = table(spark, data_dir, "messages", ["author_id"]).where(F.col("author_id").isNotNull()).distinct()
     wanted = _users(lists).join(authors.select(F.col("author_id").alias("user_id")), "user_id", "left_semi")
     return top_candidates(mutual_counts(G.friend_edges(lists), wanted), k)
 
