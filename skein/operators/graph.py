@@ -1,7 +1,8 @@
 """Friend graph: edges from adjacency lists, connected components and PageRank.
 
-Iterative algorithms run a short, fixed plan per round and cut lineage with a reliable
-checkpoint every round, so plan size and recomputation stay flat however many rounds run.
+Iterative algorithms run a short, fixed plan per round and cut lineage by writing rounds to the
+shared checkpoint folder (:class:`skein.session.RoundTables`), so plan size and recomputation stay
+flat however many rounds run, and the rounds survive the loss of an executor.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.session import cached_partitioning_kept, cut_lineage, shuffle_partitions
+from skein.session import RoundTables, cached_partitioning_kept, shuffle_partitions
 
 
 def friend_edges(lists: DataFrame, user: str = "user_id", friends: str = "friends") -> DataFrame:
@@ -67,11 +68,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     one star per component around its smallest vertex, which takes O(log^2 n) rounds. Vertices
     without edges are their own component.
     """
-    e = cut_lineage(_undirected(edges))
+    rounds = RoundTables(vertices.sparkSession, "components")
+    e = rounds.cut(_undirected(edges))
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = cut_lineage(_small_star(_large_star(e)))
+        e = rounds.cut(_small_star(_large_star(e)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     root = e.groupBy("hi").agg(F.min("lo").alias("root"))
@@ -140,6 +142,7 @@ def pagerank_fixed(vertices: DataFrame, edges: DataFrame, reset: float = 0.1, it
     """
     spark = vertices.sparkSession
     parts = shuffle_partitions(spark)
+    rounds = RoundTables(spark, "pagerank_fixed")
     with cached_partitioning_kept(spark):
         w, hot = _weighted_edges(edges, parts)
         verts = _cached(_with_hot(vertices.select("id"), hot).repartition(parts, "id"))
@@ -153,7 +156,7 @@ def pagerank_fixed(vertices: DataFrame, edges: DataFrame, reset: float = 0.1, it
                     "id", "hot", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")
                 )
                 if (i + 1) % CHECKPOINT_EVERY == 0 or i + 1 == iterations:
-                    ranks = cut_lineage(ranks)
+                    ranks = rounds.cut(ranks)
             return _scale_to_vertex_count(ranks, "r")
         finally:
             w.unpersist()
@@ -169,6 +172,7 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
     """
     spark = vertices.sparkSession
     parts = shuffle_partitions(spark)
+    rounds = RoundTables(spark, "pagerank_converged")
     with cached_partitioning_kept(spark):
         w, hot = _weighted_edges(edges, parts)
         try:
@@ -177,7 +181,7 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
                 "id", "hot", (F.coalesce("outdeg", F.lit(0)) > 0).alias("sends"), F.lit(reset).alias("r"),
                 F.lit(reset).alias("delta"),
             )
-            state = cut_lineage(state)
+            state = rounds.cut(state)
             for _ in range(max_rounds):
                 active = state.where(F.col("sends") & (F.col("delta") > F.lit(tol)))
                 if active.isEmpty():
@@ -186,7 +190,7 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
                 sent = w.join(out, ["src", "salt"])
                 got = sent.groupBy("dst").agg(F.sum(F.col("delta") * F.col("w")).alias("s")).withColumnRenamed("dst", "id")
                 new_delta = F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))
-                state = cut_lineage(state.join(got, "id", "left").select(
+                state = rounds.cut(state.join(got, "id", "left").select(
                     "id", "hot", "sends", (F.col("r") + new_delta).alias("r"), new_delta.alias("delta")
                 ))
             else:

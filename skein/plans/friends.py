@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skein.operators import graph as G
 from skein.operators.ordering import dense_index
 from skein.operators.recommend import mutual_counts, nest_recommendations, top_candidates
-from skein.session import run_dir, table
+from skein.session import cut_lineage, run_dir, table
 from skein.sources.writers import write_csv, write_table
 
 
@@ -159,7 +159,7 @@ def graph_summary_report(spark: SparkSession, data_dir: str, size: int = 25, k:
     """Whole graph job: component count, the k largest components, members of ``size``-vertex
     components and the top PageRank vertices, as one report table written and read back."""
     vertices, edges = _graph(spark, data_dir)
-    labels = G.cut_lineage(G.connected_components(vertices, edges))
+    labels = cut_lineage(G.connected_components(vertices, edges))
     count = labels.agg(F.count_distinct("component").cast("double").alias("value")).select(
         F.lit("components").alias("section"), F.lit(1).alias("position"), F.lit(None).cast("bigint").alias("id"), "value"
     )

@@ -66,6 +66,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 
+class RoundTables:
+    """Per-round tables of an iterative job, written under the shared checkpoint folder.
+
+    Writing a round and reading it back cuts lineage like a reliable checkpoint. Rounds this run
+    wrote are deleted once no later round reads them, so repeated runs leave only their last
+    round behind.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, keep: int = 2):
+        self.spark = spark
+        self.root = f"{checkpoint_root(spark)}/skein-rounds/{job}-{uuid.uuid4().hex[:12]}"
+        self.keep = keep
+        self._written: list[str] = []
+        self._count = 0
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next round and return it read back."""
+        from skein.sources.writers import delete_own_folder
+
+        path = f"{self.root}/round-{self._count:05d}"
+        self._count += 1
+        df.write.mode("overwrite").parquet(path)
+        self._written.append(path)
+        while len(self._written) > self.keep:
+            delete_own_folder(self.spark, self._written.pop(0))
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached_partitioning_kept(spark: SparkSession):
     """Within the block, cached plans keep the partitioning they were cached with.
