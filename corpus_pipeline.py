@@ -1,3 +1,66 @@
-"""The whole corpus job: from raw documents to packed training sequences."""
+"""The whole corpus job: from raw documents to packed training sequences.
 
-STAGES = []
+Every stage takes the documents that the one before it kept and writes Parquet, so a lost executor or a
+stopped job costs one stage at most.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skein.llm import decontaminate, packing, quality, repeats, simhash
+from skein.session import run_dir, table
+
+#: Shared passages of this many bytes go; fifty words have about as many at least.
+REPEATED_BYTES = 200
+
+
+def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose perplexity is usual for good text of their language."""
+    return quality.judge(docs, table(spark, sf_dir, "labels")).where("keep").select(docs.columns)
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of near duplicates the document with the smallest id. Documents without an id stay."""
+    groups = simhash.near_duplicates(docs)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def own_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that occur elsewhere too; ``n_chars`` is that of the rest."""
+    kept = repeats.remove_repeats(docs, REPEATED_BYTES)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
+
+
+def unseen_questions(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without benchmark questions."""
+    found = decontaminate.find_leaks(docs, table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("leaks") == 0).select(docs.columns)
+
+
+def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token sequences of power-of-two lengths, none of which crosses documents."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [
+    ("quality classifier", good_text),
+    ("SimHash near-dedup", one_of_each),
+    ("suffix-array dedup", own_text),
+    ("benchmark decontamination", unseen_questions),
+    ("packing", sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table and return the packed sequences."""
+    docs, out = table(spark, sf_dir, "documents"), run_dir(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES, 1):
+        stage(spark, docs, sf_dir).write.parquet(f"{out}/stage-{number}")
+        docs = spark.read.parquet(f"{out}/stage-{number}")
+    return docs
