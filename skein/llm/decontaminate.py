@@ -1,14 +1,14 @@
 """Find benchmark questions in training text, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of a template
-are looked up by hash among those of the benchmark. A window counts only if the values in its slots
-map one to one to the benchmark's: a question asked again with new values keeps that pattern.
+are looked up by hash among those of the benchmark. Those found in place count only if the values in their
+slots map one to one to the benchmark's: a question asked again with new values keeps that pattern.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -114,25 +114,26 @@ class Index:
         """``(item, windows)`` of the items found in ``text``."""
         words = text.split()
         symbols = template(words, self.vocabulary)
-        found: Counter = Counter()
+        places: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
         for n, hashes in self.hashes.items():
             at, keys = window_hashes(symbols, n)
             near = np.searchsorted(hashes, keys)
             hit = hashes[np.minimum(near, len(hashes) - 1)] == keys
             for i, key in zip(at[hit].tolist(), keys[hit].tolist()):
                 for k, j in self.places[n][key]:
-                    found[k, i - j] += self._consistent(words[i : i + n], k, j, n)
+                    places[k, i - j].append((j, j + n))
         best: dict[int, int] = {}
-        for (k, _), windows in found.items():
-            if windows >= self.needed[k]:
-                best[k] = max(windows, best.get(k, 0))
+        for (k, shift), windows in places.items():
+            if len(windows) >= self.needed[k] and self._consistent(words, k, shift, windows):
+                best[k] = max(len(windows), best.get(k, 0))
         return sorted(best.items())
 
-    def _consistent(self, here: list[str], item: int, at: int, n: int) -> bool:
+    def _consistent(self, here: list[str], item: int, shift: int, windows: list[tuple[int, int]]) -> bool:
         """True if equal slot values of the item have equal values here, and different ones different."""
         words, symbols = self.items[item]
         bare = lambda w: _EDGES.sub("", w).lower() or w
-        slots = {(bare(words[at + i]), bare(here[i])) for i in range(n) if symbols[at + i] < _WORDS}
+        at = {i for low, high in windows for i in range(low, high) if symbols[i] < _WORDS}
+        slots = {(bare(words[i]), bare(here[i + shift])) for i in at}
         return len({a for a, _ in slots}) == len({b for _, b in slots}) == len(slots)
 
 
