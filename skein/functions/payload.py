@@ -13,24 +13,28 @@ from pyspark.sql import functions as F
 
 
 def parse_json(payload: Column | str) -> Column:
-    """VARIANT of a JSON text, null when the text is null or not valid JSON."""
+    """A VARIANT array around the JSON text, null when the text is null or not valid JSON.
+
+    The parser stops after the first value. Inside brackets, anything behind it is an error or a
+    second element, so a text is exactly one value if the array has just one."""
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(c)
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
 
 
 def invalid_reason(payload: Column, parsed: Column) -> Column:
     """Why a payload is unusable, or null when it is a JSON document with a string ``text``."""
-    text_kind = F.schema_of_variant(F.try_variant_get(parsed, "$.text", "variant"))
+    element = lambda i: F.try_variant_get(parsed, f"$[{i}]", "variant")
+    text_kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0].text", "variant"))
     return (
         F.when(payload.isNull(), F.lit("null_payload"))
-        .when(parsed.isNull(), F.lit("invalid_json"))
+        .when(element(0).isNull() | element(1).isNotNull(), F.lit("invalid_json"))
         .when(F.coalesce(text_kind, F.lit("")) != F.lit("STRING"), F.lit("text_not_a_string"))
     )
 
 
 def text_of(parsed: Column) -> Column:
-    return F.try_variant_get(parsed, "$.text", "string")
+    return F.try_variant_get(parsed, "$[0].text", "string")
 
 
 def lang_of(parsed: Column) -> Column:
-    return F.try_variant_get(parsed, "$.lang", "string")
+    return F.try_variant_get(parsed, "$[0].lang", "string")

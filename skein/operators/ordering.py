@@ -8,20 +8,13 @@ bucket, a bound fixed by the bucket count, so they are broadcast.
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.session import shuffle_partitions
 
 
-def _bucket_of(value: Column, splits: list[float]) -> Column:
-    if not splits:
-        return F.lit(0)
-    return reduce(lambda acc, s: acc + F.when(value > F.lit(s), 1).otherwise(0), splits, F.lit(0))
-
-
 def running_totals(
     df: DataFrame,
     order: str,
@@ -38,10 +31,14 @@ def running_totals(
     n = buckets or shuffle_partitions(spark)
     probs = [i / n for i in range(1, n)]
     splits = sorted(set(df.approxQuantile(order, probs, 0.001))) if n > 1 else []
-    bucket = _bucket_of(F.col(order), splits)
-    if descending:
-        bucket = F.lit(len(splits)) - bucket
-    keyed = df.select("*", bucket.alias("_bucket"), *[e.alias(f"_v_{k}") for k, e in sums.items()])
+    bucket = F.lit(0)
+    ranged = df
+    if splits:  # found by binary search, so thousands of buckets cost little more than a few
+        bounds = [float("-inf"), *splits, float("inf")]
+        value = df.withColumn("_order", F.col(order).cast("double"))
+        ranged = Bucketizer(splits=bounds, inputCol="_order", outputCol="_range", handleInvalid="keep").transform(value)
+        bucket = -F.col("_range") if descending else F.col("_range")
+    keyed = ranged.select(*df.columns, bucket.alias("_bucket"), *[e.alias(f"_v_{k}") for k, e in sums.items()])
 
     totals = keyed.groupBy("_bucket").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skein.functions.stopwords import NLTK_ENGLISH_STOP_WORDS
 from skein.operators.text import clean_word_count, distinct_estimate, top_counts, word_count, words
 from skein.session import run_dir, table
-from skein.sources.writers import read_counts_text, write_counts_text
+from skein.sources.writers import write_counts_text
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +16,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count whitespace tokens of every corpus line (case and punctuation kept) and write them
-    as ``word<TAB>count`` text files; returns the counts read back from those files."""
+    as ``word<TAB>count`` text files below ``text``; returns the same counts from the table beside them,
+    because readers of text drop a byte-order mark at the start of a file."""
     out = out_dir or run_dir(spark, "word_count_export")
-    write_counts_text(word_count(_lines(spark, data_dir)), out)
-    return read_counts_text(spark, out)
+    word_count(_lines(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/table")
+    counts = spark.read.parquet(f"{out}/table")
+    write_counts_text(counts, f"{out}/text")
+    return counts
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -107,6 +107,29 @@ def stream_batch_preview(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/preview").select("batch_id", "msg_id", "received_at", "text")
 
 
+def _load_windows(spark: SparkSession, staged: str, target: str) -> DataFrame:
+    """Bring the windows that changed since the last load into the table at ``target``.
+
+    The table keeps each window's ``batch_id``, so windows of earlier loads stay although their staged
+    rows may be gone. The new state is complete in a copy before the table is replaced; a copy left
+    by an interrupted load stands for the table in the next one."""
+    schema, copy = WINDOW_SCHEMA + ", batch_id BIGINT", f"{target}-next"
+    rows = spark.createDataFrame([], schema)
+    if path_exists(spark, staged):
+        rows = rows.union(spark.read.schema(schema).json(staged))
+    before = copy if path_exists(spark, f"{copy}/_SUCCESS") else target
+    if path_exists(spark, before):
+        rows = rows.union(spark.read.schema(schema).parquet(before))
+    latest = rows.groupBy("word", "time").agg(F.max_by("count", "batch_id").alias("count"), F.max("batch_id").alias("batch_id"))
+    latest = latest.select("word", "count", "time", "batch_id")
+    if before == target:
+        latest.write.mode("overwrite").parquet(copy)
+        latest = spark.read.parquet(copy)
+    latest.write.mode("overwrite").parquet(target)
+    delete_own_folder(spark, copy)
+    return spark.read.parquet(target)
+
+
 def message_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
                        max_files_per_trigger: int | None = None, delete_staged: bool = False) -> DataFrame:
     """Whole stream job over tracked English messages: quarantine invalid payloads, keep running
@@ -120,9 +143,7 @@ def message_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     run_stream(update_log_sink(S.keyword_windows(kept), f"{out}/staged/keywords", fmt="json"),
                f"{out}/_checkpoints/keywords")
     load_json_table(spark, f"{out}/staged/hashtags", f"{out}/tables/hashtag_totals", HASHTAG_SCHEMA)
-    log = spark.read.schema(WINDOW_SCHEMA + ", batch_id BIGINT").json(f"{out}/staged/keywords")
-    latest_rows(log, ["word", "time"]).write.mode("overwrite").parquet(f"{out}/tables/keyword_counts")
-    loaded = spark.read.parquet(f"{out}/tables/keyword_counts")
+    loaded = _load_windows(spark, f"{out}/staged/keywords", f"{out}/tables/keyword_counts")
     if delete_staged:
         delete_own_folder(spark, f"{out}/staged")
     return loaded.select("word", "count", "time")

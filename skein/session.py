@@ -1,8 +1,8 @@
 """Session-level helpers: reading the input tables, where jobs write, and cutting lineage.
 
 Jobs write their outputs below one shared root. It is taken, in order, from the session setting
-``skein.output.dir``, from ``spark.checkpoint.dir`` (the folder a cluster names for reliable
-checkpoints), or, when neither is set, from a folder below ``spark.sql.warehouse.dir``. Each run
+``spark.skein.output.dir``, from ``spark.checkpoint.dir`` (the folder a cluster names for reliable
+checkpoints), or, when neither is set in local mode, from a folder below ``spark.sql.warehouse.dir``. Each run
 gets a fresh sub-folder so that runs never see each other's tables or stream checkpoints.
 """
 
@@ -14,7 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_KEY = "skein.output.dir"
+OUTPUT_DIR_KEY = "spark.skein.output.dir"
 
 
 def table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -31,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             root = current.rsplit("/", 1)[0]
+        elif not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         else:
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:
@@ -65,7 +67,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-
 class RoundTables:
     """Per-round tables of an iterative job, written under the shared checkpoint folder.
 

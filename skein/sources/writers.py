@@ -68,8 +68,12 @@ def create_view_if_absent(spark: SparkSession, name: str, df: DataFrame) -> bool
 def load_json_table(spark: SparkSession, staged: str, target: str, schema: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``target`` with the JSON lines staged under ``staged``.
 
-    Returns the loaded table as read back from ``target``.
+    Returns the loaded table as read back from ``target``. Nothing staged leaves a table as it is, or
+    makes an empty one of ``schema``.
     """
+    if schema and not path_exists(spark, staged):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(target)
+        return spark.read.parquet(target)
     reader = spark.read.schema(schema) if schema else spark.read
     reader.json(staged).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -35,8 +35,12 @@ def snapshot_sink(stream: DataFrame, path: str, fmt: str = "json") -> DataStream
     """Keep only the latest complete result: each non-empty micro-batch overwrites ``path``."""
 
     def overwrite(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            batch.write.mode("overwrite").format(fmt).save(path)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                batch.write.mode("overwrite").format(fmt).save(path)
+        finally:
+            batch.unpersist()
 
     return stream.writeStream.outputMode("complete").foreachBatch(overwrite)
 
@@ -83,8 +87,8 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, available_now: bool =
     """Start a checkpointed query and wait for it.
 
     With ``available_now`` it processes everything present and stops. Otherwise it runs with a
-    processing-time trigger of ``interval`` for ``duration`` seconds and is then stopped; the
-    checkpoint lets a later run resume where it stopped.
+    processing-time trigger of ``interval`` for ``duration`` seconds, finishes what it has received
+    and is then stopped; the checkpoint lets a later run resume where it stopped.
     """
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval or "60 seconds")
@@ -93,6 +97,8 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, available_now: bool =
         query.awaitTermination()
     else:
         query.awaitTermination(duration)
+        if query.isActive:
+            query.processAllAvailable()
         query.stop()
     error = query.exception()
     if error is not None:
