@@ -91,17 +91,23 @@ class Mixer:
         for low in range(len(_PAD), len(data), _BLOCK * 64):  # a bounded part of a very long text at a time
             part = data[low - len(_PAD) : low + _BLOCK * 64]
             byte, node, bit = self.code.steps(part[len(_PAD) :])
-            opinions = np.stack([o[s] for o, s in zip(self.odds, _slots(part, byte, node))])
+            opinions = np.stack([o.take(s, mode="clip") for o, s in zip(self.odds, _slots(part, byte, node))])
+            gates = node.astype(np.int64) * (_PREDICTORS + 1)
+            for x in opinions:
+                gates += x != 0
+            signs = bit.astype(np.float32)
             for at in range(0, len(bit), _BLOCK):
                 block = slice(at, at + _BLOCK)
-                x, one = opinions[:, block], bit[block]
-                gate = node[block] * (_PREDICTORS + 1) + np.count_nonzero(x, axis=0)
-                mixed = np.clip(np.einsum("kn,kn->n", weights[:, gate], x), -20, 20)
+                x, one, gate = opinions[:, block], signs[block], gates[block]
+                mixed = weights[0].take(gate, mode="clip") * x[0]
+                for k in range(1, _PREDICTORS):
+                    mixed += weights[k].take(gate, mode="clip") * x[k]
+                np.clip(mixed, -20, 20, out=mixed)
                 p = 1 / (1 + np.exp(-mixed))
                 level = np.clip(mixed * 4 + _LEVELS / 2, 0, _LEVELS - 1).astype(np.int64)
-                final = np.clip((p + (ones / seen)[level]) / 2, 1e-5, 1 - 1e-5)
-                total -= np.log2(np.where(one, final, 1 - final)).sum()
-                missed = (one - p) * _RATE
+                final = np.clip((p + (ones / seen).astype(np.float32).take(level, mode="clip")) / 2, 1e-5, 1 - 1e-5)
+                total -= float(np.log2(np.abs(1 - one - final)).sum(dtype=np.float64))
+                missed = (one - p) * np.float32(_RATE)
                 for k in range(_PREDICTORS):
                     weights[k] += np.bincount(gate, missed * x[k], weights.shape[1])
                 seen += np.bincount(level, minlength=_LEVELS)
