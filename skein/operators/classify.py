@@ -12,9 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,13 +51,14 @@ def encode(model: PipelineModel, df: DataFrame, key: str) -> DataFrame:
     return model.transform(df).select(key, "features", "label")
 
 
-def keyed_split(df: DataFrame, key: str, salt: str = ":100", cut: str = "b3333333") -> DataFrame:
-    """``<key>, is_train``: train when the first 8 hex digits of md5(<key> + salt) sort before ``cut``.
+def in_training(key: str, salt: str = ":100", cut: str = "b3333333") -> Column:
+    """Whether the first 8 hex digits of md5(<key> + salt) sort before ``cut``; it depends on the key alone."""
+    return F.substring(F.md5(F.concat(F.col(key).cast("string"), F.lit(salt))), 1, 8) < F.lit(cut)
+
 
-    The verdict depends only on the key, never on partitioning or row order.
-    """
-    digest = F.md5(F.concat(F.col(key).cast("string"), F.lit(salt)))
-    return df.select(key, (F.substring(digest, 1, 8) < F.lit(cut)).alias("is_train"))
+def keyed_split(df: DataFrame, key: str, salt: str = ":100", cut: str = "b3333333") -> DataFrame:
+    """``<key>, is_train`` by :func:`in_training`."""
+    return df.select(key, in_training(key, salt, cut).alias("is_train"))
 
 
 def train_test_split(df: DataFrame, weights: tuple[float, float] = (7, 3), seed: int = 100,
@@ -68,8 +71,8 @@ def train_test_split(df: DataFrame, weights: tuple[float, float] = (7, 3), seed:
         return train, test
     share = weights[0] / (weights[0] + weights[1])
     cut = f"{min(int(share * 16**8), 16**8 - 1):08x}"
-    flagged = df.join(keyed_split(df, key, salt=f":{seed}", cut=cut), key)
-    return flagged.where("is_train").drop("is_train"), flagged.where("NOT is_train").drop("is_train")
+    chosen = in_training(key, f":{seed}", cut)
+    return df.where(chosen), df.where(~chosen)
 
 
 def fit_logistic(train: DataFrame, max_iter: int = 200, reg: float = 0.0, elastic_net: float = 0.0) -> LogisticRegressionModel:
@@ -79,6 +82,17 @@ def fit_logistic(train: DataFrame, max_iter: int = 200, reg: float = 0.0, elasti
     return lr.fit(train)
 
 
+def tune_logistic(train: DataFrame, penalties: Sequence[float], fold: str, folds: int) -> CrossValidatorModel:
+    """Compare L2 penalties by cross-validated area under the exact ROC curve, the mean over ``folds``
+    folds numbered in column ``fold``; each needs rows of both classes. ``avgMetrics`` has the means in the
+    order of ``penalties``, ``bestModel`` the first best penalty fitted again on all rows."""
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, family="binomial")
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(penalties)).build()
+    area = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0)
+    return CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=area, numFolds=folds, foldCol=fold,
+                          parallelism=len(penalties)).fit(train)
+
+
 def score(model: LogisticRegressionModel, df: DataFrame, key: str) -> DataFrame:
     """``<key>, label, probability`` (of class 1) and ``prediction`` (1.0 when probability > 0.5)."""
     scored = model.transform(df).select(key, "label", vector_to_array("probability")[1].alias("probability"))

@@ -231,6 +231,41 @@ def collect_seeds(seeds: DataFrame) -> list[tuple[int, list[float]]]:
     return sorted((int(r["position"]), list(r["features"])) for r in seeds.select("position", "features").collect())
 
 
+def spread_seeds(points: DataFrame, key: str, k: int, runs: int) -> list[list[tuple[int, list[float]]]]:
+    """For each of ``runs`` runs, up to ``k`` points with different coordinates as ``(id, features)``.
+
+    Seeds are drawn one after another with a chance that grows with the squared distance to the
+    nearest seed so far (k-means++). Each draw is one pass: every point gets a random arrival time at
+    a rate of that distance, from a hash of its id, and the first to arrive is the seed, so each batch
+    sends one candidate a run. A run has fewer seeds if there are fewer different points.
+    """
+    dims = len((points.select("features").first() or [[]])[0])
+    features, chosen = _features_fn(dims), [[] for _ in range(runs)]
+    of_key = points.schema[key].dataType.simpleString()
+    for draw in range(k):
+        kernels = [_nearest_fn(np.array([v for _, v in seeds]), 2) if seeds else None for seeds in chosen]
+
+        def first_to_arrive(batches):
+            import numpy as np
+            import pandas as pd
+
+            for pdf in batches:
+                x, hashed = features(pdf), pdf["hashed"].to_numpy().astype(np.uint64)
+                for run, nearest in enumerate(kernels):
+                    rate = nearest(x)[1] if nearest else np.ones(len(x))
+                    uniform = ((hashed * np.uint64(2 * run + 1) >> np.uint64(11)) + 0.5) / 2.0**53
+                    time = np.where(rate > 0, -np.log(uniform) / np.where(rate > 0, rate, 1), np.inf)
+                    if np.isfinite(time).any():
+                        at = time.argmin()
+                        yield pd.DataFrame({"run": [run], "time": [time[at]], "id": [pdf[key].iloc[at]], "features": [x[at]]})
+
+        hashed = points.select(key, "features", F.xxhash64(F.lit(draw), key).alias("hashed"))
+        arrived = hashed.mapInPandas(first_to_arrive, f"run INT, time DOUBLE, id {of_key}, features ARRAY<DOUBLE>")
+        for row in arrived.groupBy("run").agg(F.min_by(F.struct("id", "features"), F.struct("time", "id")).alias("s")).collect():
+            chosen[row["run"]].append((row["s"]["id"], row["s"]["features"]))
+    return chosen
+
+
 def centroid_table(spark, result: KMeansResult, points: DataFrame) -> DataFrame:
     """``cluster, centroid, size``: final centroids with the number of points nearest to each."""
     sizes = assign_clusters(points.select("features"), result.centroids, result.norm).groupBy("cluster").agg(
@@ -241,7 +276,7 @@ def centroid_table(spark, result: KMeansResult, points: DataFrame) -> DataFrame:
     return joined.select("cluster", "centroid", F.coalesce("n", F.lit(0)).cast("bigint").alias("size"))
 
 
-def project_2d(points: DataFrame) -> DataFrame:
+def project_2d(points: DataFrame, keep_features: bool = False) -> DataFrame:
     """``<keys>, x, y``: coordinates on the first two principal axes of the points, centred on their
     mean. The d x d covariance and its eigenvectors are computed by Spark ML and are model-sized;
     an axis's sign is arbitrary."""
@@ -251,7 +286,7 @@ def project_2d(points: DataFrame) -> DataFrame:
 
     from skein.functions.vectors import dot
 
-    keys = [c for c in points.columns if c != "features"]
+    keys = [c for c in points.columns if keep_features or c != "features"]
     vectors = points.select(array_to_vector("features").alias("v"))
     pc = PCA(k=2, inputCol="v", outputCol="pc").fit(vectors).pc.toArray()
     mean = vectors.select(vector_to_array(Summarizer.mean(F.col("v"))).alias("m")).first()["m"]

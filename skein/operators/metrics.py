@@ -28,19 +28,20 @@ def threshold_counts(scored: DataFrame, score: str = "probability", label: str =
     return cum.select("*", F.lit(totals["P"] or 0).alias("P"), F.lit(totals["N"] or 0).alias("N"))
 
 
-def roc_curve(scored: DataFrame) -> DataFrame:
-    """``threshold, fpr, tpr`` per distinct score, plus the origin at threshold +infinity."""
-    c = threshold_counts(scored)
+def roc_curve(scored: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """``threshold, fpr, tpr`` per distinct score, plus the origin at threshold +infinity. ``counts`` are
+    the rows' :func:`threshold_counts` if at hand, here and below."""
+    c = counts or threshold_counts(scored)
     pts = c.select("threshold", F.try_divide(F.col("fp"), F.col("N")).alias("fpr"),
                    F.try_divide(F.col("tp"), F.col("P")).alias("tpr"))
     origin = scored.agg(F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(pts)
 
 
-def pr_curve(scored: DataFrame) -> DataFrame:
+def pr_curve(scored: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """``threshold, recall, precision`` per distinct score, plus the recall-0 point that carries
     the precision of the highest threshold."""
-    c = threshold_counts(scored)
+    c = counts or threshold_counts(scored)
     pts = c.select("threshold", F.try_divide(F.col("tp"), F.col("P")).alias("recall"),
                    F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"))
     start = pts.agg(F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("recall"),
@@ -48,9 +49,9 @@ def pr_curve(scored: DataFrame) -> DataFrame:
     return start.unionByName(pts)
 
 
-def area_under_roc(scored: DataFrame) -> DataFrame:
+def area_under_roc(scored: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One row, ``auc``: trapezoids between consecutive ROC points over distinct thresholds."""
-    c = threshold_counts(scored)
+    c = counts or threshold_counts(scored)
     step = F.col("neg") * (F.lit(2.0) * F.col("tp") - F.col("pos"))
     return c.agg(F.try_divide(F.sum(step), F.lit(2.0) * F.first("P") * F.first("N")).alias("auc"))
 

@@ -43,6 +43,26 @@ def top_counts(counts: DataFrame, k: int = 5, key: str = "word", value: str = "c
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), key, value)
 
 
+
+def distinctive_words(df: DataFrame, group: str, k: int = 10, text: str = "text",
+                      stop_words: Iterable[str] | None = None) -> DataFrame:
+    """``<group>, rank, word, count, groups, score``: the ``k`` words that set each group of rows apart.
+
+    ``score`` is the word's count in the group times ln(number of groups / groups that hold the word).
+    Words of every group score 0 and are left out. Scores count as equal when they agree to six
+    decimals; ties go to the smaller word.
+    """
+    runs = df.select(group, F.explode(word_runs(text)).alias("run")).select(group, F.lower("run").alias("word"))
+    counts = runs.where(~is_stop_word("word", stop_words)).groupBy(group, "word").agg(F.count(F.lit(1)).alias("count"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("groups"))
+    total = df.select(group).distinct().count()
+    scored = counts.join(spread.where(F.col("groups") < total), "word").withColumn(
+        "score", F.col("count") * F.log(F.lit(float(total)) / F.col("groups")))
+    w = Window.partitionBy(group).orderBy(F.desc(F.round("score", 6)), F.asc("word"))
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(group, "rank", "word", "count", "groups", "score")
+
+
 def distinct_estimate(df: DataFrame, column: str = "word", relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct values: one row, ``distinct_words``."""
     est = F.approx_count_distinct(column, rsd=relative_error).cast("double")

@@ -44,7 +44,7 @@ class _Prepared:
         complete = spark.read.parquet(self._store(spark, data_dir, out))
         self.encoder = C.encoder(NUMERIC, CATEGORICAL, LABEL).fit(complete)
         self.encoder.write().overwrite().save(f"{out}/encoder")
-        encoded = C.encode(self.encoder, complete, KEY).join(C.keyed_split(complete, KEY), KEY)
+        encoded = C.encode(self.encoder, complete, KEY).withColumn("is_train", C.in_training(KEY))
         write_table(encoded, f"{out}/encoded")
         self.rows = spark.read.parquet(f"{out}/encoded")
         self.train = self.rows.where("is_train")
@@ -116,20 +116,39 @@ def income_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     and PR curves and the test confusion matrix; returns AUC and accuracy per split."""
     p = _prepared(spark, data_dir, "income_classifier_job")
     model = p.fit()
-    write_table(C.score(model, p.rows, KEY).join(p.rows.select(KEY, "is_train"), KEY), f"{p.out}/scored")
+    write_table(C.score(model, p.rows, KEY).withColumn("is_train", C.in_training(KEY)), f"{p.out}/scored")
     scored = spark.read.parquet(f"{p.out}/scored")
     train, test = scored.where("is_train"), scored.where("NOT is_train")
-    write_table(M.roc_curve(train), f"{p.out}/training_roc")
-    write_table(M.pr_curve(train), f"{p.out}/training_pr")
+    counts = {}
+    for name, rows in (("train", train), ("test", test)):
+        write_table(M.threshold_counts(rows), f"{p.out}/{name}_thresholds")
+        counts[name] = spark.read.parquet(f"{p.out}/{name}_thresholds")
+    write_table(M.roc_curve(train, counts["train"]), f"{p.out}/training_roc")
+    write_table(M.pr_curve(train, counts["train"]), f"{p.out}/training_pr")
     write_table(M.confusion_matrix(test), f"{p.out}/test_confusion_matrix")
     parts = []
     for name, rows in (("train", train), ("test", test)):
-        auc = M.area_under_roc(rows).first()["auc"]
+        auc = M.area_under_roc(rows, counts[name]).first()["auc"]
         acc = rows.agg(F.count(F.lit(1)).alias("rows"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
         parts.append((name, int(acc["rows"]), auc, acc["a"]))
     return spark.createDataFrame(parts, "split STRING, rows BIGINT, auc DOUBLE, accuracy DOUBLE")
 
 
+#: L2 penalties to compare, smallest first.
+PENALTIES = (0.001, 0.01, 0.1, 1.0)
+
+
+def income_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare four penalties by five-fold cross-validation on the training rows (fold = person_id
+    modulo 5), then fit the best one on all of them and save that model."""
+    p = _prepared(spark, data_dir, "income_model_tuning")
+    tuned = C.tune_logistic(p.train.withColumn("fold", F.pmod(KEY, F.lit(5)).cast("int")), PENALTIES, "fold", 5)
+    tuned.bestModel.write().overwrite().save(f"{p.out}/model")
+    best = tuned.avgMetrics.index(max(tuned.avgMetrics))
+    rows = [(penalty, float(auc), i == best) for i, (penalty, auc) in enumerate(zip(PENALTIES, tuned.avgMetrics))]
+    return spark.createDataFrame(rows, "penalty DOUBLE, auc DOUBLE, best BOOLEAN")
+
+
 # ---------------------------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named after the tables.
 

@@ -19,10 +19,16 @@ def _parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return K.parse_points(table(spark, data_dir, "points", ["point_id", "coords"]), "point_id", "coords", DIMS)
 
 
+def _spread(points: DataFrame) -> DataFrame:
+    """The points over at least as many partitions as there are cores, for the many passes to come."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return points if points.rdd.getNumPartitions() >= cores else points.repartition(cores)
+
+
 @contextmanager
 def _cached_points(spark: SparkSession, data_dir: str):
     valid, _ = _parsed(spark, data_dir)
-    points = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    points = _spread(valid).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield points
     finally:
@@ -77,6 +83,12 @@ def kmeans_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _assignments(spark, data_dir, run_dir(spark, "kmeans_assignments"))
 
 
+def _given_seed_runs(spark: SparkSession, data_dir: str, points: DataFrame) -> dict[str, K.KMeansResult]:
+    """Both seed sets under both norms, named ``<set>_l<norm>``, sharing every pass over the points."""
+    seeds = {centroid_set: _seeds(spark, data_dir, centroid_set) for centroid_set in ("c1", "c2")}
+    return K.kmeans_runs(points, {f"{s}_l{norm}": (seeds[s], norm) for s in seeds for norm in (1, 2)}, iterations=20)
+
+
 def kmeans_seeding_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole clustering job: quarantine bad point lines, run both seed sets under both norms and
     report the cost at every iteration; final centroids and assignments of each run are written.
@@ -85,16 +97,13 @@ def kmeans_seeding_comparison(spark: SparkSession, data_dir: str, out_dir: str |
     valid, quarantine = _parsed(spark, data_dir)
     write_table(quarantine, f"{out}/quarantine")
     write_table(valid, f"{out}/points")
-    points = spark.read.parquet(f"{out}/points").persist(StorageLevel.MEMORY_AND_DISK)
+    points = _spread(spark.read.parquet(f"{out}/points")).persist(StorageLevel.MEMORY_AND_DISK)
     costs = []
     try:
-        runs = {(cs, norm): (_seeds(spark, data_dir, cs), norm) for cs in ("c1", "c2") for norm in (1, 2)}
-        results = K.kmeans_runs(points, {f"{cs}_l{norm}": run for (cs, norm), run in runs.items()}, iterations=20)
-        finals = {}
-        for (centroid_set, norm) in runs:
-            result = results[f"{centroid_set}_l{norm}"]
-            costs.extend((centroid_set, norm, i, c) for i, c in enumerate(result.costs))
-            finals[f"{centroid_set}_l{norm}"] = (result.centroids, norm)
+        results = _given_seed_runs(spark, data_dir, points)
+        finals = {name: (result.centroids, result.norm) for name, result in results.items()}
+        for name, result in results.items():
+            costs.extend((name[:2], result.norm, i, c) for i, c in enumerate(result.costs))
         assigned = K.assign_runs(points, finals).select("run", "point_id", "cluster", "distance")
         assigned.write.mode("overwrite").partitionBy("run").parquet(f"{out}/assignments")
     finally:
@@ -121,6 +130,43 @@ def cluster_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/projection")
 
 
+def cluster_projection_2d_seed_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal-component coordinates of every valid point with its final cluster in each of the four
+    runs (seed set and norm), to compare seedings in one picture."""
+    out = run_dir(spark, "cluster_projection_2d_seed_sets")
+    with _cached_points(spark, data_dir) as points:
+        finals = {name: (r.centroids, r.norm) for name, r in _given_seed_runs(spark, data_dir, points).items()}
+        placed = K.assign_runs(K.project_2d(points, keep_features=True), finals)
+        write_table(placed.select(
+            F.substring_index("run", "_l", 1).alias("centroid_set"), F.substring_index("run", "_l", -1).cast("int").alias("norm"),
+            "point_id", "x", "y", "cluster"), out)
+    return spark.read.parquet(out)
+
+
+#: Seedings that are tried; the one with the lowest final cost is kept.
+SEEDINGS = 6
+
+
+def kmeans_new_seeds(spark: SparkSession, data_dir: str, k: int = 10, seedings: int = SEEDINGS) -> DataFrame:
+    """Clustering without given seeds: draw spread-out points as seeds several times, make 20 updates
+    from each draw and keep the draw that ends with the lowest squared-distance cost. The chosen seeds
+    and every point's final cluster are written; a cluster that lost all its points has no centroid."""
+    out, schema = run_dir(spark, "kmeans_new_seeds"), "cluster INT, seed_point BIGINT, seed ARRAY<DOUBLE>, centroid ARRAY<DOUBLE>"
+    with _cached_points(spark, data_dir) as points:
+        drawn = {str(i): s for i, s in enumerate(K.spread_seeds(points, "point_id", k, seedings)) if s}
+        if not drawn:
+            return spark.createDataFrame([], "cluster INT, seed_point BIGINT, centroid ARRAY<DOUBLE>, size BIGINT")
+        results = K.kmeans_runs(points, {n: ([(i, v) for i, (_, v) in enumerate(s)], 2) for n, s in drawn.items()}, iterations=20)
+        best = min(results, key=lambda n: results[n].costs[-1])
+        centroids = dict(results[best].centroids)
+        seeds = spark.createDataFrame([(i, p, v, centroids.get(i)) for i, (p, v) in enumerate(drawn[best])], schema)
+        write_table(seeds, f"{out}/seeds")
+        write_table(K.assign_clusters(points, results[best].centroids, 2), f"{out}/assignments")
+    sizes = spark.read.parquet(f"{out}/assignments").groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
+    return spark.read.parquet(f"{out}/seeds").join(sizes, "cluster", "left").select(
+        "cluster", "seed_point", "centroid", F.coalesce("n", F.lit(0)).cast("bigint").alias("size"))
+
+
 # ---------------------------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named after the tables.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.functions.stopwords import NLTK_ENGLISH_STOP_WORDS
-from skein.operators.text import clean_word_count, distinct_estimate, top_counts, word_count, words
+from skein.operators.text import clean_word_count, distinct_estimate, distinctive_words, top_counts, word_count, words
 from skein.session import run_dir, table
 from skein.sources.writers import write_counts_text
 
@@ -45,6 +45,12 @@ def distinct_word_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_estimate(words(_lines(spark, data_dir)), "word")
 
 
+def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k words of every book that are frequent in it and rare in the others."""
+    lines = table(spark, data_dir, "corpus_lines", ["doc", "text"])
+    return distinctive_words(lines, "doc", k).withColumnRenamed("groups", "books")
+
+
 STOP_WORDS_SQL_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in NLTK_ENGLISH_STOP_WORDS)
 
 # Whitespace-token counts of the corpus, as DuckDB SQL.
@@ -73,3 +79,17 @@ CORPUS_TOP_CLEAN_WORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
 FROM ({CORPUS_CLEAN_WORD_COUNTS_SQL}) ORDER BY count DESC, word LIMIT 5
 """
+
+# The ten most distinctive words of every book, as DuckDB SQL.
+BOOK_KEYWORDS_SQL = rf"""
+WITH counts AS (
+  SELECT doc, word, count(*)::BIGINT AS count
+  FROM (SELECT doc, lower(unnest(regexp_extract_all(text, '[\p{{L}}\p{{N}}_]+'))) AS word FROM corpus_lines)
+  WHERE word NOT IN ({STOP_WORDS_SQL_LIST}) GROUP BY doc, word),
+spread AS (SELECT word, count(*)::BIGINT AS books FROM counts GROUP BY word),
+scored AS (SELECT *, count * ln((SELECT count(DISTINCT doc) FROM corpus_lines) / books) AS score
+           FROM counts JOIN spread USING (word) WHERE books < (SELECT count(DISTINCT doc) FROM corpus_lines))
+SELECT doc, CAST(row_number() OVER (PARTITION BY doc ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank,
+       word, count, books, score
+FROM scored QUALIFY rank <= 10
+"""

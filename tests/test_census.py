@@ -9,18 +9,20 @@ def mid_dir(data_root):
     return str(data_root / "sf0.01")
 
 
-def _newton_fit(x, y):
-    """Maximum-likelihood logistic regression with intercept by Newton steps on standardised data."""
+def _newton_fit(x, y, penalty=0.0):
+    """Logistic regression with intercept by Newton steps on standardised data: mean log loss plus
+    half the penalty for each squared coefficient."""
     xt = np.hstack([np.ones((len(x), 1)), x])
     mu, sd = xt.mean(0), xt.std(0)
     mu[0], sd[0] = 0.0, 1.0
     sd[sd == 0] = 1.0
     z = (xt - mu) / sd
-    w = np.zeros(z.shape[1])
+    w, ridge = np.zeros(z.shape[1]), np.full(z.shape[1], penalty * len(x))
+    ridge[0] = 0.0
     for _ in range(200):
         p = 1 / (1 + np.exp(-z @ w))
-        h = (z.T * (p * (1 - p))) @ z + 1e-9 * np.eye(len(w))
-        step = np.linalg.solve(h, z.T @ (p - y))
+        h = (z.T * (p * (1 - p))) @ z + np.diag(ridge + 1e-9)
+        step = np.linalg.solve(h, z.T @ (p - y) + ridge * w)
         w -= step
         if np.abs(step).max() < 1e-10:
             break
@@ -63,3 +65,15 @@ def test_features_have_one_block_per_category_minus_one(spark, small_dir):
     rows = census.census_features(spark, small_dir).collect()
     assert {len(r["features"]) for r in rows} == {width}
     assert {r["label"] for r in rows} <= {0.0, 1.0}
+
+
+def test_tuning_matches_exact_minima(spark, mid_dir):
+    df = census.census_features(spark, mid_dir).join(census.census_split(spark, mid_dir), "person_id").where("is_train").toPandas()
+    x, y, fold = np.stack(df.features.to_numpy()), df.label.to_numpy(), df.person_id.to_numpy() % 5
+    found = {r["penalty"]: r for r in census.income_model_tuning(spark, mid_dir).collect()}
+    assert list(found) == [0.001, 0.01, 0.1, 1.0]
+    for penalty, row in found.items():
+        fits = [_newton_fit(x[fold != k], y[fold != k], penalty) for k in range(5)]
+        auc = np.mean([_auc(fit(x[fold == k]), y[fold == k]) for k, fit in enumerate(fits)])
+        assert row["auc"] == pytest.approx(auc, rel=0.005)
+    assert [p for p, r in found.items() if r["best"]] == [max(found, key=lambda p: (found[p]["auc"], -p))]

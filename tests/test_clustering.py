@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skein.operators import clustering as K
 from skein.plans import clustering as plans
@@ -68,3 +69,30 @@ def test_projection_matches_numpy_up_to_sign(spark, small_dir):
         got = np.array([proj[i][col] for i, _ in data])
         want = centred @ axis
         assert min(np.abs(got - want).max(), np.abs(got + want).max()) < 1e-6 * max(1.0, np.abs(want).max())
+
+
+def test_drawn_seeds_have_different_coordinates(spark):
+    points = spark.createDataFrame([(i, [float(i % 3), 0.0]) for i in range(30)], "point_id LONG, features ARRAY<DOUBLE>")
+    for seeds in K.spread_seeds(points, "point_id", k=5, runs=3):
+        assert sorted(v[0] for _, v in seeds) == [0.0, 1.0, 2.0]
+        assert all(v[0] == i % 3 for i, v in seeds)
+    assert K.spread_seeds(points.where("false"), "point_id", k=5, runs=2) == [[], []]
+
+
+def test_own_seeds_do_no_worse_than_given_ones(spark, small_dir):
+    found = plans.kmeans_new_seeds(spark, small_dir).collect()
+    points = plans.point_parse_validation(spark, small_dir)
+    assert sum(r["size"] for r in found) == points.count()
+    centroids = [(r["cluster"], r["centroid"]) for r in found if r["centroid"]]
+    costs = plans.kmeans_seeding_comparison(spark, small_dir).where("norm = 2 AND iteration = 20")
+    assert K.clustering_cost(points, centroids).first()["cost"] <= min(r["cost"] for r in costs.collect()) * (1 + 1e-9)
+
+
+def test_one_picture_of_four_seedings(spark, small_dir):
+    placed = plans.cluster_projection_2d_seed_sets(spark, small_dir)
+    n = plans.point_parse_validation(spark, small_dir).count()
+    assert {(r["centroid_set"], r["norm"], r["count"]) for r in placed.groupBy("centroid_set", "norm").count().collect()} == {
+        (s, norm, n) for s in ("c1", "c2") for norm in (1, 2)}
+    assert placed.groupBy("point_id").agg(F.countDistinct("x", "y").alias("places")).where("places > 1").count() == 0
+    one = placed.where("centroid_set = 'c1' AND norm = 2").select("point_id", "cluster")
+    assert one.exceptAll(plans.kmeans_assignments(spark, small_dir).select("point_id", "cluster")).count() == 0
