@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm import decontaminate, packing, quality, repeats, simhash
-from skein.session import run_dir, table
+from skein.session import RoundTables, run_dir, table
 
 #: Shared passages of this many bytes go; fifty words have about as many at least.
 REPEATED_BYTES = 200
@@ -24,9 +24,16 @@ def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates the document with the smallest id. Documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Exactly one row of each group of near duplicates: that with the smallest id, or one without if none has any.
+
+    Rows are told apart by a key of their own, as ids may be null or repeat; it is written so that it stays the same.
+    """
+    rows = RoundTables(spark, "distinct-documents").cut(docs.withColumn("row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def own_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,3 +85,12 @@ def test_stages_take_odd_rows(spark, odd, small_dir):
         kept = stage(spark, odd, small_dir)
         assert kept.columns == odd.columns and kept.count() > 0
         assert stage(spark, odd.limit(0), small_dir).count() == 0
+
+
+def test_one_of_several_equal_rows_keeps_its_text(spark, small_dir):
+    """Long rows that repeat with the same id, without one, or both lose their copies and no text."""
+    text = {k: " ".join(f"{k}{i}" for i in range(100)) for k in "abc"}
+    rows = [(1, text["a"]), (1, text["a"]), (None, text["b"]), (None, text["b"]), (None, text["c"]), (7, text["c"]), (5, text["c"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.own_text(spark, corpus_pipeline.one_of_each(spark, docs, small_dir), small_dir).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, text["a"]), (None, text["b"]), (5, text["c"])} and len(kept) == 3
