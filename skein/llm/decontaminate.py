@@ -1,8 +1,8 @@
 """Find benchmark questions in training text, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of a template
-are looked up by hash among those of the benchmark. Those found in place count only if the values in their
-slots map one to one to the benchmark's: a question asked again with new values keeps that pattern.
+are looked up by hash among those of the benchmark. Those found in place count only if the names in their
+slots map one to one to the benchmark's; numbers and units may differ freely.
 """
 
 from __future__ import annotations
@@ -129,10 +129,10 @@ class Index:
         return sorted(best.items())
 
     def _consistent(self, here: list[str], item: int, shift: int, windows: list[tuple[int, int]]) -> bool:
-        """True if equal slot values of the item have equal values here, and different ones different."""
+        """True if equal names of the item have equal ones here, and different names different ones."""
         words, symbols = self.items[item]
         bare = lambda w: _EDGES.sub("", w).lower() or w
-        at = {i for low, high in windows for i in range(low, high) if symbols[i] < _WORDS}
+        at = {i for low, high in windows for i in range(low, high) if symbols[i] == _NAME}
         slots = {(bare(words[i]), bare(here[i + shift])) for i in at}
         return len({a for a, _ in slots}) == len({b for _, b in slots}) == len(slots)
 

@@ -78,3 +78,14 @@ def test_leaks_are_found_with_other_values_if_they_are_consistent(spark, odd):
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in blocks.collect()} == found
     clash = decontaminate.find_leaks(odd.withColumnRenamed("score", "leaks"), items.limit(0))
     assert clash.where("size(leaks) = 0").count() == odd.count()
+
+
+def _found(item, *texts):
+    index = decontaminate.Index([(1, item)])
+    return [bool(index.leaks(text)) for text in texts]
+
+
+
+def test_numbers_may_coincide_by_chance():
+    item = "Alice has 3 apples and 5 pears and walks 12 km with 12 plums to Bob"
+    assert _found(item, item.replace("3", "4").replace("5", "4"), item.replace("12 km", "15 miles").replace("12 plums", "9 plums")) == [True, True]
