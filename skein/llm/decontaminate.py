@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from skein.session import RoundTables, table
 WINDOW = 8
 #: Words in a row that make a leak; items of fewer words must appear whole.
 LEAK_WORDS = 13
-#: Items of fewer words are common speech rather than questions and are not searched for.
+#: Items of fewer words have too little to recognise with other values; they are found word for word only.
 LEAST_WORDS = 5
 #: Benchmark text that tasks hold at a time. A larger benchmark is searched for in several passes.
 BLOCK_CHARS = 16_000_000
@@ -37,10 +38,18 @@ UNITS = frozenset(
 _NUMBER = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*%?")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _KEPT_WORDS = 500_000
+# Stands between texts that are searched together, about so many characters at a time.
+_BREAK, _TOGETHER = "\n", 1_000_000
 # Symbols of a template: 0 is a word that no benchmark item has, words follow from 4 on.
 _NUM, _UNIT, _NAME, _WORDS = 1, 2, 3, 4
 # Flags of a word beside its symbol.
-_IS_NUM, _IS_UNIT, _IS_CAPITAL, _ENDS = 1 << 32, 1 << 33, 1 << 34, 1 << 35
+_IS_NUM, _IS_UNIT, _IS_CAPITAL, _IS_MARK = 1 << 32, 1 << 33, 1 << 34, 1 << 35
+# Keep the hashes of templates and those of windows compared word for word, values included, apart.
+_TEMPLATE, _LITERAL = np.uint64(0), np.uint64(0x5851F42D4C957F2D)
+
+
+def _bare(word: str) -> str:
+    return _EDGES.sub("", word).lower() or word
 
 
 class Vocabulary(dict):
@@ -52,35 +61,53 @@ class Vocabulary(dict):
 
     def __missing__(self, word: str) -> int:
         core = _EDGES.sub("", word)
-        lower = core.lower()
-        if self.grow and lower:
-            self.symbols.setdefault(lower, len(self.symbols) + _WORDS)
-        code = self.symbols.get(lower, 0)
-        code |= _IS_NUM * bool(_NUMBER.fullmatch(word.strip("()[]\"'.,;:!?"))) | _IS_UNIT * (lower in UNITS or word == "%")
-        code |= _IS_CAPITAL * core[:1].isupper() | _ENDS * (word[-1:] in ".!?:\"")
+        bare = core.lower() or word
+        if self.grow:
+            self.symbols.setdefault(bare, len(self.symbols) + _WORDS)
+        code = self.symbols.get(bare, 0)
+        code |= _IS_NUM * bool(_NUMBER.fullmatch(word.strip("()[]\"'.,;:!?"))) | _IS_UNIT * (bare in UNITS)
+        code |= _IS_CAPITAL * core[:1].isupper() | _IS_MARK * (not core and word not in ("%", _BREAK))
         if len(self) >= _KEPT_WORDS:
             self.clear()
         self[word] = code
         return code
 
 
-def template(words: list[str], vocabulary: Vocabulary) -> np.ndarray:
-    """The symbol of every word. A capital counts as a name's except where a sentence starts."""
+@dataclass
+class Template:
+    """A text's words in three readings: as they are (``words``), with placeholders for numbers and units
+    (``values``), and with one for every capitalised word too (``names``). ``at`` are their places in the text."""
+
+    at: np.ndarray
+    words: np.ndarray
+    values: np.ndarray
+    names: np.ndarray
+
+
+def template(words: list[str], vocabulary: Vocabulary) -> Template:
+    """The three readings of ``words``, without punctuation that stands alone."""
     code = np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words))
+    at = np.flatnonzero((code & _IS_MARK) == 0)
+    code = code[at]
     number = (code & _IS_NUM) > 0
-    after = lambda mask, first: np.r_[first, mask[:-1]][: len(mask)]
-    name = ((code & _IS_CAPITAL) > 0) & ~after((code & _ENDS) > 0, True)
-    unit = ((code & _IS_UNIT) > 0) & after(number, False)
-    return np.select([number, unit, name], [_NUM, _UNIT, _NAME], code & 0xFFFFFFFF)
+    unit = ((code & _IS_UNIT) > 0) & np.r_[False, number[:-1]][: len(code)]
+    plain = code & 0xFFFFFFFF
+    values = np.select([number, unit], [_NUM, _UNIT], plain)
+    return Template(at, plain, values, np.where(((code & _IS_CAPITAL) > 0) & (values != _NUM) & (values != _UNIT), _NAME, values))
 
 
-def window_hashes(symbols: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows of ``n`` known symbols, at least half of them words."""
+def _sums(mask: np.ndarray, n: int) -> np.ndarray:
+    """How many of each ``n`` neighbours are set."""
+    total = np.r_[0, np.cumsum(mask)]
+    return total[n:] - total[:-n]
+
+
+def window_hashes(symbols: np.ndarray, n: int, where: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the windows of ``n`` known symbols; only those with a place in ``where``, if given."""
     if len(symbols) < n:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    sums = lambda mask: np.convolve(mask, np.ones(n, np.int64), "valid")
-    at = np.flatnonzero(sums(symbols == 0) == 0)
-    at = at[sums(symbols >= _WORDS)[at] * 2 >= n] if len(at) else at
+    wanted = _sums(symbols == 0, n) == 0
+    at = np.flatnonzero(wanted if where is None else wanted & (_sums(where, n) > 0))
     key = np.zeros(len(at), np.uint64)
     for k in range(n):
         key = (key ^ symbols[at + k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
@@ -88,53 +115,117 @@ def window_hashes(symbols: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return at, key
 
 
+@dataclass
+class Item:
+    """A benchmark item. ``needed`` windows make a leak, or ``usable_needed`` of the ``usable`` ones, whose
+    words still tell enough when all values are others."""
+
+    words: list[str]
+    names: np.ndarray
+    fixed: np.ndarray
+    usable: set[int]
+    needed: int
+    usable_needed: int
+
+
 class Index:
-    """Template windows of benchmark items. Items of fewer words than a window have one of their own."""
+    """Windows of benchmark items. Items of fewer words than a window have one of their own."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.vocabulary = Vocabulary()
-        self.items, self.needed = {}, {}
-        self.places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        self.items: dict[int, Item] = {}
+        self.places: dict[int, dict[int, set[tuple[int, int]]]] = defaultdict(lambda: defaultdict(set))
+        self.literal: set[int] = set()
+        self.marks: list[tuple[int, str]] = []  # items of nothing but punctuation
         for k, (_, text) in enumerate(items):
             words = text.split()
-            if len(words) < LEAST_WORDS:
-                continue
-            n = min(WINDOW, len(words))
-            symbols = template(words, self.vocabulary)
-            at, keys = window_hashes(symbols, n)
-            self.items[k] = (words, symbols)
-            self.needed[k] = min(LEAK_WORDS - WINDOW + 1, len(at)) or 1
-            for i, key in zip(at.tolist(), keys.tolist()):
-                self.places[n][key].append((k, i))
+            if len(template(words, self.vocabulary).at):
+                self._add(k, words)
+            elif words:
+                self.marks.append((k, f" {' '.join(words)} "))
         self.hashes = {n: np.array(sorted(p), np.uint64) for n, p in self.places.items()}
         self.vocabulary.clear()
         self.vocabulary.grow = False
 
-    def leaks(self, text: str) -> list[tuple[int, int]]:
-        """``(item, windows)`` of the items found in ``text``."""
-        words = text.split()
-        symbols = template(words, self.vocabulary)
-        places: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+    def _add(self, item: int, words: list[str]) -> None:
+        t = template(words, self.vocabulary)
+        ends = np.array([w[-1] in ".!?:\"" for w in words])
+        starts = np.array([i == 0 or ends[t.at[i - 1] : t.at[i]].any() for i in range(len(t.at))])
+        words = [_bare(words[i]) for i in t.at]
+        n, capital = min(WINDOW, len(words)), t.names == _NAME
+        # A capital where a sentence starts is a name's only if the item has that name elsewhere too.
+        sure = {words[i] for i in np.flatnonzero(capital & ~starts)}
+        fixed = capital & starts & np.array([w not in sure for w in words])
+        enough = lambda slots: (_sums(~slots, n) * 2 >= n) & (len(words) >= LEAST_WORDS)
+        usable, by_values = enough((t.values < _WORDS) | capital & ~starts), enough(t.values < _WORDS)
+
+        def put(symbols: np.ndarray, firsts: set[int], chosen: np.ndarray, salt: np.uint64) -> None:
+            for first in firsts:
+                at, keys = window_hashes(np.r_[first, symbols[1:]], n)
+                for i, key in zip(at[chosen].tolist(), (keys[chosen] ^ salt).tolist()):
+                    self.places[n][key].add((item, i))
+
+        put(t.names, {int(t.names[0])}, usable, _TEMPLATE)
+        put(t.words, {int(t.words[0])}, ~by_values, _LITERAL)
+        if not by_values.all():
+            self.literal.add(n)
+        least = LEAK_WORDS - WINDOW + 1
+        chosen = set(np.flatnonzero(usable).tolist())
+        self.items[item] = Item(words, capital, fixed, chosen, min(least, len(usable)), min(least, len(chosen)))
+
+    def leaks(self, texts: list[str]) -> list[list[tuple[int, int]]]:
+        """For each text ``(item, windows)`` of the items found in it."""
+        out, held, size = [], [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size > _TOGETHER:
+                out += self._search(held)
+                held, size = [], 0
+        return out + self._search(held)
+
+    def _search(self, texts: list[str]) -> list[list[tuple[int, int]]]:
+        words, ends = [], []
+        for text in texts:
+            words += text.split()
+            words.append(_BREAK)
+            ends.append(len(words))
+        t = template(words, self.vocabulary)
+        places: dict[tuple[int, int, int], set[int]] = defaultdict(set)
+        readings = [(t.names, None, _TEMPLATE), (t.words, None, _LITERAL)]
         for n, hashes in self.hashes.items():
-            at, keys = window_hashes(symbols, n)
-            near = np.searchsorted(hashes, keys)
-            hit = hashes[np.minimum(near, len(hashes) - 1)] == keys
-            for i, key in zip(at[hit].tolist(), keys[hit].tolist()):
-                for k, j in self.places[n][key]:
-                    places[k, i - j].append((j, j + n))
-        best: dict[int, int] = {}
-        for (k, shift), windows in places.items():
-            if len(windows) >= self.needed[k] and self._consistent(words, k, shift, windows):
-                best[k] = max(len(windows), best.get(k, 0))
-        return sorted(best.items())
-
-    def _consistent(self, here: list[str], item: int, shift: int, windows: list[tuple[int, int]]) -> bool:
-        """True if equal names of the item have equal ones here, and different names different ones."""
-        words, symbols = self.items[item]
-        bare = lambda w: _EDGES.sub("", w).lower() or w
-        at = {i for low, high in windows for i in range(low, high) if symbols[i] == _NAME}
-        slots = {(bare(words[i]), bare(here[i + shift])) for i in at}
-        return len({a for a, _ in slots}) == len({b for _, b in slots}) == len(slots)
+            for symbols, where, salt in readings if n in self.literal else readings[:1]:
+                at, keys = window_hashes(symbols, n, where)
+                keys ^= salt
+                near = np.searchsorted(hashes, keys)
+                hit = hashes[np.minimum(near, len(hashes) - 1)] == keys
+                of = np.searchsorted(ends, t.at[at[hit]], "right")
+                for text, i, key in zip(of.tolist(), at[hit].tolist(), keys[hit].tolist()):
+                    for k, j in self.places[n][key]:
+                        places[text, k, i - j].add(j)
+        best: list[dict[int, int]] = [{k: 1 for k, marks in self.marks if marks in f" {' '.join(text.split())} "} for text in texts]
+        for (text, k, shift), windows in places.items():
+            count = self._matching(self.items[k], words, t.at, shift, windows)
+            if count:
+                best[text][k] = max(count, best[text].get(k, 0))
+        return [sorted(found.items()) for found in best]
+
+    def _matching(self, item: Item, here: list[str], at: np.ndarray, shift: int, windows: set[int]) -> int:
+        """How many of ``windows`` match, or 0 if they make no leak: too few, or equal names of the item
+        have different ones here, or different names equal ones."""
+        if len(windows) < min(item.needed, item.usable_needed or item.needed):
+            return 0
+        n = min(WINDOW, len(item.words))
+        span = lambda starts: {i for j in starts for i in range(j, j + n)}
+        found = {i: _bare(here[at[i + shift]]) for i in span(windows) if item.names[i]}
+        other = {i for i, word in found.items() if word != item.words[i]}
+        whole = lambda starts: len(starts) >= item.needed or 0 < item.usable_needed <= len(starts & item.usable)
+        same = {j for j in windows if other.isdisjoint(range(j, j + n))}
+        windows = {j for j in windows if not any(item.fixed[i] for i in other.intersection(range(j, j + n)))}
+        slots = {(item.words[i], found[i]) for i in span(windows) if i in found}
+        if whole(windows) and len({a for a, _ in slots}) == len({b for _, b in slots}) == len(slots):
+            return len(windows)
+        return len(same) if whole(same) else 0
 
 
 _INDEXES: dict[int, Index] = {}
@@ -154,8 +245,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_C
     the number of ``windows`` that match in place.
 
     ``docs`` needs a column ``text`` and may have any others, except that an own ``leaks`` is replaced.
-    A null or empty text, or an empty benchmark, gives an empty list; so do null items and those under
-    ``LEAST_WORDS`` words. Each of several equal items is reported, and each of several equal rows kept.
+    A null or empty text, or an empty benchmark, gives an empty list; so do null items and
+    those without words. Items under ``LEAST_WORDS`` words are found wherever their whole wording stands, be it a
+    single common word. Each of several equal items is reported, and each of several equal rows kept.
     """
     spark = docs.sparkSession
     kind = "array<struct<item_id:long,windows:int>>"
@@ -171,9 +263,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_C
             index, items = _INDEXES[shared.value[0]], shared.value[1]
             k = names.index("leaks")
             for batch in batches:
+                leaks = index.leaks([text or "" for text in batch.column(at).to_pylist()])
                 found = [
-                    before + [{"item_id": items[i][0], "windows": n} for i, n in index.leaks(text.as_py() or "")]
-                    for text, before in zip(batch.column(at), batch.column(k).to_pylist())
+                    before + [{"item_id": items[i][0], "windows": n} for i, n in new]
+                    for new, before in zip(leaks, batch.column(k).to_pylist())
                 ]
                 columns = batch.columns
                 columns[k] = pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("windows", pa.int32())])))

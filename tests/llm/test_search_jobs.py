@@ -81,8 +81,16 @@ def test_leaks_are_found_with_other_values_if_they_are_consistent(spark, odd):
 
 
 def _found(item, *texts):
-    index = decontaminate.Index([(1, item)])
-    return [bool(index.leaks(text)) for text in texts]
+    return [bool(leaks) for leaks in decontaminate.Index([(1, item)]).leaks(list(texts))]
+
+
+def test_items_of_marks_numbers_or_few_words_are_found_word_for_word():
+    """Made-up items without eight plain words in a row."""
+    items = ["What is 12 + 7 - 5 = ?", "Name the river - the longest one - of France - or Spain - by length", "Quelle est la capitale de la France ?"]
+    items += ["12 7 Alice 5 Bob 9 1 Carol 44 Dan 3 8 Eve 6 2 10", "Define entropy.", "Why?", "+ = ?"]
+    for item in items:
+        assert _found(item, f"so {item} and on", f"1) {item}", item, "other text of 3 words") == [True, True, True, False]
+    assert _found(items[0], "What is 13 + 7 - 5 = ?") == [False]
 
 
 
