@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of a template
 are looked up by hash among those of the benchmark. Those found in place count only if the names in their
-slots map one to one to the benchmark's; numbers and units may differ freely.
+slots map one to one to the benchmark's; numbers and units may differ freely. Word-for-word copies are found
+whatever their capitals and punctuation, and whatever stands before them.
 """
 
 from __future__ import annotations
@@ -165,7 +166,10 @@ class Index:
                 for i, key in zip(at[chosen].tolist(), (keys[chosen] ^ salt).tolist()):
                     self.places[n][key].add((item, i))
 
-        put(t.names, {int(t.names[0])}, usable, _TEMPLATE)
+        # The first word may be in lower case elsewhere, or a unit if a number stands before it.
+        firsts = {int(t.values[0])} | ({_UNIT} if words[0] in UNITS else set())
+        put(t.names, firsts | {int(t.names[0])}, usable, _TEMPLATE)
+        put(t.values, firsts, by_values, _TEMPLATE)
         put(t.words, {int(t.words[0])}, ~by_values, _LITERAL)
         if not by_values.all():
             self.literal.add(n)
@@ -192,9 +196,9 @@ class Index:
             ends.append(len(words))
         t = template(words, self.vocabulary)
         places: dict[tuple[int, int, int], set[int]] = defaultdict(set)
-        readings = [(t.names, None, _TEMPLATE), (t.words, None, _LITERAL)]
+        readings = [(t.values, None, _TEMPLATE), (t.names, t.names != t.values, _TEMPLATE), (t.words, None, _LITERAL)]
         for n, hashes in self.hashes.items():
-            for symbols, where, salt in readings if n in self.literal else readings[:1]:
+            for symbols, where, salt in readings if n in self.literal else readings[:2]:
                 at, keys = window_hashes(symbols, n, where)
                 keys ^= salt
                 near = np.searchsorted(hashes, keys)

@@ -93,6 +93,14 @@ def test_items_of_marks_numbers_or_few_words_are_found_word_for_word():
     assert _found(items[0], "What is 13 + 7 - 5 = ?") == [False]
 
 
+def test_a_copy_is_found_whatever_stands_before_it():
+    item = "What did Alice buy for Bob at the market in Rome?"
+    again = item.replace("Alice", "Carol").replace("Bob", "Mark")
+    texts = [f"{before} {text}" for before in ("Heading", "1)", "he asked", "End.") for text in (item, item.lower(), again, "w" + again[1:])]
+    assert all(_found(item, *texts))
+    assert _found(item, again.replace("What", "Why"), again.replace("Mark", "Carol")) == [False, False]
+    assert _found("Minutes after the start he left the old house", "at 5 Minutes after the start he left the old house") == [True]
+
 
 def test_numbers_may_coincide_by_chance():
     item = "Alice has 3 apples and 5 pears and walks 12 km with 12 plums to Bob"
