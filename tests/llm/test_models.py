@@ -36,6 +36,14 @@ def test_junk_is_rejected_and_good_text_kept(spark, corpus, odd):
     assert quality.judge(odd.limit(0), labels).count() == 0
 
 
+def test_a_language_with_few_labels_has_its_own_threshold(spark):
+    rows = [(i, "en", 5 + i % 10 / 10) for i in range(400)] + [(i, "fr", 3 + i % 10 / 10) for i in range(400, 420)]
+    trusted = spark.createDataFrame(rows, "doc_id long, lang string, log_perplexity double")
+    limits = quality._with_limit(trusted, trusted, "log_perplexity", "threshold", 0.995).groupBy("lang").agg({"threshold": "max"})
+    got = dict(map(tuple, limits.collect()))
+    assert 5.8 < got["en"] < 6.3 and 3.9 < got["fr"] < got["en"] - 0.2
+
+
 def test_next_word_probabilities_sum_to_one(corpus):
     docs, _ = corpus
     model = quality.train(docs.where("doc_id < 300"))
