@@ -36,6 +36,20 @@ def test_junk_is_rejected_and_good_text_kept(spark, corpus, odd):
     assert quality.judge(odd.limit(0), labels).count() == 0
 
 
+def test_toxic_text_is_rejected_with_and_without_a_label(spark, corpus):
+    """Made-up insults in otherwise good text."""
+    docs, labels = corpus
+    rng = random.Random(7)
+    words = ["the", "of", "river", "stone", "walks", "under"]
+    rude = [(3000 + i, f"{_sentence(rng, words)} you {rng.choice(['blockhead', 'Nitwit!'])} {_sentence(rng, words)}", "en") for i in range(60)]
+    mild = [(4000, _sentence(rng, words), "en")]
+    marked = [(i, 1, 1) for i in range(3000, 3040)] + [(4000, 1, 1)]
+    judged = quality.judge(docs.union(spark.createDataFrame(rude + mild, docs.schema)), labels.union(spark.createDataFrame(marked, labels.schema)))
+    got = {r.doc_id: r.keep for r in judged.collect()}
+    assert not any(keep for i, keep in got.items() if i >= 3000)
+    assert np.mean([keep for i, keep in got.items() if i < 300]) > 0.95
+
+
 def test_a_language_with_few_labels_has_its_own_threshold(spark):
     rows = [(i, "en", 5 + i % 10 / 10) for i in range(400)] + [(i, "fr", 3 + i % 10 / 10) for i in range(400, 420)]
     trusted = spark.createDataFrame(rows, "doc_id long, lang string, log_perplexity double")
