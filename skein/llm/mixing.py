@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.repeats import Fingerprints
@@ -164,13 +164,23 @@ def _context_counts(docs: DataFrame, code: Code) -> np.ndarray:
     return out.reshape(_PREDICTORS, size, 2)
 
 
+def _mixer_texts(training: DataFrame, mixer_docs: int) -> tuple[Column, list[str]]:
+    """About ``mixer_docs`` different texts with words, at most half of them, and the condition that chooses
+    their rows. Copies count once."""
+    words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    place = F.xxhash64("text")
+    different = training.where(words).agg(F.approx_count_distinct(place, 0.02)).first()[0]
+    share = min(0.5, mixer_docs / max(1, different))
+    chosen = words & (F.pmod(place, F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
+    return chosen, [r["text"] for r in training.where(chosen).select("text").distinct().collect()]
+
+
 def fit(training: DataFrame, mixer_docs: int = MIXER_DOCS) -> Mixer:
     """A mixer whose predictors have counted all texts of ``training`` but the few it learns to mix on."""
-    share = mixer_docs / max(1, training.count())
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(min(0.5, share) * 1_000_000))
-    texts = sorted(b" ".join(_tokens(r["text"])) for r in training.where(chosen).select("text").collect())
+    chosen, texts = _mixer_texts(training, mixer_docs)
+    texts = sorted(b" ".join(_tokens(text)) for text in texts)
     code = Code(np.bincount(np.frombuffer(b"\n".join(texts), np.uint8), minlength=256))
-    counts = _context_counts(training.where(~F.coalesce(chosen, F.lit(False))), code)
+    counts = _context_counts(training.where(~chosen), code)
     zeros, ones = counts[..., 0], counts[..., 1]
     mixer = Mixer(code, np.log((ones + 0.4) / (zeros + 0.4)).astype(np.float32))
     for text in texts:

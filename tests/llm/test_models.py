@@ -86,6 +86,13 @@ def test_token_scores_equal_their_definition(spark, corpus, odd):
     assert mixing.score_texts(odd.limit(0)).count() == 0
 
 
+def test_mixer_learns_on_different_texts_with_words(spark):
+    texts = [f"text {i}" for i in range(400)]
+    docs = spark.createDataFrame([(t,) for t in texts * 5 + [None, "", " "] * 300], "text string")
+    _, chosen = mixing._mixer_texts(docs, 100)
+    assert 60 < len(chosen) < 140 and len(set(chosen)) == len(chosen) and set(chosen) <= set(texts)
+
+
 def test_bits_are_a_probability():
     """Over all texts of one letter the probabilities sum to less than one, and to more than zero."""
     code = mixing.Code(np.arange(256))
