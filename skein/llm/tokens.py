@@ -16,7 +16,7 @@ _PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0148\u0
 _PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u017e]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u017e]+")
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """The letters that byte-level vocabularies write bytes with: printable bytes stand for
     themselves, the others for the code points from 256 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -24,7 +24,7 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(hidden)}
 
 
-_LETTERS = _byte_letters()
+_LETTERS = byte_letters()
 
 
 class WordIds(dict):
