@@ -16,9 +16,11 @@ def parse_json(payload: Column | str) -> Column:
     """A VARIANT array around the JSON text, null when the text is null or not valid JSON.
 
     The parser stops after the first value. Inside brackets, anything behind it is an error or a
-    second element, so a text is exactly one value if the array has just one."""
+    second element, so a text is exactly one value if the array has just one. A text that closes the
+    bracket itself would end the array early; it is no value inside braces then."""
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    braced = F.try_parse_json(F.concat(F.lit('{"value":'), c, F.lit("}")))
+    return F.when(~F.contains(c, F.lit("]")) | braced.isNotNull(), F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))))
 
 
 def invalid_reason(payload: Column, parsed: Column) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions import payload as P
@@ -29,7 +29,12 @@ def decode(rows: DataFrame) -> DataFrame:
 
 
 def clean_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)`` of raw feed rows.
+    """``(clean, quarantine)`` of raw feed rows; see :func:`split_decoded`."""
+    return split_decoded(decode(raw))
+
+
+def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, quarantine)`` of decoded feed rows.
 
     clean: one row per msg_id that has a valid row, taken whole from its earliest valid arrival
     (CLEAN_COLUMNS). Rows equal in msg_id and received_at are exact copies, so the choice is
@@ -38,7 +43,6 @@ def clean_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     quarantine: ``msg_id, received_at, reason`` for every distinct invalid arrival.
     """
-    decoded = decode(raw)
     row = F.struct(*[c for c in CLEAN_COLUMNS if c != "msg_id"])
     # Invalid rows get no ordering key, so min_by skips them; filtering after the aggregate (not
     # before it) keeps the optimizer from re-parsing the payload inside a pushed-down filter.
@@ -49,10 +53,14 @@ def clean_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, invalid.dropDuplicates(["msg_id", "received_at"])
 
 
+def is_tracked(terms: Sequence[str] = TRACKED_TERMS, languages: Sequence[str] = ("en",)) -> Column:
+    """Whether a message is in one of ``languages`` and its lower-cased whitespace tokens mention a tracked term."""
+    return F.col("lang").isin(list(languages)) & mentions_tracked_term(whitespace_tokens("text"), terms)
+
+
 def tracked(clean: DataFrame, terms: Sequence[str] = TRACKED_TERMS, languages: Sequence[str] = ("en",)) -> DataFrame:
-    """Messages in ``languages`` whose lower-cased whitespace tokens mention a tracked term."""
-    hit = mentions_tracked_term(whitespace_tokens("text"), terms)
-    return clean.where(F.col("lang").isin(list(languages)) & hit)
+    """The messages that :func:`is_tracked` keeps."""
+    return clean.where(is_tracked(terms, languages))
 
 
 def time_labels(df: DataFrame, time: str) -> DataFrame:
@@ -61,23 +69,22 @@ def time_labels(df: DataFrame, time: str) -> DataFrame:
     return df.select("*", utc_label(time).alias("time_label"), minute_label(time).alias("minute_label"))
 
 
-def line_token_rows(messages: DataFrame, time: str | None) -> DataFrame:
-    """One row per lower-cased line token: ``token`` plus ``ts`` when a time column is given."""
+def line_token_rows(messages: DataFrame, time: str | None, *more: str) -> DataFrame:
+    """One row per lower-cased line token: ``token`` plus ``ts`` when a time column is given, and columns ``more``."""
     cols = [F.col(time).alias("ts")] if time else []
-    return messages.select(*cols, F.explode(line_tokens("text")).alias("raw")).select(
-        *(["ts"] if time else []), F.lower("raw").alias("token")
-    )
+    rows = messages.select(*cols, *more, F.explode(line_tokens("text")).alias("raw"))
+    return rows.select(*["ts"] * bool(time), *more, F.lower("raw").alias("token"))
 
 
-def keyword_tokens(messages: DataFrame, time: str | None, keywords: Sequence[str] = REPORT_KEYWORDS) -> DataFrame:
-    """Token rows that equal a keyword exactly, as ``word`` (plus ``ts``)."""
-    rows = line_token_rows(messages, time)
+def keyword_tokens(messages: DataFrame, time: str | None, *more: str, keywords: Sequence[str] = REPORT_KEYWORDS) -> DataFrame:
+    """Token rows that equal a keyword exactly, as ``word`` (plus ``ts`` and ``more``)."""
+    rows = line_token_rows(messages, time, *more)
     return rows.where(F.col("token").isin(list(keywords))).withColumnRenamed("token", "word")
 
 
-def hashtag_tokens(messages: DataFrame, time: str | None) -> DataFrame:
+def hashtag_tokens(messages: DataFrame, time: str | None, *more: str) -> DataFrame:
     """Token rows that are hashtags (``#`` plus at least two characters), as ``hashtag``."""
-    rows = line_token_rows(messages, time)
+    rows = line_token_rows(messages, time, *more)
     return rows.where(is_hashtag("token")).withColumnRenamed("token", "hashtag")
 
 

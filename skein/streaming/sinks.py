@@ -84,25 +84,26 @@ def preview_sink(stream: DataFrame, rows: int = 10, path: str | None = None) ->
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
                interval: str | None = None, duration: float | None = None) -> StreamingQuery:
-    """Start a checkpointed query and wait for it.
+    """Run a checkpointed query to its end.
 
     With ``available_now`` it processes everything present and stops. Otherwise it runs with a
-    processing-time trigger of ``interval`` for ``duration`` seconds, finishes what it has received
-    and is then stopped; the checkpoint lets a later run resume where it stopped.
+    processing-time trigger of ``interval`` for ``duration`` seconds, then finishes what has arrived until
+    that moment and stops, however fast more arrives. The checkpoint lets a later run go on from there.
     """
     w = writer.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval or "60 seconds")
-    query = w.start()
-    if available_now:
-        query.awaitTermination()
-    else:
+    if not available_now:
+        query = w.trigger(processingTime=interval or "60 seconds").start()
         query.awaitTermination(duration)
-        if query.isActive:
-            query.processAllAvailable()
         query.stop()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
+        _raise_failure(query)
+    # This trigger fixes the input when it starts; a batch that the stop cut off is repeated first.
+    query = w.trigger(availableNow=True).start()
+    query.awaitTermination()
+    _raise_failure(query)
     return query
 
 
+def _raise_failure(query: StreamingQuery) -> None:
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"stream {query.name or query.id} failed: {error}")

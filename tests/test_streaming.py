@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 import os
+import threading
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -126,3 +128,80 @@ def test_stream_job_resumes_without_double_counting(spark, small_dir, tmp_path):
     assert rows(resumed) == rows(once)
     hashtags = spark.read.parquet(os.path.join(out, "tables", "hashtag_totals"))
     assert hashtags.count() == hashtags.select("hashtag").distinct().count() > 0
+
+
+def test_payload_with_text_behind_a_closing_bracket_is_set_apart(spark):
+    payloads = ['{"text":"spark","lang":"en"}] junk', '{"text":"a [list] of }] marks"}', '{"text":"x","n":[{"a":[1]}]}', '{"text":"x"}}', '{"text":"x"}]']
+    decoded = MSG.decode(spark.createDataFrame([(p,) for p in payloads], "payload string"))
+    assert [r["reason"] for r in decoded.collect()] == ["invalid_json", None, None, "invalid_json", "invalid_json"]
+
+
+@pytest.mark.parametrize("order", [[3, 2, 1, 0], [2, 0, 3, 1]])
+def test_files_in_any_order_give_the_batch_result(spark, tmp_path, order):
+    at = lambda seconds: dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=seconds)
+    # Copies of message 1 disagree; the earliest one, without a tracked word, is the one that counts.
+    files = [[_message(1, 10, "#old plain", at(20))], [_message(1, 10, "#new ai", at(700)), _message(2, 70, "ai")],
+             [_message(1, 10, "#newer ai ai", at(1300)), _message(3, 5, "#old movie", at(900))], [_message(1, 10, "#new ai", at(700))]]
+    src, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for i in range(len(order)):  # one file arrives at a time
+        _write_batches(src, [files[f] for f in order[: i + 1]])
+        feed_streams.land_feed(spark, "", out, src, 1)
+    batch, _ = MSG.clean_messages(spark.read.schema(spark.read.parquet(src).schema).parquet(src))
+    assert rows(feed_streams.S.landed_messages(spark, f"{out}/landing")) == rows(batch)
+    tags = feed_streams.running_hashtag_counts(spark, "", out, src, 1)
+    assert rows(tags) == [("#old", 2)]
+    counts = feed_streams.windowed_keyword_counts(spark, "", out, src, 1)
+    assert rows(counts) == [("ai", 1, _minute(2)), ("movie", 1, _minute(1))]
+    runs = {r["run_start"].minute: r for r in feed_streams.timed_feed_runs(spark, "", out, src).collect()}
+    assert [(runs[m]["rows_read"], runs[m]["clean"], runs[m]["repeated"]) for m in (0, 10, 20)] == [(2, 2, 0), (3, 1, 2), (1, 0, 1)]
+
+
+def test_counting_jobs_share_one_landed_feed(spark, tmp_path):
+    src = str(tmp_path / "feed")
+    _write_batches(src, H5)
+    jobs = [feed_streams.running_hashtag_counts, feed_streams.windowed_keyword_counts, feed_streams.sliding_keyword_counts,
+            feed_streams.windowed_hashtag_counts, feed_streams.windowed_keyword_counts_append, feed_streams.message_stream_job]
+    for job in jobs:
+        job(spark, "", source=src)
+    landing = feed_streams.land_feed(spark, "", source=src)
+    assert len([f for f in os.listdir(f"{landing}/clean") if f.startswith("batch_id=")]) == 1
+
+
+def test_window_state_stays_small_and_late_rows_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed_streams.S, "PERIOD", "2 seconds")
+    monkeypatch.setattr(feed_streams.S, "KEPT", "1 second")
+    src, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    late = _message(100, 30, received=dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc))
+    _write_batches(src, [[_message(i, 60 * i)] for i in range(12)] + [[late]])
+    landing = feed_streams.land_feed(spark, "", out, src, 1)
+    counts = feed_streams.S.keyword_windows(feed_streams.S.landed_stream(spark, landing, 1))
+    query = feed_streams.run_stream(feed_streams.update_log_sink(counts, f"{out}/log"), f"{out}/ckpt")
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) < 8
+    merged = {r["time"]: r["count"] for r in feed_streams.S.merged_windows(spark.read.parquet(f"{out}/log"), "word").collect()}
+    assert len(merged) == 12 and merged[_minute(1)] == 2
+
+
+def test_timed_run_ends_although_input_never_pauses(spark, tmp_path):
+    src, out, stop = str(tmp_path / "feed"), str(tmp_path / "out"), threading.Event()
+    _write_batches(src, [[_message(0, 0)]])
+
+    def feed():
+        for i in range(1, 10_000):
+            if stop.wait(0.1):
+                return
+            pq.write_table(pa.Table.from_pylist([_message(i, i)], schema=SCHEMA), f"{src}/.next")
+            os.rename(f"{src}/.next", f"{src}/part-{i:05d}.parquet")
+
+    writer = threading.Thread(target=feed)
+    writer.start()
+    try:
+        began = time.monotonic()
+        feed_streams.land_feed(spark, "", out, src, None, 3)
+        assert time.monotonic() - began < 40 and writer.is_alive()
+    finally:
+        stop.set()
+        writer.join()
+    first = feed_streams.S.landed_messages(spark, f"{out}/landing").count()
+    feed_streams.land_feed(spark, "", out, src)
+    landed = feed_streams.S.landed_messages(spark, f"{out}/landing")
+    assert 0 < first <= landed.count() == spark.read.parquet(src).count() == landed.select("msg_id").distinct().count()
