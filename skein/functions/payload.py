@@ -13,23 +13,25 @@ from pyspark.sql import functions as F
 
 
 def parse_json(payload: Column | str) -> Column:
-    """A VARIANT array around the JSON text, null when the text is null or not valid JSON.
+    """A VARIANT array of the JSON text's value and a mark, null when the text is null or not valid JSON.
 
-    The parser stops after the first value. Inside brackets, anything behind it is an error or a
-    second element, so a text is exactly one value if the array has just one. A text that closes the
-    bracket itself would end the array early; it is no value inside braces then."""
+    The parser stops after the first value, so a text that closes the array itself would hide what follows. The mark,
+    a hash of the text, is then missing; see :func:`is_one_value`."""
     c = F.col(payload) if isinstance(payload, str) else payload
-    braced = F.try_parse_json(F.concat(F.lit('{"value":'), c, F.lit("}")))
-    return F.when(~F.contains(c, F.lit("]")) | braced.isNotNull(), F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))))
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), F.xxhash64(c).cast("string"), F.lit("]")))
+
+
+def is_one_value(payload: Column, parsed: Column) -> Column:
+    """Whether the text is exactly one JSON value: its array then has the mark in second place."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "long") == F.xxhash64(payload), F.lit(False))
 
 
 def invalid_reason(payload: Column, parsed: Column) -> Column:
     """Why a payload is unusable, or null when it is a JSON document with a string ``text``."""
-    element = lambda i: F.try_variant_get(parsed, f"$[{i}]", "variant")
     text_kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0].text", "variant"))
     return (
         F.when(payload.isNull(), F.lit("null_payload"))
-        .when(element(0).isNull() | element(1).isNotNull(), F.lit("invalid_json"))
+        .when(~is_one_value(payload, parsed), F.lit("invalid_json"))
         .when(F.coalesce(text_kind, F.lit("")) != F.lit("STRING"), F.lit("text_not_a_string"))
     )
 

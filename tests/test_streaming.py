@@ -131,9 +131,9 @@ def test_stream_job_resumes_without_double_counting(spark, small_dir, tmp_path):
 
 
 def test_payload_with_text_behind_a_closing_bracket_is_set_apart(spark):
-    payloads = ['{"text":"spark","lang":"en"}] junk', '{"text":"a [list] of }] marks"}', '{"text":"x","n":[{"a":[1]}]}', '{"text":"x"}}', '{"text":"x"}]']
+    payloads = ['{"text":"spark","lang":"en"}] junk', '{"text":"a [list] of }] marks"}', '{"text":"x","n":[{"a":[1]}]}', '{"text":"x"}}', '{"text":"x"}]', '{"text":"x"},1] junk', ""]
     decoded = MSG.decode(spark.createDataFrame([(p,) for p in payloads], "payload string"))
-    assert [r["reason"] for r in decoded.collect()] == ["invalid_json", None, None, "invalid_json", "invalid_json"]
+    assert [r["reason"] for r in decoded.collect()] == ["invalid_json", None, None, "invalid_json", "invalid_json", "invalid_json", "invalid_json"]
 
 
 @pytest.mark.parametrize("order", [[3, 2, 1, 0], [2, 0, 3, 1]])
