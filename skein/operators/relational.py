@@ -18,12 +18,13 @@ def filter_keys(df: DataFrame, column: str, keys: Sequence | DataFrame) -> DataF
     return df.where(F.col(column).isin(list(keys)))
 
 
-def align_series(frames: Sequence[DataFrame], on: str = "time", fill: int = 0) -> DataFrame:
-    """Full outer join of single-value series on ``on``; missing values become ``fill``.
-
-    Each frame holds ``on`` plus one value column. This is the general form of the keyword pivot;
-    for many series from one long table, ``pivot`` in one aggregation is cheaper than N joins.
-    """
-    values = [c for f in frames for c in f.columns if c != on]
-    joined = reduce(lambda a, b: a.join(b, on, "full_outer"), frames)
-    return joined.select(on, *[F.coalesce(F.col(v), F.lit(fill)).alias(v) for v in values])
+def align_series(frames: Sequence[DataFrame], on: str | Sequence[str] = "time", fill: int = 0) -> DataFrame:
+    """Any number of series side by side: one row for each key that a series has, missing values are ``fill``.
+
+    Each frame holds the columns ``on``, which are unique in it, plus value columns of its own. All series move in
+    one shuffle, and their order changes nothing."""
+    keys = [on] if isinstance(on, str) else list(on)
+    values = {c: f.schema[c].dataType for f in frames for c in f.columns if c not in keys}
+    rows = [f.select(*keys, *[(F.col(v) if v in f.columns else F.lit(None)).cast(t).alias(v) for v, t in values.items()]) for f in frames]
+    together = reduce(DataFrame.union, rows).groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
+    return together.select(*keys, *[F.coalesce(F.col(v), F.lit(fill)).alias(v) for v in values])

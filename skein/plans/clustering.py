@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import clustering as K
 from skein.session import run_dir, table
+from skein.sources.readers import read_numbered_lines, read_vectors
 from skein.sources.writers import write_table
 
 DIMS = 58
@@ -118,6 +119,33 @@ def kmeans_seeding_comparison(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/costs")
 
 
+def cluster_files(spark: SparkSession, points_path: str, seed_paths: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """Cluster the point lines of text files from the seeds of every file in ``seed_paths``, named by its key.
+
+    Returns ``line`` and a column for each name: the line's place among all point lines and its cluster after 20
+    squared-Euclidean updates. A seed's line number is its cluster's id. Invalid point lines go to
+    ``rejected_points`` with their number and a reason, the final centroids to ``centroids``."""
+    out = out_dir or run_dir(spark, "cluster_files")
+    lines = read_numbered_lines(spark, points_path).withColumnRenamed("line", "number")
+    valid, rejected = K.parse_points(lines, "number", "text", DIMS)
+    write_table(rejected, f"{out}/rejected_points")
+    write_table(valid, f"{out}/points")
+    points = _spread(spark.read.parquet(f"{out}/points")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        seeds = {name: K.collect_seeds(read_vectors(spark, path, DIMS)) for name, path in seed_paths.items()}
+        results = K.kmeans_runs(points, {name: (s, 2) for name, s in seeds.items()}, iterations=20)
+        centroids = [(name, c, v) for name, result in results.items() for c, v in result.centroids]
+        write_table(spark.createDataFrame(centroids, "seeds STRING, cluster INT, centroid ARRAY<DOUBLE>"), f"{out}/centroids")
+        clusters = points
+        for name, result in results.items():
+            assigned = K.assign_clusters(clusters, result.centroids, 2, keep_features=True)
+            clusters = assigned.withColumnRenamed("cluster", name).drop("distance")
+        write_table(clusters.drop("features").withColumnRenamed("number", "line"), f"{out}/clusters")
+    finally:
+        points.unpersist()
+    return spark.read.parquet(f"{out}/clusters").select("line", *seed_paths)
+
+
 def cluster_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """First two principal-component coordinates of every valid point (centred on the mean) with
     its final c1, norm-2 cluster. The 58 x 58 covariance and its eigenvectors are model-sized."""

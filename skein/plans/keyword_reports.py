@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.functions.text import REPORT_KEYWORDS
 from skein.operators import reports as R
+from skein.operators.relational import align_series
+from skein.plans.feed import ARRIVAL_KEYWORD_COUNTS_SQL, arrival_keyword_counts
+from skein.plans.feed_streams import WINDOWED_KEYWORD_COUNTS_SQL, windowed_keyword_counts
 from skein.session import run_dir, table
-from skein.sources.writers import create_if_absent, write_json, write_table
+from skein.sources.writers import create_if_absent, create_stored_view_if_absent, write_json, write_table
 
 KEYWORDS = list(REPORT_KEYWORDS)
 
@@ -35,6 +40,21 @@ def keyword_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.keyword_series(_loaded(spark, data_dir), KEYWORDS)
 
 
+def keyword_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the keyword counts by event time, by arrival and as staged differ: ``word, time, by_event, by_arrival, staged``.
+
+    Each series is a stored view of its own for this folder of tables, made only if it does not exist; drop the view to
+    have it counted anew."""
+    series = {"by_event": windowed_keyword_counts, "by_arrival": arrival_keyword_counts, "staged": keyword_series}
+    out, folder = run_dir(spark, "keyword_count_reconciliation"), hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    frames = []
+    for name, job in series.items():
+        view = f"keyword_counts_{name}_{folder}"
+        create_stored_view_if_absent(spark, view, lambda job=job: job(spark, data_dir).select("word", "time", "count"), f"{out}/{name}")
+        frames.append(spark.table(view).withColumnRenamed("count", name))
+    return align_series(frames, ["word", "time"])
+
+
 def keyword_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the staged counts, then create the wide report table unless it already exists."""
     out = out_dir or run_dir(spark, "keyword_pivot")
@@ -113,6 +133,13 @@ SELECT word, time, sum(count)::BIGINT AS count FROM ({STAGED_COUNTS_LOAD_SQL})
 WHERE word IN ('data', 'ai', 'good', 'movie', 'spark') GROUP BY word, time
 """
 
+KEYWORD_COUNT_RECONCILIATION_SQL = f"""
+SELECT word, time, max(by_event) AS by_event, max(by_arrival) AS by_arrival, max(staged) AS staged FROM (
+  SELECT word, time, count AS by_event, 0 AS by_arrival, 0 AS staged FROM ({WINDOWED_KEYWORD_COUNTS_SQL})
+  UNION ALL SELECT word, time, 0, count, 0 FROM ({ARRIVAL_KEYWORD_COUNTS_SQL})
+  UNION ALL SELECT word, time, 0, 0, count FROM ({KEYWORD_SERIES_SQL})) GROUP BY word, time
+"""
+
 KEYWORD_PIVOT_SQL = f"""
 SELECT time,
   coalesce(sum(count) FILTER (WHERE word = 'data'), 0)::BIGINT AS data,

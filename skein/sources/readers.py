@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.functions.vectors import parse_vector
@@ -13,16 +13,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "text")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line, text``: every text line with its 0-based place among all lines, files taken by name.
+
+    Files are read in splits of any size. Lines are counted per split, and a running total over the splits, one
+    row for each, gives the number of a split's first line. How files are cut up changes nothing."""
+    lines = spark.read.text(path).select(
+        F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"),
+    )
+    splits = lines.groupBy("file", "start").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    before = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")
+    numbered = lines.join(splits.select("file", "start", shift.alias("shift")), ["file", "start"])
+    return numbered.select((F.col("place") + F.col("shift")).alias("line"), "text")
+
+
 def read_vectors(spark: SparkSession, path: str, dims: int | None = None) -> DataFrame:
-    """Lines of space- or tab-separated numbers as ``position, features``; invalid lines are dropped.
-
-    ``position`` is the 0-based line number. A file is read whole so positions are exact, which
-    suits small seed files; large point files belong in a table with an id column.
-    """
-    whole = spark.read.text(path, wholetext=True)
-    lines = whole.select(F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("position", "line"))
-    values, reason = parse_vector("line", dims)
-    return lines.where(reason.isNull()).select(F.col("position").cast("int"), values.alias("features"))
+    """Lines of space- or tab-separated numbers as ``position, features``; ``position`` is the 0-based
+    line number. Invalid lines keep their number but are dropped."""
+    values, reason = parse_vector("text", dims)
+    return read_numbered_lines(spark, path).where(reason.isNull()).select(F.col("line").alias("position"), values.alias("features"))
 
 
 def read_csv(spark: SparkSession, path: str, names: list[str], schema: str | None = None) -> DataFrame:

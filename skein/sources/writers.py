@@ -5,6 +5,8 @@ Every write is a distributed write of part files; nothing is gathered on the dri
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,18 @@ def create_view_if_absent(spark: SparkSession, name: str, df: DataFrame) -> bool
     return True
 
 
+def create_stored_view_if_absent(spark: SparkSession, name: str, make: Callable[[], DataFrame], path: str) -> bool:
+    """Store what ``make`` returns at ``path`` and name it as a view in Spark's catalog, unless the name exists.
+
+    Other sessions on the same catalog see the view, and it outlives this one if the catalog does. Returns True
+    when this call created it; ``make`` is not called otherwise."""
+    if spark.catalog.tableExists(name):
+        return False
+    write_table(make(), path)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT * FROM parquet.`{path}`")
+    return True
+
+
 def load_json_table(spark: SparkSession, staged: str, target: str, schema: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``target`` with the JSON lines staged under ``staged``.
 
