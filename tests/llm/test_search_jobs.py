@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -46,6 +47,13 @@ def test_archive_gives_back_every_page(spark, tmp_path):
     record = next(bytes(r.record) for r in rows if r.page_id == 7)
     assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and record.endswith(b"\r\n\r\n" + b"z" * 200 + b"\r\n\r\n")
     assert spark.read.parquet(str(tmp_path / "a/payloads")).count() == 4
+    needed = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length", "WARC-Target-URI"}
+    for r in rows:
+        version, *lines = bytes(r.record).split(b"\r\n\r\n")[0].decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and needed <= fields.keys() and all(fields.values())
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        assert ("WARC-Profile" in fields) == ("WARC-Refers-To" in fields) == (r.record_type == "revisit")
     archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "b"))
     assert archive.read_archive(spark, str(tmp_path / "b")).count() == 0
 
