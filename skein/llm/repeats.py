@@ -19,13 +19,14 @@ windows with a repeated one is judged against one copy of that, its witness, whi
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.llm.batches import by_size, restore, set_aside
 from skein.session import RoundTables, table
 
 #: Windows in a range of each pass after the first.
@@ -129,19 +130,19 @@ def _candidates(docs: DataFrame, size: int, length: int) -> DataFrame:
     return docs.select(*columns).mapInArrow(scan, f"doc_id long, check long, {_RANGE}, shared long, spanned long")
 
 
-def _repeated(ranges: DataFrame, digit: str) -> DataFrame:
-    """The values of ``digit`` that occur more than once, or in a witness, which has copies."""
-    counts = ranges.groupBy(digit).agg(F.count("*").alias("n"), F.max("known").alias("known"))
-    return counts.where("n > 1 OR known").select(digit)
+def _repeated(ranges: DataFrame, *digits: str) -> DataFrame:
+    """The values of the digits that occur more than once, or in a witness, which has copies."""
+    counts = ranges.groupBy(*digits).agg(F.count("*").alias("n"), F.max("known").alias("known"))
+    return counts.where("n > 1 OR known").select(*digits)
 
 
-def _unsettled(judged: DataFrame) -> DataFrame:
+def _unsettled(judged: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The ranges to look at again: those that are not repeated as a whole, and a witness for each
     different text that is and that has an anchor in common with them."""
     rest = judged.where("NOT again")
-    rivals = judged.where("again").join(rest.select("shared").distinct(), "shared", "left_semi")
+    rivals = judged.where("again").join(cut(rest.select("shared").distinct()), "shared", "left_semi")
     place = F.min(F.struct("doc_id", "check", "anchor", "first", "last")).alias("place")
-    witnesses = rivals.groupBy("spanned").agg(place).select("place.*", F.lit(True).alias("known"))
+    witnesses = rivals.groupBy("shared", "spanned").agg(place).select("place.*", F.lit(True).alias("known"))
     return rest.select("doc_id", "check", "anchor", "first", "last", F.lit(False).alias("known")).union(witnesses)
 
 
@@ -162,56 +163,57 @@ def _removed(text: bytes, done: list[dict], whole_letters: bool) -> list[list[in
     return runs
 
 
-def _settle(docs: DataFrame, with_text: bool) -> DataFrame:
-    """Work out the result of every row without open ranges; its text is cut, or dropped."""
+def _settle(docs: DataFrame, whole_letters: bool) -> DataFrame:
+    """Work out the result of every row without open ranges, and cut its text."""
     names = docs.columns
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             columns = {c: batch.column(c).to_pylist() for c in ("text", "done", *_STATE)}
             for i, open_ in enumerate(columns["open"]):
                 if open_:
                     continue
                 text = (columns["text"][i] or "").encode()
-                runs = _removed(text, columns["done"][i], with_text)
+                runs = _removed(text, columns["done"][i], whole_letters)
                 cuts = [0, *(at for run in runs for at in run), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
                 columns["n_bytes"][i], columns["n_removed"][i] = len(text), len(text) - len(kept)
                 columns["n_spans"][i], columns["kept_sha256"][i] = len(runs), hashlib.sha256(kept).hexdigest()
-                columns["text"][i] = kept.decode() if with_text else None
+                columns["text"][i] = kept.decode(errors="ignore")
             arrays = [pa.array(columns[c], batch.schema.field(c).type) if c in columns else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return docs.mapInArrow(settle, docs.schema)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, whole_letters: bool = True) -> DataFrame:
     """``docs`` without the bytes covered by any string of ``length`` bytes that starts anywhere else too,
     in the same or another row; what is repeated is judged on the input, so every copy goes.
 
     Adds ``n_bytes`` (before), ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256``; own
-    columns of these names are replaced. ``text`` is what remains, whole characters only, or null if not
-    ``with_text``; then bytes are removed exactly and the digest is theirs.
+    columns of these names are replaced, all others stay. With ``whole_letters`` no character is cut. Else bytes are
+    removed exactly and the digest is theirs; ``text`` then leaves out letters of which only a part remains.
 
-    A null or short text keeps all it has. Rows equal in id and text are copies of each other, so a long
-    one loses everything. Ids may be null or repeat; an empty table gives no rows.
+    A null text counts as empty; an empty or short one keeps all it has. Rows equal in id and text are copies of each
+    other, so a long one loses everything. Ids may be null or repeat; an empty table gives no rows.
     """
     passes = (0, *PASSES)
-    scratch, rounds = (RoundTables(docs.sparkSession, "repeats", keep=k) for k in (2, len(passes)))
-    columns = [c for c in docs.columns if c not in (*_STATE, "check")]
+    scratch, rounds = (RoundTables(docs.sparkSession, "repeats", keep=k) for k in (3, len(passes)))
     empty = {c: F.lit(None).cast(kind) for c, kind in _STATE.items()}
-    left = docs.select(*columns, F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("check")).withColumns(empty)
+    left = set_aside(docs, "doc_id", "text").withColumn("check", F.xxhash64(F.coalesce("text", F.lit("")))).withColumns(empty)
     settled = []
     for size in passes:
-        ranges = _candidates(left, size, length)
-        shared = scratch.cut(ranges.join(_repeated(ranges, "shared"), "shared", "left_semi"))
-        spanned = _repeated(shared, "spanned").withColumn("again", F.lit(True))
-        judged = scratch.cut(shared.join(spanned, "spanned", "left").withColumn("again", F.col("again").isNotNull()))
+        # Keys are written before they are joined, so that Spark can split the rows of a frequent one.
+        ranges = scratch.cut(_candidates(left, size, length))
+        shared = scratch.cut(ranges.join(scratch.cut(_repeated(ranges, "shared")), "shared", "left_semi"))
+        spanned = scratch.cut(_repeated(shared, "shared", "spanned").withColumn("again", F.lit(True)))
+        judged = shared.join(spanned, ["shared", "spanned"], "left").withColumn("again", F.col("again").isNotNull())
+        judged = scratch.cut(judged)
         done = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))
         found = judged.where("again AND NOT known").select("doc_id", "check", done.alias("done"), F.lit(None).alias("open"))
         if size != 1:
             open_ = F.struct("anchor", "first", "last", "known")
-            found = found.union(_unsettled(judged).select("doc_id", "check", F.lit(None), open_))
+            found = found.union(_unsettled(judged, scratch.cut).select("doc_id", "check", F.lit(None), open_))
         found = found.groupBy("doc_id", "check").agg(F.collect_list("done").alias("new"), F.collect_list("open").alias("rest"))
         same = left["doc_id"].eqNullSafe(found["doc_id"]) & (left["check"] == found["check"])
         some = lambda c, kind: F.coalesce(c, F.array()).cast(_STATE[kind])
@@ -219,16 +221,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, with_text: bool = True) -
             *[left[c] for c in left.columns if c not in ("done", "open")],
             F.concat(some("done", "done"), some("new", "done")).alias("done"), some("rest", "open").alias("open"),
         )
-        after = rounds.cut(_settle(joined, with_text))
+        after = rounds.cut(_settle(joined, whole_letters))
         settled.append(after.where(F.size("open") == 0))
         left = after.where(F.size("open") > 0)
     out = settled[0]
     for more in settled[1:]:
         out = out.unionByName(more)
-    return out.drop("check", "done", "open")
+    return restore(out, docs.columns, ("doc_id", "text"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     docs = table(spark, data_dir, "documents", ["doc_id", "text"])
-    return remove_repeats(docs, with_text=False).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    kept = remove_repeats(docs, whole_letters=False)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", (F.col("n_bytes") - F.col("n_removed")).alias("n_kept"), "text")

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -44,7 +45,7 @@ def test_links_connect_what_brute_force_connects(spark, shard_size):
     found = simhash.links(spark.createDataFrame([(f,) for f in signed], "fp long"), 3, shard_size).collect()
     at = {f: i for i, f in enumerate(signed)}
     edges = {(at[r.src], at[r.dst]) for r in found}
-    assert all((fps[i] ^ fps[j]).bit_count() <= 64 for i, j in edges)
+    assert all(want[i] == want[j] for i, j in edges)
     assert _components(len(fps), lambda i, j: (i, j) in edges or (j, i) in edges) == want
 
 
@@ -80,7 +81,7 @@ def test_repeats_equal_brute_force(spark, length):
     rows += rows[5:8]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    got = repeats.remove_repeats(docs, length, with_text=False).select(columns).collect()
+    got = repeats.remove_repeats(docs, length, whole_letters=False).select(columns).collect()
     want = [(r[0], *w) for r, w in zip(rows, _without_repeats([t for _, t in rows], length))]
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
@@ -94,6 +95,22 @@ def test_cut_text_keeps_whole_letters_and_other_columns(spark, odd):
     assert repeats.remove_repeats(odd.limit(0)).count() == 0
 
 
+def test_rows_without_ids_that_share_a_checksum_keep_their_own_text(spark):
+    passage, shared = "".join(random.Random(1).choices("abcdefgh ", k=600)), "x"
+    texts = {}
+    while True:  # two different texts with the same CRC-32; only one holds the passage
+        shared = hashlib.sha256(shared.encode()).hexdigest()
+        own = [f"{passage} {shared}", f"{shared} {passage[::-1]}"]
+        for i, text in enumerate(own):
+            texts.setdefault(zlib.crc32(text.encode()), {})[i] = text
+        pair = texts[zlib.crc32(own[0].encode())], texts[zlib.crc32(own[1].encode())]
+        if found := next((p for p in pair if len(p) == 2), None):
+            break
+    docs = spark.createDataFrame([(None, found[0]), (None, found[1]), (1, f"start {passage} end")], "doc_id long, text string")
+    removed = {r.text: r.n_removed for r in repeats.remove_repeats(docs, 400).collect()}
+    assert removed[found[1]] == 0 and sorted(removed.values())[1:] == [601, 601]
+
+
 @pytest.mark.parametrize("tile", [4096, 40])
 def test_embedding_groups_equal_brute_force(spark, tile):
     rng = np.random.default_rng(2)
