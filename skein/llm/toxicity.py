@@ -243,7 +243,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
     share = F.when(F.col("toxic"), F.lit(training_docs / max(1, n.get(True, 0)))).otherwise(F.lit(training_docs / max(1, n.get(False, 0))))
     marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
-    lexicon = learn(docs.join(marks, "doc_id").select("text", "toxic"))
+    # About twice ``training_docs`` ids at most, whatever the size of the corpus.
+    lexicon = learn(docs.join(F.broadcast(marks), "doc_id").select("text", "toxic"))
     names = ["doc_id", "held_out", "score", "predicted", "n_found", "n_words"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
