@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.llm.batches import by_size
 from skein.session import RoundTables, table
 
 #: Words of a template window.
@@ -266,7 +267,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_C
                 _INDEXES[shared.value[0]] = Index(shared.value[1])
             index, items = _INDEXES[shared.value[0]], shared.value[1]
             k = names.index("leaks")
-            for batch in batches:
+            for batch in by_size(batches, at, 8 << 20):
                 leaks = index.leaks([text or "" for text in batch.column(at).to_pylist()])
                 found = [
                     before + [{"item_id": items[i][0], "windows": n} for i, n in new]

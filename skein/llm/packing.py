@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.llm.batches import by_size
 from skein.llm.tokens import word_ids
 from skein.session import table
 
@@ -46,7 +47,7 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = 4096, end_id: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = word_ids(tokenizer_path)
-        for batch in batches:
+        for batch in by_size(batches, 1):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = memoryview(ids_of.text(text.as_py() or "") + end)

@@ -8,7 +8,7 @@ import re
 from tokenizers import Tokenizer
 
 #: Words whose ids a task keeps at a time; at about 200 bytes each this bounds the memory used.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 300_000
 
 # Printable ASCII and the Latin letters that normalisation leaves as they are.
 _PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0148\u014a-\u017e]+")
