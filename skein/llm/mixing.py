@@ -1,10 +1,12 @@
-"""Probability of texts under a bit-level context-mixing model.
+"""Probability of texts under a context-mixing model of their words.
 
-A text's bytes are written in a Huffman code, and each bit is predicted from the bytes before it. One
-predictor for every context length, and one for the word so far, looks up how often that bit was 1 after
-the same hashed context in the training documents. A logistic mixer adds their opinions with weights
-gated by the place in the code and by how many contexts were seen before; an adaptive table then corrects what the mixer says by how often it was right. Weights and table
-go on learning within each document, from its past alone, so the bits form a proper probability.
+A word is written in bits by a Huffman code, and each bit is predicted from what stands before the word. Every
+predictor looks up how often the bit was 1 after the same hashed context in the training documents. A logistic
+mixer adds the predictors' log odds with weights gated by how much is known of the contexts, and an adaptive
+table corrects the result by how often it was right. Weights and table learn online from all training documents.
+
+The counts grow with the corpus. They are sharded by the word before, so that a shard has all that is known of its
+contexts: every word of every document travels to the shard of its context and is predicted there.
 """
 
 from __future__ import annotations
@@ -16,176 +18,207 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm.repeats import Fingerprints
-from skein.session import RoundTables, shuffle_partitions, table
+from skein.llm.batches import by_size
+from skein.session import RoundTables, table
 
-#: Context lengths in bytes, and the binary logarithm of the slots for the contexts of one length.
-ORDERS, SLOT_BITS = (1, 2, 3, 4, 6), 20
-_PREDICTORS = len(ORDERS) + 1
-#: The mixer starts from what it learns on about so many training documents, which are not counted.
-MIXER_DOCS = 300
-#: Tokens that make up at least this part of the training tokens are looked up in memory: so many at most.
+#: Tokens that make up at least this part of the training tokens have a code of their own: so many at most.
 FREQUENT = 100_000
+#: All others share so many codes by their hash, and are told apart by their counts.
+RARE_CODES = 4096
+#: The most frequent tokens, whose latest occurrences before a word show its language and style.
+COMMON = 63
+#: Tokens in a shard, and the binary logarithm of its slots for the contexts of one kind.
+SHARD_TOKENS, SLOT_BITS = 400_000, 21
 
-_PAD = b"\n" * max(ORDERS)
-_BLOCK, _RATE, _CHUNK = 4096, 0.003, 1 << 14
-_LEVELS = 64
+_CONTEXTS, _GATES, _LEVELS = 3, 16, 64
+_CHUNK, _BLOCK, _RATE = 1 << 15, 1 << 14, 0.2
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Code:
-    """A Huffman code for bytes: the inner nodes and bits on the way to each."""
+    """A Huffman code: the inner nodes and bits on the way to each symbol."""
 
-    def __init__(self, counts: np.ndarray):
-        heap = [(int(c) + 1, b, (b,)) for b, c in enumerate(counts)]
-        paths: dict[int, list[tuple[int, int]]] = {b: [] for b in range(256)}
+    def __init__(self, weights: list[float]):
+        n = len(weights)
+        heap = [(w, i) for i, w in enumerate(weights)]
         heapq.heapify(heap)
-        for node in range(255):
-            low, high = heapq.heappop(heap), heapq.heappop(heap)
-            for bit, (_, _, members) in enumerate((low, high)):
-                for b in members:
-                    paths[b].append((node, bit))
-            heapq.heappush(heap, (low[0] + high[0], 256 + node, low[2] + high[2]))
-        self.size = np.array([len(paths[b]) for b in range(256)])
+        parent, side = np.zeros(2 * n, np.int64), np.zeros(2 * n, np.uint8)
+        for node in range(n, 2 * n - 1):
+            (a, low), (b, high) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[low] = parent[high] = node
+            side[high] = 1
+            heapq.heappush(heap, (a + b, node))
+        symbol, at, steps = np.arange(n), np.arange(n), []
+        while len(symbol := symbol[(inner := at != 2 * n - 2)]):
+            at = at[inner]
+            steps.append((symbol, parent[at], side[at]))
+            at = parent[at]
+        symbol, nodes, bits = (np.concatenate(c) for c in zip(*steps)) if steps else (np.zeros(0, np.int64),) * 3
+        order = np.argsort(symbol, kind="stable")
+        self.size = np.bincount(symbol, minlength=n)
         self.start = np.cumsum(self.size) - self.size
-        flat = [step for b in range(256) for step in reversed(paths[b])]
-        self.nodes, self.bits = (np.array(c, np.uint32) for c in zip(*flat))
-
-    def steps(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(byte, node, bit)`` of every coded bit; ``byte`` is the position in ``data``."""
-        n = self.size[data]
-        at = np.repeat(self.start[data] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.repeat(np.arange(len(data)), n), self.nodes[at], self.bits[at]
-
-
-def _slots(data: np.ndarray, byte: np.ndarray, node: np.ndarray) -> Iterator[np.ndarray]:
-    """For each predictor the slot of every coded bit. ``data`` has padding before its text."""
-    text = data[len(_PAD) :].astype(np.uint32)
-    context, step = np.zeros(len(text), np.uint32), node * np.uint32(0x9E3779B1)
-    slots = lambda context: ((context[byte] ^ step) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - SLOT_BITS)
-    at = np.arange(len(_PAD), len(data))
-    word = np.maximum.accumulate(np.where(data[len(_PAD) - 1 : -1] <= 32, at, len(_PAD)))
-    yield slots((Fingerprints(data.tobytes()).of(word, at) >> np.uint64(32)).astype(np.uint32))
-    for k in range(1, max(ORDERS) + 1):
-        context = (context + data[len(_PAD) - k : len(data) - k] + np.uint32(1)) * np.uint32(0x85EBCA6B)
-        context ^= context >> np.uint32(15)
-        if k in ORDERS:
-            yield slots(context)
+        self.nodes, self.bits = nodes[order].astype(np.uint64), bits[order].astype(bool)
+
+    def steps(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(place, node, bit)`` of every coded bit; ``place`` is the symbol's in ``symbols``."""
+        n = self.size[symbols]
+        at = np.repeat(self.start[symbols] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.repeat(np.arange(len(symbols)), n), self.nodes[at], self.bits[at]
+
+
+class Vocabulary:
+    """Numbers, codes and shares of tokens, which are named by their 64-bit hash.
+
+    Frequent tokens are numbered by falling count, then come the codes that rare ones share, and a mark for the place
+    before a text."""
+
+    def __init__(self, frequent: dict[int, int], rare: dict[int, tuple[int, int]], tokens: int):
+        ranked = sorted(frequent, key=lambda k: (-frequent[k], k))
+        self.size, self.counts = len(ranked), np.array([frequent[k] for k in ranked], np.int64)
+        order = np.argsort(np.array(ranked, np.int64))
+        self.keys, self.numbers = np.array(ranked, np.int64)[order], order
+        total = np.full(RARE_CODES, 0.5)
+        for code, (n, types) in rare.items():
+            total[code] += n + 0.5 * types
+        self.rare_logs = np.log10(total)
+        self.code, self.start = Code([*self.counts.tolist(), *total.tolist()]), self.size + RARE_CODES
+        self.shares = np.concatenate([self.counts, total, [self.counts.max(initial=0)]]) / max(1, tokens)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The numbers of ``keys``; those from ``size`` on are shared by rare tokens."""
+        rare = self.size + (keys.view(np.uint64) >> np.uint64(52)).astype(np.int64)
+        if not self.size:
+            return rare
+        at = np.minimum(np.searchsorted(self.keys, keys), self.size - 1)
+        return np.where(self.keys[at] == keys, self.numbers[at], rare)
 
 
-class Mixer:
-    """Gated weights and the correction table, with the predictors' log odds."""
+def _tokens(text: str | None) -> list[bytes]:
+    return (text or "").encode().lower().split()
 
-    def __init__(self, code: Code, odds: np.ndarray):
-        self.code, self.odds = code, odds
-        self.weights = np.full((_PREDICTORS, 255 * (_PREDICTORS + 1)), 0.3, np.float32)
-        self.seen = np.full(_LEVELS, 50.0)
-        self.ones = self.seen / (1 + np.exp(-(np.arange(_LEVELS) + 0.5 - _LEVELS / 2) / 4))
-
-    def bits(self, text: bytes, learn: bool = False) -> float:
-        """Bits that ``text`` takes; what is learnt on the way is forgotten unless ``learn``."""
-        weights, seen, ones = (self.weights, self.seen, self.ones) if learn else (self.weights.copy(), self.seen.copy(), self.ones.copy())
-        data, total = np.frombuffer(_PAD + text + b"\n", np.uint8), 0.0
-        for low in range(len(_PAD), len(data), _BLOCK * 64):  # a bounded part of a very long text at a time
-            part = data[low - len(_PAD) : low + _BLOCK * 64]
-            byte, node, bit = self.code.steps(part[len(_PAD) :])
-            opinions = np.stack([o.take(s, mode="clip") for o, s in zip(self.odds, _slots(part, byte, node))])
-            gates = node.astype(np.int64) * (_PREDICTORS + 1)
-            for x in opinions:
-                gates += x != 0
-            signs = bit.astype(np.float32)
-            for at in range(0, len(bit), _BLOCK):
-                block = slice(at, at + _BLOCK)
-                x, one, gate = opinions[:, block], signs[block], gates[block]
-                mixed = weights[0].take(gate, mode="clip") * x[0]
-                for k in range(1, _PREDICTORS):
-                    mixed += weights[k].take(gate, mode="clip") * x[k]
-                np.clip(mixed, -20, 20, out=mixed)
-                p = 1 / (1 + np.exp(-mixed))
-                level = np.clip(mixed * 4 + _LEVELS / 2, 0, _LEVELS - 1).astype(np.int64)
-                final = np.clip((p + (ones / seen).astype(np.float32).take(level, mode="clip")) / 2, 1e-5, 1 - 1e-5)
-                total -= float(np.log2(np.abs(1 - one - final)).sum(dtype=np.float64))
-                missed = (one - p) * np.float32(_RATE)
-                for k in range(_PREDICTORS):
-                    weights[k] += np.bincount(gate, missed * x[k], weights.shape[1])
-                seen += np.bincount(level, minlength=_LEVELS)
-                ones += np.bincount(level, one, _LEVELS)
-        return total
 
+def _mix(*parts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of several numbers."""
+    out = np.zeros(1, np.uint64)
+    for part in parts:
+        out = (out ^ part.astype(np.uint64)) * _ODD
+        out = out ^ (out >> np.uint64(29))
+    return out
 
-def _tokens(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()
 
+def _events(symbols: np.ndarray, starts: np.ndarray, salt: np.ndarray, words: Vocabulary, shards: int) -> tuple[np.ndarray, ...]:
+    """``(shard, one, two, common)`` of every token: its shard, the last word, the one before and the last two common
+    words, as numbers; ``starts`` is where each token's document begins.
 
-def _context_counts(docs: DataFrame, code: Code) -> np.ndarray:
-    """How often each slot's bit was 0 and 1 in all of ``docs``. Tasks send whole tables of fixed size,
-    which are added up chunk by chunk as they arrive."""
-    size = 1 << SLOT_BITS
+    The last word decides on the shard. A frequent one has several shards, by the word before that, and a frequent
+    pair several by ``salt``, so that no context fills a shard."""
+    place = np.arange(len(symbols))
+    before = lambda values, n, default: np.where(place - n >= starts, values[np.maximum(place - n, 0)], default)
+    one, two = before(symbols, 1, words.start), before(symbols, 2, words.start)
+    mark = np.where(symbols < COMMON, symbols + 1, 0)
+    latest = before(np.maximum.accumulate(np.where(mark > 0, place, -1)), 1, -1)
+    first = np.where(latest >= starts, mark[latest], 0)
+    second = np.where(latest >= starts, first[latest], 0)
+    share_one, share_two = words.shares[one], words.shares[two]
+    split = lambda value, share: value.astype(np.uint64) % np.ceil(share * shards + 1e-9).clip(1).astype(np.uint64)
+    shard = _mix(one, split(_mix(two), share_one), split(salt, np.minimum(share_one, share_two))) % np.uint64(shards)
+    return shard.astype(np.int64), one, two, first * 64 + second
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((_PREDICTORS, 2 * size), np.int64)
 
-        def add(texts: list[bytes]) -> None:
-            data = np.frombuffer(_PAD + b"".join(texts), np.uint8)
-            byte, node, bit = code.steps(data[len(_PAD) :])
-            for k, slot in enumerate(_slots(data, byte, node)):
-                counts[k] += np.bincount(slot.astype(np.int64) * 2 + bit, minlength=2 * size)
+def _pack(values: np.ndarray) -> bytes:
+    """Small numbers in few bytes: their bytes by place, compressed."""
+    planes = np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
 
-        held, n = [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                held.append(b" ".join(_tokens(text.as_py())) + _PAD)
-                n += len(held[-1])
-                if n > 1 << 20:
-                    add(held)
-                    held, n = [], 0
-        if held:
-            add(held)
-        chunks = counts.reshape(-1, _CHUNK)
-        for i in np.flatnonzero(chunks.any(axis=1)).tolist():
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([chunks[i].tobytes()])], names=["chunk", "counts"])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[i] = sums.get(i, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        for i, total in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([total.tobytes()])], names=["chunk", "counts"])
-
-    kind = "chunk int, counts binary"
-    parts = shuffle_partitions(docs.sparkSession)
-    sums = docs.select("text").mapInArrow(count, kind).repartition(parts, "chunk").mapInArrow(add_up, kind)
-    out = np.zeros((_PREDICTORS * 2 * size // _CHUNK, _CHUNK), np.float32)
-    for row in sums.toLocalIterator():
-        out[row["chunk"]] = np.frombuffer(row["counts"], np.int64)
-    return out.reshape(_PREDICTORS, size, 2)
-
-
-def _mixer_texts(training: DataFrame, mixer_docs: int) -> tuple[Column, list[str]]:
-    """About ``mixer_docs`` different texts with words, at most half of them, and the condition that chooses
-    their rows. Copies count once."""
-    words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-    place = F.xxhash64("text")
-    different = training.where(words).agg(F.approx_count_distinct(place, 0.02)).first()[0]
-    share = min(0.5, mixer_docs / max(1, different))
-    chosen = words & (F.pmod(place, F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
-    return chosen, [r["text"] for r in training.where(chosen).select("text").distinct().collect()]
-
-
-def fit(training: DataFrame, mixer_docs: int = MIXER_DOCS) -> Mixer:
-    """A mixer whose predictors have counted all texts of ``training`` but the few it learns to mix on."""
-    chosen, texts = _mixer_texts(training, mixer_docs)
-    texts = sorted(b" ".join(_tokens(text)) for text in texts)
-    code = Code(np.bincount(np.frombuffer(b"\n".join(texts), np.uint8), minlength=256))
-    counts = _context_counts(training.where(~chosen), code)
-    zeros, ones = counts[..., 0], counts[..., 1]
-    mixer = Mixer(code, np.log((ones + 0.4) / (zeros + 0.4)).astype(np.float32))
-    for text in texts:
-        mixer.bits(text, learn=True)
-    return mixer
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<i8").ravel()
+
+
+def _odds(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+    """Log odds of a 1 by the counts of each context."""
+    return np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1)))
+
+
+def _gate(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+    """The set of weights for bits, by how often the last word and the last two were seen."""
+    one, two = np.minimum(np.frexp(ones[-2:] + zeros[-2:])[1].clip(0), 3)
+    return one * 4 + two
+
+
+class Mixer:
+    """What one shard knows: the counts of its contexts, gated weights and the correction table."""
+
+    def __init__(self, code: Code):
+        self.code = code
+        # How often the bit was 0 and 1, side by side: pairs are fetched as one complex number.
+        self.counts = np.zeros((_CONTEXTS, 2 << SLOT_BITS), np.float32)
+        self.weights = np.full((_CONTEXTS, _GATES), 0.3, np.float32)
+        self.seen = np.full(_LEVELS, 50.0)
+        self.right = self.seen / (1 + np.exp(-(np.arange(_LEVELS) + 0.5 - _LEVELS / 2) / 4))
+
+    def _slots(self, symbols: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """``contexts`` holds a 32-bit hash of every context of each token."""
+        place, node, bit = self.code.steps(symbols)
+        step, shift = node.astype(np.uint32) * np.uint32(0x9E3779B1), np.uint32(32 - SLOT_BITS)
+        return place, bit, [((c[place] ^ step) * np.uint32(0xC2B2AE35) >> shift).astype(np.int64) for c in contexts]
+
+    def count(self, symbols: np.ndarray, contexts: np.ndarray, times: np.ndarray) -> None:
+        """Count the bits of tokens that occur so many ``times``."""
+        place, bit, slots = self._slots(symbols, contexts)
+        times = times[place].astype(np.float32)
+        for counts, slot in zip(self.counts, slots):
+            counts += np.bincount(slot * 2 + bit, times, 2 << SLOT_BITS)
+
+    def bits(self, symbols: np.ndarray, contexts: np.ndarray, training: np.ndarray) -> np.ndarray:
+        """Bits that each token takes. Those in ``training`` are predicted as if they had not been counted, and learnt
+        from afterwards."""
+        place, bit, slots = self._slots(symbols, contexts)
+        found = [c.view(np.complex64).take(s) for c, s in zip(self.counts, slots)]
+        own = training[place]
+        zeros = np.maximum(np.stack([f.real for f in found]) - (own & ~bit), np.float32(0))
+        ones = np.maximum(np.stack([f.imag for f in found]) - (own & bit), np.float32(0))
+        x, gate = _odds(ones, zeros), _gate(ones, zeros)
+        total = np.empty(len(bit), np.float32)
+        for at in range(0, len(bit), _BLOCK):
+            block = slice(at, at + _BLOCK)
+            total[block] = self._block(x[:, block], gate[block], bit[block], own[block])
+        return np.bincount(place, total, len(symbols))
+
+    def _block(self, x: np.ndarray, gate: np.ndarray, bit: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Bits that some coded bits take; what is ``own`` then corrects weights and table."""
+        mixed = np.clip((self.weights[:, gate] * x).sum(axis=0), -15, 15)
+        p = 1 / (1 + np.exp(-mixed))
+        level = np.clip(mixed * 4 + _LEVELS / 2, 0, _LEVELS - 1).astype(np.int64)
+        final = np.clip((p + (self.right / self.seen).astype(np.float32)[level]) / 2, np.float32(1e-6), np.float32(1 - 1e-6))
+        missed = (bit - p) * own
+        energy = np.bincount(gate, own * p * (1 - p) * (x * x).sum(axis=0), _GATES) + 10
+        for weights, opinion in zip(self.weights, x):
+            weights += _RATE * np.bincount(gate, missed * opinion, _GATES) / energy
+        self.seen += np.bincount(level, own, _LEVELS)
+        self.right += np.bincount(level, own & bit, _LEVELS)
+        return -np.log2(np.where(bit, final, 1 - final))
+
+
+def _shard_bits(code: Code, symbols: np.ndarray, one: np.ndarray, two: np.ndarray, common: np.ndarray, training: np.ndarray) -> np.ndarray:
+    """Bits that each token of a shard takes. Equal tokens in equal contexts are worked on once, in the order of a hash, so
+    that the order in which they come changes nothing."""
+    _, first, same = np.unique(_mix(symbols, one, two, common, training), return_index=True, return_inverse=True)
+    symbols, training, times = symbols[first], training[first] > 0, np.bincount(same)
+    kinds = (common[first],), (one[first],), (one[first], two[first])
+    contexts = np.stack([(_mix(np.full(1, i), *k) >> np.uint64(32)).astype(np.uint32) for i, k in enumerate(kinds)])
+    mixer, counted = Mixer(code), np.flatnonzero(training)
+    for at in range(0, len(counted), 4 * _CHUNK):
+        c = counted[at : at + 4 * _CHUNK]
+        mixer.count(symbols[c], contexts[:, c], times[c])
+    chunks = [slice(at, at + _CHUNK) for at in range(0, len(first), _CHUNK)]
+    run = lambda c: mixer.bits(symbols[c], contexts[:, c], training[c])
+    run(chunks[0])  # the weights start from what this teaches
+    return np.concatenate([run(c) for c in chunks])[same]
 
 
 def _token_counts(training: DataFrame) -> DataFrame:
@@ -193,7 +226,7 @@ def _token_counts(training: DataFrame) -> DataFrame:
     whose name is the hash of no bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, 0, 8 << 20):
             found: Counter = Counter()
             for text in batch.column(0):
                 found.update(_tokens(text.as_py()))
@@ -204,54 +237,112 @@ def _token_counts(training: DataFrame) -> DataFrame:
     return training.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def _keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Token hashes of all texts of a batch and the number of tokens in each."""
+    texts = [[*_tokens(t.as_py()), b""] for t in batch.column("text")]
+    n = np.array([len(t) for t in texts])
+    return np.fromiter((xxhash.xxh64_intdigest(w) for t in texts for w in t), np.uint64, int(n.sum())).view(np.int64), n
+
+
+def _model_bits(docs: DataFrame, words, shards: int) -> DataFrame:
+    """``row, bits`` of all ``docs`` (``row, held_out, text``); a row may come in parts, to be added up."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "text", 4 << 20):
+            keys, n = _keys(batch)
+            starts = np.repeat(np.cumsum(n) - n, n)
+            row = np.repeat(batch.column("row").to_numpy(), n)
+            symbols = words.value.find(keys)
+            shard, *contexts = _events(symbols, starts, _mix(row, np.arange(len(keys)) >> 12), words.value, shards)
+            training = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), n)
+            order = np.argsort(shard, kind="stable")
+            columns = [c[order] for c in (row, symbols, *contexts, training)]
+            used, first = np.unique(shard[order], return_index=True)
+            ends = [*first[1:].tolist(), len(order)]
+            parts = [[_pack(np.diff(columns[0][a:b], prepend=0)), *(_pack(c[a:b]) for c in columns[1:])] for a, b in zip(first.tolist(), ends)]
+            sizes = pa.array(np.diff(np.r_[first, len(order)]))
+            yield pa.RecordBatch.from_arrays([pa.array(used), sizes, pa.array(parts, pa.list_(pa.binary()))], names=["shard", "n", "parts"])
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, current = [], None
+        code = words.value.code
+
+        def finish() -> pa.RecordBatch:
+            rows, *columns = (np.concatenate(c) for c in zip(*held))
+            bits = _shard_bits(code, *columns)
+            found, at = np.unique(rows, return_inverse=True)
+            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(at, bits))], names=["row", "bits"])
+
+        for batch in batches:
+            for shard, n, parts in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and shard != current:
+                    yield finish()
+                    held = []
+                current = shard
+                steps, *columns = (_unpack(p, n) for p in parts)
+                held.append((np.cumsum(steps), *columns))
+        if held:
+            yield finish()
+
+    dealt = docs.select("row", "held_out", "text").mapInArrow(deal, "shard long, n long, parts array<binary>")
+    return dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(predict, "row long, bits double")
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` of every row.
 
     The model learns from documents whose id, as text, has a CRC-32 that leaves another rest than 1 by 5;
     those with rest 1 are held out. Texts are lower-cased (A-Z) and taken as words and one end; both scores
     are decimal logarithms of their probability. ``base_score`` is that of single tokens with half a count
-    added to each; ``score`` and ``bits_per_byte`` are the mixing model's.
+    added to each; ``score`` and ``bits_per_byte`` are the mixing model's. In both, words that the training
+    documents lack are told apart no further than by their counts and codes.
 
-    A null or empty text is an end. A null id is not held out. Equal rows get equal scores; further columns
-    are ignored; an empty table gives no rows.
+    A null or empty text is an end. A null id is not held out. Equal rows get equal scores up to rounding, and further
+    columns are ignored; an empty table gives no rows.
     """
-    rounds = RoundTables(docs.sparkSession, "text-scores", keep=3)
+    rounds = RoundTables(docs.sparkSession, "text-scores", keep=4)
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 1, F.lit(False))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
-    training = docs.where("NOT held_out")
-    counts = rounds.cut(_token_counts(training))
+    docs = rounds.cut(docs.withColumn("row", F.monotonically_increasing_id()))
+    counts = rounds.cut(_token_counts(docs.where("NOT held_out")))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
-    frequent = {r["token"]: r["n"] for r in counts.where(F.col("n") * FREQUENT >= totals["tokens"]).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast((fit(training), frequent))
-    names = ["doc_id", "held_out", "n_tokens", "known", "logs", "score", "bits_per_byte", "rare"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, frequent = shared.value
-        logs = {t: float(np.log10(n + 0.5)) for t, n in frequent.items()}
-        for batch in batches:
-            rows = []
-            for text in batch.column(2):
-                words = _tokens(text.as_py())
-                keys = np.fromiter(map(xxhash.xxh64_intdigest, [*words, b""]), np.uint64, len(words) + 1).view(np.int64).tolist()
-                known = [logs[k] for k in keys if k in logs]
-                line = b" ".join(words)
-                bits = mixer.bits(line)
-                rare = [k for k in keys if k not in logs]
-                rows.append((len(keys), len(known), sum(known), -bits * np.log10(2), bits / (len(line) + 1), rare))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * len(kinds), kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=names)
-
-    kind = "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, bits_per_byte double, rare array<long>"
-    scored = rounds.cut(docs.mapInArrow(score, kind).withColumn("row", F.monotonically_increasing_id()))
+    often = F.col("n") * FREQUENT >= totals["tokens"]
+    frequent = {r["token"]: r["n"] for r in counts.where(often).collect()}
+    by_code = counts.where(~often).groupBy(F.shiftrightunsigned("token", 52).alias("code")).agg(F.sum("n").alias("n"), F.count("*").alias("types"))
+    rare = {r["code"]: (r["n"], r["types"]) for r in by_code.collect()}
+    words = docs.sparkSession.sparkContext.broadcast(Vocabulary(frequent, rare, totals["tokens"]))
+    names = ["row", "doc_id", "held_out", "n_tokens", "known", "logs", "rare_logs", "n_bytes", "rare"]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = words.value
+        logs, rare_logs = np.log10(known.counts + 0.5), known.rare_logs
+        logs, rare_logs = np.r_[logs, 0 * rare_logs], np.r_[0 * logs, rare_logs]
+        for batch in by_size(batches, "text", 4 << 20):
+            keys, n = _keys(batch)
+            symbols, of = known.find(keys), np.repeat(np.arange(len(n)), n)
+            rare = symbols >= known.size
+            sums = [np.bincount(of, v, len(n)) for v in (~rare, logs[symbols], rare_logs[symbols])]
+            ends = np.r_[0, np.cumsum(np.bincount(of[rare], minlength=len(n)))].astype(np.int32)
+            size = [len(t.as_py() or "") + 1 for t in batch.column("text").cast(pa.binary())]
+            columns = [pa.array(n), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), pa.array(size, pa.int64())]
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rare]))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:3]), *columns, lists], names=names)
+
+    kind = "row long, doc_id long, held_out boolean, n_tokens long, known long, logs double, rare_logs double, n_bytes long, rare array<long>"
+    scored = rounds.cut(docs.mapInArrow(look_up, kind))
+    shards = int(scored.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]) // SHARD_TOKENS + 1
+    bits = _model_bits(docs, words, shards).groupBy("row").agg(F.sum("bits").alias("bits"))
     rare = scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs"))
     part = float(np.log10(totals["tokens"] + 0.5 * (totals["types"] + 1)))
     zero = F.lit(0)
-    return scored.drop("rare").join(rare, "row", "left").select(
+    more_logs = F.coalesce("more_logs", zero)
+    score = more_logs - F.col("rare_logs") - F.col("bits") * float(np.log10(2))
+    return scored.drop("rare").join(bits, "row").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", zero)).alias("n_known"),
         F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", zero) - F.col("n_tokens") * part).alias("base_score"), "score", "bits_per_byte",
+        (F.col("logs") + more_logs - F.col("n_tokens") * part).alias("base_score"), score.alias("score"),
+        (-score / float(np.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 

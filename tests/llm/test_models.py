@@ -86,19 +86,50 @@ def test_token_scores_equal_their_definition(spark, corpus, odd):
     assert mixing.score_texts(odd.limit(0)).count() == 0
 
 
-def test_mixer_learns_on_different_texts_with_words(spark):
-    texts = [f"text {i}" for i in range(400)]
-    docs = spark.createDataFrame([(t,) for t in texts * 5 + [None, "", " "] * 300], "text string")
-    _, chosen = mixing._mixer_texts(docs, 100)
-    assert 60 < len(chosen) < 140 and len(set(chosen)) == len(chosen) and set(chosen) <= set(texts)
+def test_bits_are_a_probability():
+    """After any context the probabilities of all symbols sum to one, whatever has been learnt."""
+    rng = np.random.default_rng(1)
+    code = mixing.Code(rng.integers(1, 100, 50).tolist())
+    symbols, contexts = rng.integers(0, 50, 3000), rng.integers(0, 20, (3, 3000)).astype(np.uint32)
+    mixer = mixing.Mixer(code)
+    mixer.count(symbols, contexts, np.ones(3000))
+    mixer.bits(symbols, contexts, np.ones(3000, bool))
+    for context in (3, 999):
+        bits = mixer.bits(np.arange(50), np.full((3, 50), context, np.uint32), np.zeros(50, bool))
+        assert (2**-bits).sum() == pytest.approx(1)
+
+
+def test_code_is_as_short_as_can_be():
+    code = mixing.Code([8, 4, 2, 1, 1])
+    assert code.size.tolist() == [1, 2, 3, 4, 4]
+    assert mixing.Code([1, 1]).size.tolist() == [1, 1]
+
+
+@pytest.mark.parametrize("shard_tokens", [400_000, 700])
+def test_model_beats_single_tokens_whatever_the_shards_and_partitions(spark, monkeypatch, shard_tokens):
+    """Texts in which every word announces the next; a third of them is one word over and over."""
+    monkeypatch.setattr(mixing, "SHARD_TOKENS", shard_tokens)
+    rng = random.Random(2)
+    chain = {i: [f"{rng.randrange(90)}" for _ in range(3)] for i in range(90)}
+    rows = []
+    for i in range(300):
+        words = ["5"]
+        while len(words) < 60:
+            words.append("5" if i % 3 == 0 else rng.choice(chain[int(words[-1])]))
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, other = ({r.doc_id: r for r in mixing.score_texts(d).collect()} for d in (docs.coalesce(1), docs.repartition(5)))
+    if shard_tokens > 1000:
+        assert all(one[i].score == pytest.approx(other[i].score) for i in one)
+    held_out = [r for r in one.values() if r.held_out]
+    assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
-def test_bits_are_a_probability():
-    """Over all texts of one letter the probabilities sum to less than one, and to more than zero."""
-    code = mixing.Code(np.arange(256))
-    odds = np.random.default_rng(1).normal(size=(len(mixing.ORDERS) + 1, 1 << mixing.SLOT_BITS)).astype(np.float32)
-    total = sum(2 ** -mixing.Mixer(code, odds).bits(bytes([b])) for b in range(256))
-    assert 0 < total < 1
+def test_no_context_fills_a_shard():
+    words = mixing.Vocabulary({1: 900, 2: 50, 3: 50}, {}, 1000)
+    symbols, starts = words.find(np.full(40_000, 1)), np.zeros(40_000, np.int64)
+    shard, *_ = mixing._events(symbols, starts, np.arange(40_000) >> 7, words, 20)
+    assert np.bincount(shard).max() < 10_000
 
 
 def test_whole_corpus_job(spark, small_dir):
@@ -116,6 +147,16 @@ def test_stages_take_odd_rows(spark, odd, small_dir):
         assert stage(spark, odd.limit(0), small_dir).count() == 0
 
 
+def test_columns_of_any_name_pass_through_all_stages(spark, small_dir):
+    names = ["mean", "spread", "of", "missed", "row", "open", "done", "check", "leaks", "keep", "others", "n_bytes", "a.b"]
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(60)), "en", *[f"{n}{i}" for n in names]) for i in range(4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small_dir)
+        assert kept.columns == docs.columns
+        assert {tuple(r)[3:] for r in kept.collect()} <= {r[3:] for r in rows} and kept.count() > 0
+
+
 def test_one_of_several_equal_rows_keeps_its_text(spark, small_dir):
     """Long rows that repeat with the same id, without one, or both lose their copies and no text."""
     text = {k: " ".join(f"{k}{i}" for i in range(100)) for k in "abc"}
