@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from skein.llm.batches import by_size
 from skein.llm.tokens import byte_letters
 from skein.session import RoundTables, table
 
 #: Id pairs that make up at least this part of all pairs in texts are looked up in memory: so many at most.
 FREQUENT = 500_000
 
-_CHUNK = 1 << 20
 _WIDE = 1 << 12
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Texts of these characters without endless runs are cut alike by both libraries for byte-level vocabularies.
+# Texts of these characters are cut alike by both libraries for byte-level vocabularies; the fast one fails on long white space.
 _PLAIN = re.compile("[\t\n\r -~¡-ž‐-‧€]*")
-_RUN = re.compile(r"\s{1000}|[^\W\d_]{1000}")
+_LONG_SPACE = re.compile(r"\s{1000}")
 
 
 class BytePairs:
@@ -49,12 +50,13 @@ class BytePairs:
         for entry, i in vocabulary.items():
             if all(ord(c) < 0x180 for c in entry):
                 self.bytes[i] = bytes(hidden.get(c, ord(c) & 0xFF) for c in entry)
+        self.sizes = np.array([len(b) for b in self.bytes])
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         ranks = {self.bytes[i]: i for entry, i in vocabulary.items() if entry not in special}
         self.fast = tiktoken.Encoding("byte-pairs", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        if _PLAIN.fullmatch(text) and not _RUN.search(text):
+        if _PLAIN.fullmatch(text) and not _LONG_SPACE.search(text):
             return self.fast.encode_ordinary(text)
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -67,6 +69,7 @@ class Pieces:
         piece = lambda i: self.model.id_to_piece(i)
         plain = lambda i: piece(i).replace("▁", " ").encode()
         self.bytes = [bytes([int(piece(i)[3:5], 16)]) if self.model.is_byte(i) else plain(i) for i in range(self.model.vocab_size())]
+        self.sizes = np.array([len(b) for b in self.bytes])
 
     def encode(self, text: str) -> list[int]:
         return self.model.encode(text)
@@ -116,6 +119,12 @@ def _links(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarra
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
+@lru_cache(maxsize=4)
+def _marks_after(n: int) -> list[str]:
+    """Every id below ``n`` as text, followed by each of the marks."""
+    return [f"{i}{mark}" for i in range(n) for mark in ",|;"]
+
+
 def _written(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, text_of: np.ndarray, n_texts: int) -> list[str]:
     """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
     in_a, in_b = np.bincount(group_a), np.bincount(group_b)
@@ -126,7 +135,7 @@ def _written(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndar
     marks[place_a[np.cumsum(in_a) - 1]], marks[place_b[np.cumsum(in_b) - 1]] = 1, 2
     ids = np.empty(len(marks), np.int64)
     ids[place_a], ids[place_b] = a, b
-    words = [f"{i}{m}" for i, m in zip(ids.tolist(), np.array([",", "|", ";"])[marks].tolist())]
+    words = list(map(_marks_after(1 << int(max(a.max(), b.max())).bit_length()).__getitem__, (ids * 3 + marks).tolist()))
     ends = np.cumsum(np.bincount(text_of, in_a + in_b, n_texts).astype(np.int64)).tolist()
     return [hashlib.sha256("".join(words[s:e])[:-1].encode()).hexdigest() for s, e in zip([0, *ends], ends)]
 
@@ -138,18 +147,18 @@ def _align(texts: list[str | None], first: BytePairs, second: Pieces) -> list[tu
     for i, text in enumerate(texts):
         if not text:
             continue
-        a, b = first.encode(" " + text), second.encode(text)
+        a, b = np.array(first.encode(" " + text), np.int64), second.encode(text)
         whole = f" {text}".encode()
-        if b"".join(map(first.bytes.__getitem__, a)) == whole and b"".join(map(second.bytes.__getitem__, b)) == whole:
+        # Byte pairs spell any text, so that only their length is checked.
+        if first.sizes[a].sum() == len(whole) and b"".join(map(second.bytes.__getitem__, b)) == whole:
             rows.append(i)
-            ids[0].append(np.array(a, np.int64))
+            ids[0].append(a)
             ids[1].append(np.array(b, np.int64))
     if not rows:
         return out
     n_a, n_b = ([len(x) for x in side] for side in ids)
     a, b = (np.concatenate(side) for side in ids)
-    size_a, size_b = (np.array([len(x) for x in t.bytes]) for t in (first, second))
-    group_a, group_b = groups(np.cumsum(size_a[a]), np.cumsum(size_b[b]))
+    group_a, group_b = groups(np.cumsum(first.sizes[a]), np.cumsum(second.sizes[b]))
     text_of = np.repeat(np.arange(len(rows)), n_a)[np.flatnonzero(np.diff(group_a, prepend=-1))]
     pairs, group, times = _links(a, b, group_a, group_b, len(second.bytes))
     keys, at = np.unique(text_of[group] << 32 | pairs, return_inverse=True)
@@ -183,15 +192,9 @@ def align(docs: DataFrame, byte_pairs_path: str, pieces_path: str) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = _tokenizers(paths)
-        for batch in batches:
-            start, size = 0, 0
-            for i in range(batch.num_rows):
-                size += len(batch.column(1)[i].as_py() or "")
-                if size >= _CHUNK or i == batch.num_rows - 1:
-                    part = batch.slice(start, i + 1 - start)
-                    rows = _align(part.column(1).to_pylist(), first, second)
-                    yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=names)
-                    start, size = i + 1, 0
+        for batch in by_size(batches, 1):
+            rows = _align(batch.column(1).to_pylist(), first, second)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=names)
 
     kind = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<long>"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scan, kind)
