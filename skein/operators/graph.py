@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.operators.relational import pairs_within
 from skein.session import RoundTables, cached_partitioning_kept, shuffle_partitions
 
 
@@ -30,6 +31,30 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return pairs.where(F.col("lo") != F.col("hi")).distinct()
 
 
+def triangles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, links, triangles, clustering`` of every vertex, ignoring direction, repeats and self edges.
+
+    Every link points to its end with more links. Then even a hub has few outgoing links, at most about the square
+    root of twice the number of all links, and each triangle is found once, at its corner with the fewest links.
+    ``clustering`` is the linked share of the pairs of neighbours, null without such a pair.
+    """
+    tables = RoundTables(edges.sparkSession, "triangles")
+    links = _undirected(edges)
+    ends = links.select(F.explode(F.array("lo", "hi")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    end = lambda name: ends.select(F.col("id").alias(name), F.struct("links", "id").alias(f"{name}_end"))
+    sized = links.join(end("lo"), "lo").join(end("hi"), "hi")
+    up = tables.cut(sized.select(F.least("lo_end", "hi_end").alias("a"), F.greatest("lo_end", "hi_end").alias("b")))
+    up = up.select(F.col("a.id").alias("corner"), F.col("b.id").alias("far"), F.col("b").alias("place"))
+    open_pairs = pairs_within(up, "corner", "place", keep_group=True)
+    closing = up.select(F.col("corner").alias("far_a"), F.col("far").alias("far_b"))
+    found = open_pairs.join(closing, ["far_a", "far_b"]).select(F.explode(F.array("corner", "far_a", "far_b")).alias("id"))
+    counts = found.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    number = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
+    full = vertices.join(ends, "id", "left").join(counts, "id", "left").select("id", number("links"), number("triangles"))
+    pairs = F.col("links") * (F.col("links") - 1) / 2
+    return full.withColumn("clustering", F.when(F.col("links") > 1, F.col("triangles") / pairs))
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every neighbour above a vertex to the smallest member of its closed neighbourhood."""
     both = e.select(F.col("lo").alias("u"), F.col("hi").alias("v")).union(

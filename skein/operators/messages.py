@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions import payload as P
-from skein.functions.timefmt import minute_label, utc_label
+from skein.functions.timefmt import minute_label, utc_label, utc_wall
 from skein.functions.text import REPORT_KEYWORDS, TRACKED_TERMS, is_hashtag, line_tokens, mentions_tracked_term, whitespace_tokens
 
 CLEAN_COLUMNS = ["msg_id", "received_at", "created_at", "author_id", "lang", "text"]
@@ -93,3 +93,21 @@ def window_counts(tokens: DataFrame, key: str, length: str = "60 seconds", slide
     win = F.window("ts", length, slide) if slide else F.window("ts", length)
     counts = tokens.groupBy(win.alias("w"), key).agg(F.count(F.lit(1)).alias("count"))
     return counts.select(key, "count", F.col("w.end").alias("time"))
+
+
+def trending(uses: DataFrame, item: str, k: int = 10) -> DataFrame:
+    """``day, rank, <item>, users, users_before``: the ``k`` items of every UTC day that gained most users.
+
+    ``uses`` holds ``ts``, ``author_id`` and the item; a user counts once a day. Items without more users than on the
+    day before are left out, ties go to the smaller item. An item that everybody uses leaves each task as one row per
+    day and user, and only daily totals are compared.
+    """
+    daily = uses.select(F.to_date(utc_wall("ts")).alias("day"), item, "author_id").distinct()
+    users = daily.groupBy(item, "day").agg(F.count(F.lit(1)).alias("users"))
+    days = Window.partitionBy(item).orderBy("day")
+    day_before = F.lag("day").over(days) == F.date_sub("day", 1)
+    before = F.when(day_before, F.lag("users").over(days)).otherwise(F.lit(0).cast("long"))
+    risen = users.withColumn("users_before", before).where(F.col("users") > F.col("users_before"))
+    best = Window.partitionBy("day").orderBy(F.desc(F.col("users") - F.col("users_before")), F.asc(item))
+    ranked = risen.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("day", "rank", item, "users", "users_before")

@@ -72,3 +72,15 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
         F.substring("cell", 2, 1).cast("double").alias("actual"), F.substring("cell", 3, 1).cast("double").alias("predicted"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
     )
+
+
+def group_counts(scored: DataFrame, columns: list[str]) -> DataFrame:
+    """``column, category, rows, actual, predicted, found`` for each value of each of ``columns``.
+
+    ``scored`` also holds ``label`` and ``prediction`` (1 for the wanted class): ``actual`` rows have that label,
+    ``predicted`` rows that prediction and ``found`` rows both."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("category")) for c in columns])).alias("v")
+    is_so, said_so = F.col("label") == 1, F.col("prediction") == 1
+    return scored.select(values, "label", "prediction").groupBy("v.column", "v.category").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(is_so).alias("actual"), F.count_if(said_so).alias("predicted"),
+        F.count_if(is_so & said_so).alias("found"))

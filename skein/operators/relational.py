@@ -1,4 +1,4 @@
-"""Generic relational helpers: key filters and the N-way alignment of time series."""
+"""Generic relational helpers: key filters, the N-way alignment of time series and pairs within groups."""
 
 from __future__ import annotations
 
@@ -28,3 +28,25 @@ def align_series(frames: Sequence[DataFrame], on: str | Sequence[str] = "time",
     rows = [f.select(*keys, *[(F.col(v) if v in f.columns else F.lit(None)).cast(t).alias(v) for v, t in values.items()]) for f in frames]
     together = reduce(DataFrame.union, rows).groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
     return together.select(*keys, *[F.coalesce(F.col(v), F.lit(fill)).alias(v) for v in values])
+
+
+#: Rows of a group that meet in one task, on either side.
+PAIR_BLOCK = 1000
+
+
+def pairs_within(rows: DataFrame, group: str, member: str, block: int = PAIR_BLOCK, keep_group: bool = False) -> DataFrame:
+    """All pairs of rows that share ``group``, each once, the smaller ``member`` first.
+
+    The columns are ``<column>_a`` and ``<column>_b`` for each column of ``rows`` but the group's,
+    which comes first with ``keep_group``. A large group is
+    cut into blocks and each pair of blocks is a join key of its own, so no task builds all pairs of a group."""
+    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    rest = [c for c in rows.columns if c != group]
+    own = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    sized = rows.join(sizes, group)
+    a = sized.select(F.col(group).alias("_group"), own.alias("_i"), others.alias("_j"), *[F.col(c).alias(f"{c}_a") for c in rest])
+    b = sized.select(F.col(group).alias("_group"), others.alias("_i"), own.alias("_j"), *[F.col(c).alias(f"{c}_b") for c in rest])
+    pairs = a.join(b, ["_group", "_i", "_j"]).where(F.col(f"{member}_a") < F.col(f"{member}_b"))
+    pairs = pairs.withColumnRenamed("_group", group) if keep_group else pairs.drop("_group")
+    return pairs.drop("_i", "_j")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import is_stop_word, whitespace_tokens, word_runs
+from skein.operators.relational import PAIR_BLOCK, pairs_within
 
 
 def word_count(df: DataFrame, text: str = "text") -> DataFrame:
@@ -43,26 +44,51 @@ def top_counts(counts: DataFrame, k: int = 5, key: str = "word", value: str = "c
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), key, value)
 
 
+def word_scores(df: DataFrame, group: str, text: str = "text", stop_words: Iterable[str] | None = None) -> DataFrame:
+    """``<group>, word, count, groups, score`` of the words that are in some groups of rows but not in all.
+
+    ``score`` is the word's count in the group times ln(number of groups / groups that hold the word)."""
+    runs = df.select(group, F.explode(word_runs(text)).alias("run")).select(group, F.lower("run").alias("word"))
+    counts = runs.where(~is_stop_word("word", stop_words)).groupBy(group, "word").agg(F.count(F.lit(1)).alias("count"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("groups"))
+    total = df.select(group).distinct().count()
+    return counts.join(spread.where(F.col("groups") < total), "word").select(
+        group, "word", "count", "groups", (F.col("count") * F.log(F.lit(float(total)) / F.col("groups"))).alias("score"))
+
 
 def distinctive_words(df: DataFrame, group: str, k: int = 10, text: str = "text",
                       stop_words: Iterable[str] | None = None) -> DataFrame:
     """``<group>, rank, word, count, groups, score``: the ``k`` words that set each group of rows apart.
 
-    ``score`` is the word's count in the group times ln(number of groups / groups that hold the word).
-    Words of every group score 0 and are left out. Scores count as equal when they agree to six
-    decimals; ties go to the smaller word.
+    Scores are those of :func:`word_scores`. They count as equal when they agree to six decimals; ties go to the
+    smaller word.
     """
-    runs = df.select(group, F.explode(word_runs(text)).alias("run")).select(group, F.lower("run").alias("word"))
-    counts = runs.where(~is_stop_word("word", stop_words)).groupBy(group, "word").agg(F.count(F.lit(1)).alias("count"))
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("groups"))
-    total = df.select(group).distinct().count()
-    scored = counts.join(spread.where(F.col("groups") < total), "word").withColumn(
-        "score", F.col("count") * F.log(F.lit(float(total)) / F.col("groups")))
+    scored = word_scores(df, group, text, stop_words)
     w = Window.partitionBy(group).orderBy(F.desc(F.round("score", 6)), F.asc("word"))
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select(group, "rank", "word", "count", "groups", "score")
 
 
+def similar_groups(scores: DataFrame, group: str, k: int = 5, block: int = PAIR_BLOCK) -> DataFrame:
+    """``<group>, rank, similar_<group>, shared, similarity``: the ``k`` groups whose words are most alike.
+
+    ``scores`` comes from :func:`word_scores`. ``similarity`` is the cosine of two groups' scores and ``shared`` the
+    number of words in both; groups that share none are left out. Similarities count as equal when they agree to six
+    decimals; ties go to the smaller group. Each pair is summed up once, partly before its shuffle.
+    """
+    norms = scores.groupBy(group).agg(F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("norm"))
+    weights = scores.join(norms, group).select(group, "word", (F.col("score") / F.col("norm")).alias("weight"))
+    first, second = f"{group}_a", f"{group}_b"
+    alike = pairs_within(weights, "word", group, block).groupBy(first, second).agg(
+        F.count(F.lit(1)).alias("shared"), F.sum(F.col("weight_a") * F.col("weight_b")).alias("similarity"))
+    other = f"similar_{group}"
+    way = lambda a, b: F.struct(F.col(a).alias(group), F.col(b).alias(other))
+    both = alike.select(F.explode(F.array(way(first, second), way(second, first))).alias("_way"), "shared", "similarity")
+    w = Window.partitionBy(group).orderBy(F.desc(F.round("similarity", 6)), F.asc(other))
+    ranked = both.select("_way.*", "shared", "similarity").withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(group, "rank", other, "shared", "similarity")
+
+
 def distinct_estimate(df: DataFrame, column: str = "word", relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct values: one row, ``distinct_words``."""
     est = F.approx_count_distinct(column, rsd=relative_error).cast("double")

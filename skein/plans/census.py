@@ -41,7 +41,7 @@ class _Prepared:
     """Encoded rows with their split, stored once per run and reused by every step."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out: str):
-        complete = spark.read.parquet(self._store(spark, data_dir, out))
+        self.complete = complete = spark.read.parquet(self._store(spark, data_dir, out))
         self.encoder = C.encoder(NUMERIC, CATEGORICAL, LABEL).fit(complete)
         self.encoder.write().overwrite().save(f"{out}/encoder")
         encoded = C.encode(self.encoder, complete, KEY).withColumn("is_train", C.in_training(KEY))
@@ -111,6 +111,13 @@ def income_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.confusion_matrix(C.score(p.fit(), p.test, KEY))
 
 
+def income_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the model serves each group of people: actual, predicted and found high earners on the test rows."""
+    p = _prepared(spark, data_dir, "income_group_report")
+    people = p.complete.select(KEY, *CATEGORICAL)
+    return M.group_counts(C.score(p.fit(), p.test, KEY).join(people, KEY), CATEGORICAL)
+
+
 def income_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job: clean, encode on all rows, split, fit, save the model, write the training ROC
     and PR curves and the test confusion matrix; returns AUC and accuracy per split."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import graph as G
 from skein.operators.ordering import dense_index
-from skein.operators.recommend import mutual_counts, nest_recommendations, top_candidates
+from skein.operators.recommend import hit_rate, list_sets, mutual_counts, nest_recommendations, top_candidates
 from skein.session import cut_lineage, run_dir, table
 from skein.sources.writers import write_csv, write_table
 
@@ -60,6 +60,18 @@ def recommendations_for_authors(spark: SparkSession, data_dir: str, k: int = 10)
     return top_candidates(mutual_counts(G.friend_edges(lists), wanted), k)
 
 
+def recommendation_hit_rate(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Hide about a tenth of all list entries, recommend friends from the rest, and count the hidden ones found.
+
+    An entry is hidden when the last digits of its two ids add up to 0 or 10, so a mutual friendship is hidden on
+    both sides."""
+    lists = _lists(spark, data_dir)
+    entries = list_sets(G.friend_edges(lists))
+    hidden = F.pmod(F.abs("src") % 10 + F.abs("dst") % 10, F.lit(10)) == 0
+    top = cut_lineage(top_candidates(mutual_counts(entries.where(~hidden), _users(lists)), k))
+    return hit_rate(top, entries.where(hidden), k)
+
+
 def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lists = _lists(spark, data_dir)
     edges = G.friend_edges(lists)
@@ -72,6 +84,11 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.connected_components(vertices, edges)
 
 
+def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each user's friends know one another: links, triangles and clustering coefficient."""
+    return G.triangles(*_graph(spark, data_dir))
+
+
 def component_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: number of components and of vertices."""
     return G.component_count(connected_components(spark, data_dir))
@@ -242,6 +259,32 @@ SELECT * FROM ({FRIEND_RECOMMENDATIONS_SQL})
 WHERE user_id IN (SELECT author_id FROM messages WHERE author_id IS NOT NULL)
 """
 
+RECOMMENDATION_HIT_RATE_SQL = f"""
+WITH {_GRAPH_CTES},
+hidden AS (SELECT src, dst FROM s WHERE (src % 10 + dst % 10) IN (0, 10)),
+shown AS (SELECT src, dst FROM s EXCEPT SELECT src, dst FROM hidden),
+pairs AS (SELECT l.dst AS user_id, r.dst AS candidate_id, count(*) AS n FROM shown l JOIN shown r ON l.src = r.src AND l.dst <> r.dst
+          WHERE l.dst IN (SELECT user_id FROM friend_lists) GROUP BY 1, 2),
+top AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, candidate_id) AS rank,
+        FROM pairs p WHERE NOT EXISTS (SELECT 1 FROM shown WHERE src = user_id AND dst = candidate_id) QUALIFY rank <= 10),
+judged AS (SELECT rank, h.src IS NOT NULL AS hit FROM top LEFT JOIN hidden h ON h.src = user_id AND h.dst = candidate_id),
+totals AS (SELECT k, count(rank)::BIGINT AS recommended, count(*) FILTER (WHERE hit)::BIGINT AS hits
+           FROM range(1, 11) t(k) LEFT JOIN judged ON rank <= k GROUP BY k)
+SELECT k::INTEGER AS k, recommended, hits, hits / nullif(recommended, 0) AS precision,
+       hits / nullif((SELECT count(*) FROM hidden), 0) AS recall FROM totals
+"""
+
+FRIEND_TRIANGLES_SQL = f"""
+WITH {_GRAPH_CTES},
+near AS (SELECT a, b FROM ue WHERE a <> b),
+degree AS (SELECT a AS id, count(*)::BIGINT AS links FROM near GROUP BY a),
+closed AS (SELECT x.a AS id, count(*)::BIGINT AS triangles
+           FROM near x JOIN near y ON x.a = y.a AND x.b < y.b JOIN near z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT id, coalesce(links, 0)::BIGINT AS links, coalesce(triangles, 0)::BIGINT AS triangles,
+       CASE WHEN links > 1 THEN coalesce(triangles, 0) / (links * (links - 1) / 2) END AS clustering
+FROM v LEFT JOIN degree USING (id) LEFT JOIN closed USING (id)
+"""
+
 CONNECTED_COMPONENTS_SQL = f"WITH RECURSIVE {_GRAPH_CTES}, {_COMPONENT_CTE} SELECT id, component FROM labels"
 
 COMPONENT_COUNT_SQL = f"""WITH RECURSIVE {_GRAPH_CTES}, {_COMPONENT_CTE}
