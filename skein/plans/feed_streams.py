@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skein.operators import messages as MSG
 from skein.plans.feed import CLEAN_MESSAGES_SQL, TRACKED_MESSAGES_SQL
 from skein.session import output_root, run_dir
-from skein.sources.writers import delete_own_folder, load_json_table, path_exists
+from skein.sources.writers import current_version, delete_own_folder, load_json_table, path_exists, write_version
 from skein.streaming import feed as S
 from skein.streaming.sinks import append_sink, preview_sink, run_stream, snapshot_sink, update_log_sink
 from skein.streaming.sources import read_table_stream
@@ -154,24 +154,17 @@ def _load_windows(spark: SparkSession, staged: str, tables: str) -> DataFrame:
     """Bring the windows that changed since the last load into ``<tables>/keyword_counts``.
 
     ``<tables>/keyword_periods`` keeps the counts of every landing period with their ``batch_id``, so those of earlier
-    loads stay although their staged rows may be gone. The new state is complete in a copy before the table is
-    replaced; a copy left by an interrupted load stands for the table in the next one."""
+    loads stay although their staged rows may be gone. Both tables are kept in versions, so an interrupted load leaves
+    the state before it."""
     schema, periods = WINDOW_SCHEMA + ", period TIMESTAMP, batch_id BIGINT", f"{tables}/keyword_periods"
-    rows, copy = spark.createDataFrame([], schema), f"{periods}-next"
+    rows = spark.createDataFrame([], schema)
     if path_exists(spark, staged):
         rows = rows.union(spark.read.schema(schema).json(staged))
-    before = copy if path_exists(spark, f"{copy}/_SUCCESS") else periods
-    if path_exists(spark, before):
+    if before := current_version(spark, periods):
         rows = rows.union(spark.read.schema(schema).parquet(before))
     latest = rows.groupBy("word", "time", "period").agg(F.max_by("count", "batch_id").alias("count"), F.max("batch_id").alias("batch_id"))
-    latest = latest.select("word", "count", "time", "period", "batch_id")
-    if before == periods:
-        latest.write.mode("overwrite").parquet(copy)
-        latest = spark.read.parquet(copy)
-    latest.write.mode("overwrite").parquet(periods)
-    delete_own_folder(spark, copy)
-    S.merged_windows(spark.read.parquet(periods), "word").write.mode("overwrite").parquet(f"{tables}/keyword_counts")
-    return spark.read.parquet(f"{tables}/keyword_counts")
+    state = write_version(latest.select("word", "count", "time", "period", "batch_id"), periods)
+    return spark.read.parquet(write_version(S.merged_windows(spark.read.parquet(state), "word"), f"{tables}/keyword_counts"))
 
 
 def message_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,

@@ -1,10 +1,15 @@
 """Writers: text counts, JSON lines, CSV, create-if-absent and replace-table loads.
 
 Every write is a distributed write of part files; nothing is gathered on the driver.
+
+Tables that are replaced while others read them are kept in versions: each write makes a new folder below the
+table's, and readers take the newest that is complete. The mark that Spark writes last switches to it, so an
+interrupted write changes nothing, and who still reads the version before can finish.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +52,29 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs_path(spark, path)
+    found = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(name for name in found if name.startswith("version-"))
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the table at ``path``; None when there is none."""
+    complete = (f"{path}/{name}" for name in reversed(_versions(spark, path)))
+    return next((folder for folder in complete if path_exists(spark, f"{folder}/_SUCCESS")), None)
+
+
+def write_version(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as the next version of the table at ``path`` and return the version's folder.
+
+    ``df`` may read the current version. Earlier versions stay until their owner removes them."""
+    last = _versions(df.sparkSession, path)[-1:]
+    number = int(last[0].split("-")[1]) + 1 if last else 1
+    folder = f"{path}/version-{number:010d}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).save(folder)
+    return folder
+
+
 def create_if_absent(df: DataFrame, path: str) -> bool:
     """Write ``df`` as a Parquet table at ``path`` only when no table exists there yet.
 
@@ -80,17 +108,15 @@ def create_stored_view_if_absent(spark: SparkSession, name: str, make: Callable[
 
 
 def load_json_table(spark: SparkSession, staged: str, target: str, schema: str | None = None) -> DataFrame:
-    """Replace the Parquet table at ``target`` with the JSON lines staged under ``staged``.
+    """Make the JSON lines staged under ``staged``, or their newest version, the next version of the table at ``target``.
 
-    Returns the loaded table as read back from ``target``. Nothing staged leaves a table as it is, or
-    makes an empty one of ``schema``.
+    Returns the loaded table as read back. Nothing staged leaves a table as it is, or makes an empty one of ``schema``.
     """
     if schema and not path_exists(spark, staged):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(target)
-        return spark.read.parquet(target)
+        loaded = current_version(spark, target) or write_version(spark.createDataFrame([], schema), target)
+        return spark.read.parquet(loaded)
     reader = spark.read.schema(schema) if schema else spark.read
-    reader.json(staged).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_version(reader.json(current_version(spark, staged) or staged), target))
 
 
 def _fs_path(spark: SparkSession, path: str):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skein.sources.writers import path_exists
+from skein.sources.writers import delete_own_folder, path_exists, write_version
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -32,17 +32,22 @@ def earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame
 
 
 def snapshot_sink(stream: DataFrame, path: str, fmt: str = "json") -> DataStreamWriter:
-    """Keep only the latest complete result: each non-empty micro-batch overwrites ``path``."""
+    """Keep only the latest complete result: each non-empty micro-batch is the next version of the table at ``path``.
 
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
+    Of the versions that this run wrote, the last two stay, so that readers of the one before can finish."""
+    written: list[str] = []
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                batch.write.mode("overwrite").format(fmt).save(path)
+                written.append(write_version(batch, path, fmt))
+                if len(written) > 2:
+                    delete_own_folder(batch.sparkSession, written.pop(0))
         finally:
             batch.unpersist()
 
-    return stream.writeStream.outputMode("complete").foreachBatch(overwrite)
+    return stream.writeStream.outputMode("complete").foreachBatch(replace)
 
 
 def append_sink(stream: DataFrame, path: str, fmt: str = "json") -> DataStreamWriter:

@@ -1,13 +1,16 @@
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from skein.functions.text import remove_stop_words
 from skein.operators import clustering as K
 from skein.operators import graph as G
+from skein.operators import messages as MSG
+from skein.operators import metrics as M
 from skein.operators import reports as R
-from skein.operators.recommend import exclude_connected
-from skein.operators.relational import align_series, filter_keys
+from skein.operators.recommend import exclude_connected, hit_rate
+from skein.operators.relational import align_series, filter_keys, pairs_within
 from tests.conftest import rows
 
 
@@ -58,3 +61,51 @@ def test_cost_and_update(spark):
     assert K.clustering_cost(pts, seeds, 2).first()["cost"] == 4.0
     moved = K.update_centroids(K.assign_clusters(pts, seeds, 2, keep_features=True), 2)
     assert rows(moved) == [(0, [0.0, 1.0]), (1, [10.0, 0.0])]
+
+
+def test_pairs_within_groups_come_once_whatever_the_blocks(spark):
+    members = {"x": range(7), "y": [3, 9], "z": [5]}
+    df = spark.createDataFrame([(g, m, m * 10) for g in members for m in members[g]], "g STRING, m INT, v INT")
+    want = sorted((g, a, a * 10, b, b * 10) for g in members for a, b in combinations(members[g], 2))
+    for block in (1, 2, 1000):
+        assert rows(pairs_within(df, "g", "m", block, keep_group=True), "g", "m_a", "v_a", "m_b", "v_b") == want
+    assert pairs_within(df, "g", "m").columns == ["m_a", "v_a", "m_b", "v_b"]
+
+
+def test_triangles_match_a_plain_count(spark):
+    # Vertex 0 is a hub that everybody is linked to; repeats, both directions and self edges change nothing.
+    edges = [(0, i) for i in range(1, 12)] + [(2, 1), (1, 2), (3, 2), (3, 1), (4, 3), (4, 3), (7, 8), (9, 9), (20, 21)]
+    near = {v: set() for v in [*range(12), 20, 21, 30]}
+    for a, b in edges:
+        if a != b:
+            near[a].add(b), near[b].add(a)
+    want = []
+    for v, friends in sorted(near.items()):
+        n, found = len(friends), sum(b in near[a] for a, b in combinations(friends, 2))
+        want.append((v, n, found, found / (n * (n - 1) / 2) if n > 1 else None))
+    vertices = spark.createDataFrame([(v,) for v in near], "id LONG")
+    got = G.triangles(vertices, spark.createDataFrame(edges, "src LONG, dst LONG"))
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == want
+
+
+def test_hit_rate_counts_every_cutoff(spark):
+    top = spark.createDataFrame([(1, 1, 5, 4), (1, 2, 6, 3), (2, 1, 7, 1)], "user_id LONG, rank INT, candidate_id LONG, mutual_count LONG")
+    hidden = spark.createDataFrame([(1, 6), (2, 7), (3, 1), (6, 1)], "src LONG, dst LONG")
+    assert rows(hit_rate(top, hidden, 3)) == [(1, 2, 1, 0.5, 0.25), (2, 3, 2, 2 / 3, 0.5), (3, 3, 2, 2 / 3, 0.5)]
+    assert rows(hit_rate(top.where("rank > 5"), hidden.where("src > 5000"), 2)) == [(1, 0, 0, None, None), (2, 0, 0, None, None)]
+
+
+def test_trending_compares_with_the_calendar_day_before(spark):
+    at = lambda day, hour=0: dt.datetime(2026, 3, day, hour, 30, tzinfo=dt.timezone.utc)
+    uses = [(at(2), 1, "#a"), (at(2, 23), 1, "#a"), (at(2), 2, "#a"), (at(2), 1, "#b"),
+            (at(3), 1, "#a"), (at(3), 2, "#b"), (at(3), 3, "#b"), (at(5), 1, "#b"), (at(5), 1, "#a")]
+    got = MSG.trending(spark.createDataFrame(uses, "ts TIMESTAMP, author_id LONG, tag STRING"), "tag")
+    day = lambda d: dt.date(2026, 3, d)
+    assert rows(got) == [(day(2), 1, "#a", 2, 0), (day(2), 2, "#b", 1, 0), (day(3), 1, "#b", 2, 1),
+                         (day(5), 1, "#a", 1, 0), (day(5), 2, "#b", 1, 0)]
+
+
+def test_group_counts_add_up_alike_in_every_column(spark):
+    people = [("f", "x", 1.0, 1.0), ("f", "y", 1.0, 0.0), ("m", "y", 0.0, 1.0), ("m", "y", 0.0, 0.0)]
+    got = M.group_counts(spark.createDataFrame(people, "sex STRING, race STRING, label DOUBLE, prediction DOUBLE"), ["sex", "race"])
+    assert rows(got) == [("race", "x", 1, 1, 1, 1), ("race", "y", 3, 1, 1, 0), ("sex", "f", 2, 2, 1, 1), ("sex", "m", 2, 0, 1, 0)]

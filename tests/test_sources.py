@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from skein.sources import readers as RD
@@ -63,12 +64,26 @@ def test_create_if_absent_keeps_the_first_table(spark, tmp_path):
 def test_load_json_table_replaces_contents(spark, tmp_path):
     staged, target = str(tmp_path / "staged"), str(tmp_path / "target")
     spark.createDataFrame([("#ai", 1)], "hashtag STRING, count BIGINT").write.json(staged)
-    WR.write_table(spark.createDataFrame([("#old", 9)], "hashtag STRING, count BIGINT"), target)
+    WR.write_version(spark.createDataFrame([("#old", 9)], "hashtag STRING, count BIGINT"), target)
     loaded = WR.load_json_table(spark, staged, target, "hashtag STRING, count BIGINT")
     assert rows(loaded) == [("#ai", 1)]
     assert os.path.isdir(staged)
 
 
+def test_an_interrupted_load_leaves_the_old_table_readable(spark, tmp_path):
+    target = str(tmp_path / "table")
+    assert WR.current_version(spark, target) is None
+    old = WR.write_version(spark.range(3), target)
+    reader = spark.read.parquet(WR.current_version(spark, target))
+    broken = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("lost"))).alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        WR.write_version(broken, target)
+    assert len(os.listdir(target)) == 2 and WR.current_version(spark, target) == old
+    new = WR.write_version(reader.where("id > 0"), target)  # made from the version that it replaces
+    assert WR.current_version(spark, target) == new
+    assert rows(spark.read.parquet(new)) == [(1,), (2,)] and rows(reader) == [(0,), (1,), (2,)]
+
+
 def test_line_stream_reads_new_files(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()

@@ -11,6 +11,7 @@ import pytest
 from skein.operators import messages as MSG
 from skein.plans import feed_streams
 from skein.session import table
+from skein.sources.writers import current_version
 from tests.conftest import rows
 
 SCHEMA = pa.schema([
@@ -126,7 +127,7 @@ def test_stream_job_resumes_without_double_counting(spark, small_dir, tmp_path):
     resumed = feed_streams.message_stream_job(spark, "", out_dir=out, source=src)
     once = feed_streams.message_stream_job(spark, small_dir)
     assert rows(resumed) == rows(once)
-    hashtags = spark.read.parquet(os.path.join(out, "tables", "hashtag_totals"))
+    hashtags = spark.read.parquet(current_version(spark, os.path.join(out, "tables", "hashtag_totals")))
     assert hashtags.count() == hashtags.select("hashtag").distinct().count() > 0
 
 
