@@ -77,3 +77,15 @@ def test_tuning_matches_exact_minima(spark, mid_dir):
         auc = np.mean([_auc(fit(x[fold == k]), y[fold == k]) for k, fit in enumerate(fits)])
         assert row["auc"] == pytest.approx(auc, rel=0.005)
     assert [p for p, r in found.items() if r["best"]] == [max(found, key=lambda p: (found[p]["auc"], -p))]
+
+
+def test_group_report_counts_the_predictions(spark, data_root):
+    small = str(data_root / "sf0.001")
+    report = census.income_group_report(spark, small).toPandas()
+    scored = census.income_predictions(spark, small).toPandas()
+    hit = (scored.label == 1) & (scored.prediction == 1)
+    want = [len(scored), (scored.label == 1).sum(), (scored.prediction == 1).sum(), hit.sum()]
+    sums = report.groupby("column")[["rows", "actual", "predicted", "found"]].sum()
+    assert sorted(sums.index) == sorted(census.CATEGORICAL)
+    assert all(row == want for row in sums.to_numpy().tolist())
+    assert not report.duplicated(["column", "category"]).any()
