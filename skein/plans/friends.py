@@ -34,7 +34,7 @@ def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_recommendations(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """Up to k non-friends per user ranked by mutual friends; written as a table and read back."""
     lists = _lists(spark, data_dir)
-    top = top_candidates(mutual_counts(G.friend_edges(lists), _users(lists)), k)
+    top = top_candidates(mutual_counts(G.friend_edges(lists), _users(lists), most=k), k)
     out = out_dir or run_dir(spark, "friend_recommendations")
     write_table(top, out)
     return spark.read.parquet(out)
