@@ -44,7 +44,7 @@ def friend_recommendations_nested(spark: SparkSession, data_dir: str, k: int = 1
     """One row per user with its ordered recommendation list (empty when none)."""
     lists = _lists(spark, data_dir)
     users = _users(lists)
-    return nest_recommendations(users, top_candidates(mutual_counts(G.friend_edges(lists), users), k))
+    return nest_recommendations(users, top_candidates(mutual_counts(G.friend_edges(lists), users, most=k), k))
 
 
 def recommendations_for_authors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
