@@ -57,7 +57,7 @@ def recommendations_for_authors(spark: SparkSession, data_dir: str, k: int = 10)
     lists = _lists(spark, data_dir)
     authors = table(spark, data_dir, "messages", ["author_id"]).where(F.col("author_id").isNotNull()).distinct()
     wanted = _users(lists).join(authors.select(F.col("author_id").alias("user_id")), "user_id", "left_semi")
-    return top_candidates(mutual_counts(G.friend_edges(lists), wanted), k)
+    return top_candidates(mutual_counts(G.friend_edges(lists), wanted, most=k), k)
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
