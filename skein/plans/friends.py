@@ -68,7 +68,7 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str, k: int = 10) ->
     lists = _lists(spark, data_dir)
     entries = list_sets(G.friend_edges(lists))
     hidden = F.pmod(F.abs("src") % 10 + F.abs("dst") % 10, F.lit(10)) == 0
-    top = cut_lineage(top_candidates(mutual_counts(entries.where(~hidden), _users(lists)), k))
+    top = cut_lineage(top_candidates(mutual_counts(entries.where(~hidden), _users(lists), most=k), k))
     return hit_rate(top, entries.where(hidden), k)
 
 
