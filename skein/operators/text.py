@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import is_stop_word, whitespace_tokens, word_runs
-from skein.operators.relational import PAIR_BLOCK, pairs_within
+from skein.session import RoundTables
 
 
 def word_count(df: DataFrame, text: str = "text") -> DataFrame:
@@ -69,24 +71,73 @@ def distinctive_words(df: DataFrame, group: str, k: int = 10, text: str = "text"
     return ranked.select(group, "rank", "word", "count", "groups", "score")
 
 
-def similar_groups(scores: DataFrame, group: str, k: int = 5, block: int = PAIR_BLOCK) -> DataFrame:
+#: Groups whose words are compared with those of as many others in one task.
+GROUPS_AT_ONCE = 1000
+_WORDS_AT_ONCE = 2000
+
+
+def similar_groups(scores: DataFrame, group: str, k: int = 5, block: int = GROUPS_AT_ONCE) -> DataFrame:
     """``<group>, rank, similar_<group>, shared, similarity``: the ``k`` groups whose words are most alike.
 
     ``scores`` comes from :func:`word_scores`. ``similarity`` is the cosine of two groups' scores and ``shared`` the
     number of words in both; groups that share none are left out. Similarities count as equal when they agree to six
-    decimals; ties go to the smaller group. Each pair is summed up once, partly before its shuffle.
+    decimals; ties go to the smaller group. Groups are cut into blocks of about ``block``. Each pair of blocks is
+    compared in one task, which hands on the ``k`` best of each group, so pairs of groups are not shuffled.
     """
-    norms = scores.groupBy(group).agg(F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("norm"))
-    weights = scores.join(norms, group).select(group, "word", (F.col("score") / F.col("norm")).alias("weight"))
-    first, second = f"{group}_a", f"{group}_b"
-    alike = pairs_within(weights, "word", group, block).groupBy(first, second).agg(
-        F.count(F.lit(1)).alias("shared"), F.sum(F.col("weight_a") * F.col("weight_b")).alias("similarity"))
-    other = f"similar_{group}"
-    way = lambda a, b: F.struct(F.col(a).alias(group), F.col(b).alias(other))
-    both = alike.select(F.explode(F.array(way(first, second), way(second, first))).alias("_way"), "shared", "similarity")
-    w = Window.partitionBy(group).orderBy(F.desc(F.round("similarity", 6)), F.asc(other))
-    ranked = both.select("_way.*", "shared", "similarity").withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select(group, "rank", other, "shared", "similarity")
+    tables = RoundTables(scores.sparkSession, "similar-groups")
+    words = tables.cut(scores.select("word").distinct().select("word", F.monotonically_increasing_id().alias("word_no")))
+    entry = F.struct("word_no", "score")
+    vectors = scores.join(words, "word").groupBy(group).agg(F.collect_list(entry).alias("entries"))
+    vectors = tables.cut(vectors.select(F.col(group).alias("name"), F.col("entries.word_no").alias("words"), F.col("entries.score").alias("scores")))
+    blocks = -(-vectors.count() // block) or 1
+    own, other = F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    placed = vectors.select("*", own.alias("own"), other.alias("other"))
+    tiles = placed.groupBy(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+    best = tiles.applyInPandas(lambda tile: _most_alike(tile, k), "name string, other string, shared long, similarity double")
+    w = Window.partitionBy("name").orderBy(F.desc(F.round("similarity", 6)), F.asc("other"))
+    ranked = best.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(F.col("name").alias(group), "rank", F.col("other").alias(f"similar_{group}"), "shared", "similarity")
+
+
+def _most_alike(tile: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` most similar groups in the other block for each group of a pair of blocks, or of one block with itself."""
+    tile = tile.sort_values("name")
+    first = tile["own"].min()
+    sides = [tile[tile["own"] == first], tile[tile["own"] != first]]
+    if (tile["own"] == tile["other"]).all():
+        sides[1] = sides[0]
+    if not len(sides[1]):
+        return tile.head(0).assign(other="", shared=0, similarity=0.0)[["name", "other", "shared", "similarity"]]
+
+    flat = []
+    for side in sides:
+        row = np.repeat(np.arange(len(side)), side["words"].map(len))
+        norms = side["scores"].map(lambda s: np.sqrt(np.dot(s, s))).to_numpy()
+        flat.append((row, np.concatenate(side["words"].to_numpy()), np.concatenate(side["scores"].to_numpy()) / norms[row]))
+    both = np.intersect1d(flat[0][1], flat[1][1])
+    shape = len(sides[0]), len(sides[1])
+    similarity, shared = np.zeros(shape), np.zeros(shape, np.int64)
+    for at in range(0, len(both), _WORDS_AT_ONCE):
+        words, dense = both[at:at + _WORDS_AT_ONCE], []
+        for side, (row, word, weight) in zip(sides, flat):
+            column = np.minimum(np.searchsorted(words, word), len(words) - 1)
+            here = words[column] == word
+            dense.append(np.zeros((len(side), len(words))))
+            dense[-1][row[here], column[here]] = weight[here]
+        similarity += dense[0] @ dense[1].T
+        shared += ((dense[0] > 0).astype(np.float32) @ (dense[1] > 0).astype(np.float32).T).astype(np.int64)
+    if sides[0] is sides[1]:
+        np.fill_diagonal(shared, 0)
+
+    found = []
+    names = [side["name"].to_numpy() for side in sides]
+    for a, b, s, n in [(*names, similarity, shared), (*names[::-1], similarity.T, shared.T)][:1 if sides[0] is sides[1] else 2]:
+        order = np.argsort(np.where(n > 0, -np.floor(s * 1e6 + 0.5), np.inf), axis=1, kind="stable")[:, :k]
+        row = np.repeat(np.arange(len(a)), order.shape[1])
+        column = order.ravel()
+        row, column = row[n[row, column] > 0], column[n[row, column] > 0]
+        found.append(pd.DataFrame({"name": a[row], "other": b[column], "shared": n[row, column], "similarity": s[row, column]}))
+    return pd.concat(found)
 
 
 def distinct_estimate(df: DataFrame, column: str = "word", relative_error: float = 0.01) -> DataFrame:
