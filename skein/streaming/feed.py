@@ -34,29 +34,26 @@ def ingest_writer(raw: DataFrame, out: str) -> DataStreamWriter:
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = MSG.decode(batch).persist()
-        try:
-            clean, quarantine = MSG.split_decoded(decoded)
-            bounds = decoded.agg(F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi")).first()
-            within = F.col("msg_id").between(bounds["lo"], bounds["hi"])
-            before = earlier_batches(spark, f"{out}/clean", batch_id)
-            if before is None or bounds["lo"] is None:
-                changes = clean.withColumn("change", F.lit(1))
-            else:
-                changes = _changes(clean, before.where(within))
-            clock = F.timestamp_seconds(F.lit(batch_id)).alias("landed")
-            write_batch(changes.select(*MSG.CLEAN_COLUMNS, "change", clock).sortWithinPartitions("msg_id"), f"{out}/clean", batch_id)
-            before = earlier_batches(spark, f"{out}/quarantine", batch_id)
-            if before is not None and bounds["lo"] is not None:
-                quarantine = quarantine.join(before.where(within).select("msg_id", "received_at"), ["msg_id", "received_at"], "left_anti")
-            write_batch(quarantine.sortWithinPartitions("msg_id"), f"{out}/quarantine", batch_id)
-            minutes = decoded.groupBy(F.date_trunc("minute", "received_at").alias("minute")).agg(
-                F.count("*").alias("rows"), F.count("reason").alias("invalid")
-            )
-            write_batch(minutes, f"{out}/arrivals", batch_id)
-        finally:
-            decoded.unpersist()
+        # Every result reads the batch again and parses what it needs: a batch kept in memory is many times its files' size.
+        spark, decoded = batch.sparkSession, MSG.decode(batch)
+        clean, quarantine = MSG.split_decoded(decoded)
+        bounds = batch.agg(F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi")).first()
+        within = F.col("msg_id").between(bounds["lo"], bounds["hi"])
+        before = earlier_batches(spark, f"{out}/clean", batch_id)
+        if before is None or bounds["lo"] is None:
+            changes = clean.withColumn("change", F.lit(1))
+        else:
+            changes = _changes(clean, before.where(within))
+        clock = F.timestamp_seconds(F.lit(batch_id)).alias("landed")
+        write_batch(changes.select(*MSG.CLEAN_COLUMNS, "change", clock).sortWithinPartitions("msg_id"), f"{out}/clean", batch_id)
+        before = earlier_batches(spark, f"{out}/quarantine", batch_id)
+        if before is not None and bounds["lo"] is not None:
+            quarantine = quarantine.join(before.where(within).select("msg_id", "received_at"), ["msg_id", "received_at"], "left_anti")
+        write_batch(quarantine.sortWithinPartitions("msg_id"), f"{out}/quarantine", batch_id)
+        minutes = decoded.groupBy(F.date_trunc("minute", "received_at").alias("minute")).agg(
+            F.count("*").alias("rows"), F.count("reason").alias("invalid")
+        )
+        write_batch(minutes, f"{out}/arrivals", batch_id)
 
     return raw.writeStream.foreachBatch(land)
 

@@ -12,6 +12,7 @@ from skein.operators import messages as MSG
 from skein.plans import feed_streams
 from skein.session import table
 from skein.sources.writers import current_version
+from skein.streaming import feed as S
 from tests.conftest import rows
 
 SCHEMA = pa.schema([
@@ -206,3 +207,13 @@ def test_timed_run_ends_although_input_never_pauses(spark, tmp_path):
     feed_streams.land_feed(spark, "", out, src)
     landed = feed_streams.S.landed_messages(spark, f"{out}/landing")
     assert 0 < first <= landed.count() == spark.read.parquet(src).count() == landed.select("msg_id").distinct().count()
+
+
+def test_landing_keeps_no_batch_in_memory(spark, small_dir, tmp_path, monkeypatch):
+    """One task would read its whole part of the batch back, many times the size of its files."""
+    def refuse(self, *level):
+        raise AssertionError("the batch was cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    out = feed_streams.land_feed(spark, small_dir, str(tmp_path))
+    assert S.landed_messages(spark, out).count() > 0
