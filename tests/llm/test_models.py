@@ -2,12 +2,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from skein.llm import mixing, quality
+from skein.session import checkpoint_root
 
 
 def _sentence(rng, words):
@@ -86,6 +88,15 @@ def test_token_scores_equal_their_definition(spark, corpus, odd):
     assert mixing.score_texts(odd.limit(0)).count() == 0
 
 
+def test_scores_leave_no_copy_of_the_texts_and_no_setting(spark):
+    key, root = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", Path(checkpoint_root(spark).removeprefix("file:")) / "skein-rounds"
+    before, setting = set(root.glob("text-scores-*")), spark.conf.get(key)
+    scores = mixing.score_texts(spark.createDataFrame([(i, f"word {i % 3}") for i in range(20)], "doc_id long, text string"))
+    (run,) = set(root.glob("text-scores-*")) - before
+    assert all("text" not in spark.read.parquet(str(t)).columns for t in run.glob("round-*"))
+    assert spark.conf.get(key) == setting and scores.count() == 20
+
+
 def test_bits_are_a_probability():
     """After any context the probabilities of all symbols sum to one, whatever has been learnt."""
     rng = np.random.default_rng(1)
