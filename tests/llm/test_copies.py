@@ -95,6 +95,15 @@ def test_cut_text_keeps_whole_letters_and_other_columns(spark, odd):
     assert repeats.remove_repeats(odd.limit(0)).count() == 0
 
 
+def test_kept_characters_are_those_of_the_remaining_text(spark, tmp_path):
+    # Made up for the test: short texts, of which nothing repeats, with letters of several bytes.
+    rows = [(1, "Über große Straßen"), (2, "plain"), (3, None), (4, "né à l’été " + "ä" * 700)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in repeats.repeated_text(spark, str(tmp_path)).collect()}
+    assert [got[i].n_kept for i in (1, 2, 3)] == [18, 5, 0]
+    assert got[4].n_removed > 0 and got[4].n_kept == len(got[4].text)
+
+
 def test_rows_without_ids_that_share_a_checksum_keep_their_own_text(spark):
     passage, shared = "".join(random.Random(1).choices("abcdefgh ", k=600)), "x"
     texts = {}
