@@ -69,6 +69,22 @@ def test_next_word_probabilities_sum_to_one(corpus):
         assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_texts_are_scored_together_as_each_alone(spark, monkeypatch):
+    none = np.zeros(0, np.int64), np.zeros(0, np.float32)
+    model = quality.Model(["red", "blue"], np.array([0.1, 0.2, 0.1, 0.1, 0.3, 0.2]), [none, none], [none, none])
+    texts = ["red blue " * 500, "", None, "blue", "red red green"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.log_perplexity * (r.n_words + 1 + quality.PRIOR_WORDS) for r in quality.perplexities(docs, model).collect()}
+    alone = [model.surprise(quality.Words(model.vocabulary).text(t or "")).sum() for t in texts]
+    assert [got[i] - got[1] for i in range(5)] == pytest.approx([a - alone[1] for a in alone])
+
+    asked = []
+    monkeypatch.setattr(quality, "_find", lambda pairs, keys, default: asked.append(len(keys)) or np.full(len(keys), default))
+    model.single[:] = 1 / 6
+    model.surprise(quality.Words(model.vocabulary).text(texts[0]))
+    assert max(asked) <= 5  # so many different trigrams
+
+
 def test_token_scores_equal_their_definition(spark, corpus, odd):
     docs, _ = corpus
     rows = docs.select("doc_id", "text").collect() + [(3000, None)]
