@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 
 import corpus_pipeline
 from skein.llm import mixing, quality
@@ -152,6 +153,18 @@ def test_model_beats_single_tokens_whatever_the_shards_and_partitions(spark, mon
     assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
+def test_bits_of_a_text_come_in_one_row_however_many_shards_it_meets(spark):
+    """What the shards return grows with the texts alone; the sum does not depend on how texts are batched."""
+    rows = [(i, i % 5 == 1, " ".join(f"{i * j % 37}" for j in range(1, 40 + i))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "row long, held_out boolean, text string")
+    keys = [xxhash.xxh64_intdigest(w) for w in [b"", *(b"%d" % i for i in range(37))]]
+    words = mixing.Vocabulary({int(np.uint64(k).astype(np.int64)): 60 for k in keys}, {}, 60 * 38)
+    got = [mixing._model_bits(d, spark.sparkContext.broadcast(words), 20).collect() for d in (docs.coalesce(1), docs.repartition(4))]
+    assert all(sorted(r["row"] for r in bits) == list(range(60)) for bits in got)
+    one, other = ({r["row"]: r["bits"] for r in bits} for bits in got)
+    assert all(one[i] == pytest.approx(other[i]) and one[i] > 0 for i in one)
+
+
 def test_no_context_fills_a_shard():
     words = mixing.Vocabulary({1: 900, 2: 50, 3: 50}, {}, 1000)
     symbols, starts = words.find(np.full(40_000, 1)), np.zeros(40_000, np.int64)
