@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -114,6 +115,18 @@ def test_scores_leave_no_copy_of_the_texts_and_no_setting(spark):
     assert spark.conf.get(key) == setting and scores.count() == 20
 
 
+def test_each_different_token_of_a_batch_is_hashed_once():
+    """Tokens are cut at ASCII white space alone and only A-Z is lowered; each text, a null one too, has one end."""
+    odd = "".join(map(chr, [*range(0x250), 0x2003, 0x2028, 0x3000, 0x1F600]))
+    texts = ["a B  a", None, "", " \t", "\nÉé\x0bb\x0c", "b\u00a0b", odd, " ".join(odd), "a " * 500]
+    plain = [[*mixing._tokens(t), b""] for t in texts]
+    different = {w for t in plain for w in t}
+    for kind in (pa.string(), pa.large_string()):
+        keys, at, n = mixing._keys(pa.array(texts, kind))
+        assert n.tolist() == [len(t) for t in plain] and len(keys) == len(different)
+        assert keys[at].view(np.uint64).tolist() == [xxhash.xxh64_intdigest(w) for t in plain for w in t]
+
+
 def test_bits_are_a_probability():
     """After any context the probabilities of all symbols sum to one, whatever has been learnt."""
     rng = np.random.default_rng(1)
