feed_line_import: count feed lines once, after they have landed

Symptom: The import shuffles the texts of the feed twice and caches every parsed line to go over it two more times.
Evidence: On 0.08 GB the plan has 2 cached scans, 2 shuffles and 4 aggregates; 152 MB are shuffled, twice what one count of the records needs.
Fix: Lines are parsed and written as they land, invalid ones in a folder of their own, without a cache or a count per batch. Records are counted from there. Counts that earlier versions landed still add up.
Effect: at 1 GB of input CPU 645 -> 511 s, shuffle 1.49 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 3.49 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 2774 -> 2039 s, shuffle 8.94 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 48.65 -> 20.98 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 608 -> 547 s, shuffle 1.49 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 3.49 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.payload import is_one_value, parse_json
-from skein.session import run_dir
+from skein.session import folders_unsorted, run_dir
 from skein.sources.writers import write_table
-from skein.streaming.sinks import run_stream, write_batch
+from skein.streaming.sinks import batch_folder, run_stream, write_batch
 from skein.streaming.sources import read_line_stream
 
 #: Columns of a record with their place in the JSON object and the type that they must have there.
 FIELDS = {"id": ("id", "BIGINT"), "user_id": ("user.id", "BIGINT"), "handle": ("user.handle", "STRING"),
           "lang": ("lang", "STRING"), "source": ("source", "STRING"), "text": ("text", "STRING")}
+#: Landed lines: the record and how many lines gave it, or else the line as it is with a reason.
+_LANDED = ", ".join([*(f"{name} {kind}" for name, (_, kind) in FIELDS.items()), "lines BIGINT", "line STRING", "reason STRING"])
 
 
 def _field(path: str, kind: str) -> Column:
@@ -41,20 +43,20 @@ def import_feed_lines(spark: SparkSession, lines_path: str, out_dir: str | None
     the number of lines that gave each.
 
     Records are also written as the table ``records`` below ``out_dir``; invalid lines go to ``rejected`` as they are,
-    with a reason. A later call with the same ``out_dir`` reads only new files. Every batch adds its own counts, so the
-    order of lines and the size of files change nothing."""
+    with a reason. A later call with the same ``out_dir`` reads only new files. Lines are parsed once, as they land, and
+    counted when all have landed, so their order and the size of files change nothing."""
     out = out_dir or run_dir(spark, "feed_lines")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed_lines(batch).persist()
-        try:
-            records = parsed.where("reason IS NULL").groupBy(*FIELDS).agg(F.count("*").alias("lines"))
-            write_batch(records, f"{out}/landed", batch_id)
-            write_batch(parsed.where("reason IS NOT NULL").select("line", "reason"), f"{out}/rejected", batch_id)
-        finally:
-            parsed.unpersist()
+        valid, folder = F.col("reason").isNull(), batch_folder(f"{out}/landed", batch_id)
+        line = F.when(~valid, F.col("line")).alias("line")
+        parsed = parse_feed_lines(batch).select(*FIELDS, F.lit(1).cast("bigint").alias("lines"), line, "reason", valid.alias("valid"))
+        with folders_unsorted(batch.sparkSession, 2):
+            parsed.write.mode("overwrite").partitionBy("valid").parquet(folder)
+        invalid = spark.read.schema(f"{_LANDED}, valid BOOLEAN").parquet(folder).where("NOT valid")
+        write_batch(invalid.select("line", "reason"), f"{out}/rejected", batch_id)
 
     run_stream(read_line_stream(spark, lines_path, max_files_per_trigger).writeStream.foreachBatch(land), f"{out}/_checkpoint")
-    landed = spark.read.parquet(f"{out}/landed")
+    landed = spark.read.schema(_LANDED).option("recursiveFileLookup", True).parquet(f"{out}/landed").where("reason IS NULL")
     write_table(landed.groupBy(*FIELDS).agg(F.sum("lines").alias("lines")), f"{out}/records")
     return spark.read.parquet(f"{out}/records")

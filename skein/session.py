@@ -124,3 +124,8 @@ def shuffles_freed(spark: SparkSession):
     For jobs that write each step as a table and read it back: no later step needs the shuffles of an earlier one.
     """
     return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def folders_unsorted(spark: SparkSession, folders: int):
+    """Within the block, tables partitioned into at most so many ``folders`` are written without sorting their rows first."""
+    return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(folders))

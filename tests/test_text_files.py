@@ -10,6 +10,7 @@ from skein.plans.feed_lines import import_feed_lines
 from skein.plans.keyword_reports import keyword_series
 from skein.sources.readers import read_numbered_lines
 from skein.sources.writers import create_stored_view_if_absent
+from skein.streaming.sinks import write_batch
 from tests.conftest import rows
 
 
@@ -64,6 +65,20 @@ def test_feed_lines_survive_a_restart(spark, tmp_path):
     assert dict(reasons)["[1]"] == "not_an_object" and dict(reasons)[bad[0]] == "id_not_an_integer"
 
 
+def test_feed_lines_land_one_by_one(spark, tmp_path):
+    """Lines are counted once, after landing, and counts that earlier versions landed still add up."""
+    src, out = tmp_path / "feed", str(tmp_path / "out")
+    src.mkdir()
+    (src / "1.txt").write_text('{"id": 1, "text": "made up"}\n' * 3 + '{"id": null, "text": "kept"}\n')
+    earlier = spark.sql("SELECT 1L id, 2L user_id, 'h' handle, 'en' lang, 's' source, 'made up' text, 5L lines")
+    write_batch(earlier.union(earlier.selectExpr("id", "NULL", "NULL", "NULL", "NULL", "text", "lines")), f"{out}/landed", 7)
+    assert {r["user_id"]: r["lines"] for r in import_feed_lines(spark, str(src), out).collect()} == {2: 5, None: 8}
+    assert rows(spark.read.parquet(f"{out}/rejected"), "line", "reason") == [('{"id": null, "text": "kept"}', "id_not_an_integer")]
+    folder = f"{out}/landed/batch_id=0"
+    assert rows(spark.read.parquet(f"{folder}/valid=true"), "text", "lines") == [("made up", 1)] * 3
+    assert rows(spark.read.parquet(f"{folder}/valid=false"), "line") == [('{"id": null, "text": "kept"}',)]
+
+
 def test_stored_view_is_made_once(spark, small_dir, tmp_path):
     name, path = f"series_{os.getpid()}", str(tmp_path / "series")
     assert create_stored_view_if_absent(spark, name, lambda: keyword_series(spark, small_dir), path)
